@@ -67,6 +67,10 @@ class ForestParams:
             minInstancesPerNode=max(1, -(-self.min_split // 2)),
             featureSubsetStrategy="sqrt",
             seed=self.seed,
+            # Deep trees: keep node ids cached between levels and let each
+            # pass over the data grow more nodes.
+            cacheNodeIds=True,
+            maxMemoryInMB=1024,
         )
 
 

@@ -95,3 +95,13 @@ SELECT cell_id, scenario_id, {probability_sql(_SCN)} AS probability, probability
        {probability_sql(_SCN)} - probability AS delta
 FROM sr"""
 ).replace(")\n, scn AS", "),\nscn AS", 1)
+
+# Cells in the model layout; the lithology levels are those of the training
+# table on these data sets.
+_LEVELS = ("Basalt", "Granite", "Limestone", "Mudstone", "Sandstone", "Shale")
+
+ALIGN_CELLS_TO_TRAINING_LAYOUT_SQL = _with(
+    "SELECT cell_id, slope, rainfall, fault_distance, twi, river_distance, road_distance, curvature, "
+    + ", ".join(f"coalesce((lithology = '{lv}')::INTEGER, 0) AS lithology_{lv.lower()}" for lv in _LEVELS)
+    + " FROM cells"
+)

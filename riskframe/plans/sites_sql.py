@@ -294,3 +294,34 @@ FACTOR_CORRELATION_MATRIX_SQL = with_surveys(
 BALANCED_FACTOR_CORRELATIONS_SQL = f"WITH {SURVEYS_CTE}{BALANCE_CTE}\n" + (
     "SELECT * FROM (" + _correlation_sql("(SELECT *, 2.0::DOUBLE * slope AS relief FROM bal)") + ")"
 )
+
+MERGE_SURVEY_BATCHES_SQL = CURRENT_SITE_FACTORS_SQL
+
+APPROX_DISTINCT_SITES_EXACT_SQL = with_surveys(
+    "SELECT district_id, count(*)::BIGINT AS surveys, count(DISTINCT site_id)::BIGINT AS sites FROM valid GROUP BY district_id"
+)
+
+# The model table: balanced eligible sites, lithology indicators for the
+# levels present in these tables, and the stratified 70/30 split.
+_LEVELS = ("Basalt", "Granite", "Limestone", "Mudstone", "Sandstone", "Shale")
+
+PREPARE_TRAINING_SET_SQL = f"""WITH {SURVEYS_CTE},
+lab AS (
+  SELECT *, {draw_sql(42, 'balance')} AS d FROM cur
+  WHERE landslide IN (0, 1) AND slope IS NOT NULL AND rainfall IS NOT NULL AND fault_distance IS NOT NULL AND twi IS NOT NULL
+    AND river_distance IS NOT NULL AND road_distance IS NOT NULL AND curvature IS NOT NULL),
+lab_n AS (SELECT count(*) FILTER (WHERE landslide = 1) AS p, count(*) FILTER (WHERE landslide = 0) AS n FROM lab),
+bal0 AS (
+  SELECT * EXCLUDE (d, rk) FROM (SELECT *, row_number() OVER (PARTITION BY landslide ORDER BY d, site_id) - 1 AS rk FROM lab)
+  WHERE rk < (SELECT least(p, n) FROM lab_n)),
+sp_counts AS (SELECT landslide, count(*) AS n_c FROM bal0 GROUP BY landslide),
+sp_t AS (SELECT landslide, n_c, sum(n_c) OVER () AS n, ceil(0.3::DOUBLE * sum(n_c) OVER ())::BIGINT AS test FROM sp_counts),
+sp_b AS (SELECT *, (test * n_c) // n AS base, (test * n_c) % n AS rem FROM sp_t),
+sp_q AS (
+  SELECT landslide, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, landslide) <= test - sum(base) OVER () THEN 1 ELSE 0 END AS quota
+  FROM sp_b)
+SELECT site_id, landslide AS label, slope, rainfall, fault_distance, twi, river_distance, road_distance, curvature,
+       {", ".join(f"coalesce((lithology = '{lv}')::INTEGER, 0) AS lithology_{lv.lower()}" for lv in _LEVELS)},
+       CASE WHEN rk < quota THEN 'test' ELSE 'train' END AS split
+FROM (SELECT *, row_number() OVER (PARTITION BY landslide ORDER BY {draw_sql(42, 'split')}, site_id) - 1 AS rk FROM bal0)
+JOIN sp_q USING (landslide)"""
