@@ -34,8 +34,12 @@ def correlation_matrix(df: DataFrame, columns: list[str] | tuple[str, ...]) -> D
     moments = df.agg(*aggs)
     cells = []
     for a, b, tag in pairs:
-        r = F.when(F.col(f"n_{tag}") >= 2, F.try_divide(F.col(f"c_{tag}"), F.col(f"sa_{tag}") * F.col(f"sb_{tag}")))
-        r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+        # Double division by a zero spread gives an infinity, not NULL, so the
+        # constant case is tested explicitly.
+        spread = (F.col(f"sa_{tag}") > 0) & (F.col(f"sb_{tag}") > 0)
+        raw = F.col(f"c_{tag}") / (F.col(f"sa_{tag}") * F.col(f"sb_{tag}"))
+        # greatest/least skip NULLs, so clip only defined values.
+        r = F.when((F.col(f"n_{tag}") >= 2) & spread, F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
         cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"n_{tag}").alias("n"), r.alias("correlation")))
         if a != b:
             cells.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), F.col(f"n_{tag}").alias("n"), r.alias("correlation")))
