@@ -29,11 +29,25 @@ ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 4096
 
 
-def _cut_points(df: DataFrame, score: str, buckets: int) -> list[float]:
-    if buckets <= 1:
+def _cut_points(df: DataFrame, score: str, buckets: int | None) -> list[float]:
+    """Sorted distinct approximate quantile cut points of ``score``.
+
+    With ``buckets=None`` the row count and a fine sketch come from one pass,
+    and the number of buckets follows the row count (``ROWS_PER_BUCKET``).
+    """
+    if buckets is not None and buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(score, probs, 1.0 / (4 * buckets))
+    grain = buckets or MAX_BUCKETS
+    probs = [i / grain for i in range(1, grain)]
+    row = df.agg(
+        F.count(score).alias("n"),
+        F.percentile_approx(score, probs, 4 * grain).alias("q"),
+    ).first()
+    cuts = row["q"] or []
+    if buckets is None:
+        wanted = max(1, min(MAX_BUCKETS, math.ceil(row["n"] / ROWS_PER_BUCKET)))
+        step = grain // wanted
+        cuts = cuts[step - 1 :: step] if wanted > 1 else []
     return sorted({c for c in cuts if c is not None and not math.isnan(c) and not math.isinf(c)})
 
 
@@ -43,9 +57,6 @@ def order_buckets(df: DataFrame, score: str, bucket_col: str = "_bucket", bucket
     With ``buckets=None`` the count is chosen from the number of rows so each
     bucket holds about ``ROWS_PER_BUCKET`` rows.
     """
-    if buckets is None:
-        n = df.count()
-        buckets = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
     cuts = _cut_points(df, score, buckets)
     if not cuts:
         return df.withColumn(bucket_col, F.lit(0))

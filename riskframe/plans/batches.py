@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from riskframe.functions.time import utc_date
 from riskframe.sources import surveys, tables
 from riskframe.sources.surveys import CURRENT_COLUMNS
-from riskframe.storage import table_path
+from riskframe.storage import materialize, table_path
 
 VALUES = [c for c in CURRENT_COLUMNS if c != "site_id"]
 
@@ -44,19 +44,22 @@ def _ledger(spark: SparkSession, root: str) -> tuple[int, dt.date | None]:
     return int(row["version"]), dt.date.fromisoformat(row["last_date"])
 
 
-def _merge(previous: DataFrame | None, merged_ids: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge one batch of valid surveys into the current table; also return the new ids."""
+def _fresh_surveys(batch: DataFrame, merged_ids: DataFrame | None) -> DataFrame:
+    """Valid surveys of a batch that no earlier commit merged, one row each."""
     fresh = batch.dropDuplicates(["survey_id"])
     if merged_ids is not None:
         fresh = fresh.join(merged_ids.select("survey_id"), on="survey_id", how="left_anti")
+    return fresh
+
+
+def _merge(previous: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """Merge new surveys into the current table: later survey wins, counts add up."""
     incoming = fresh.groupBy("site_id").agg(
         F.max_by(F.struct(*VALUES), surveys.survey_order()).alias("w"),
         F.count(F.lit(1)).alias("n_new"),
     )
-    incoming = incoming.select("site_id", "w", "n_new")
     if previous is None:
-        out = incoming.select("site_id", *[F.col(f"w.{c}").alias(c) for c in VALUES], F.col("n_new").alias("n_surveys"))
-        return out, fresh.select("survey_id", "site_id")
+        return incoming.select("site_id", *[F.col(f"w.{c}").alias(c) for c in VALUES], F.col("n_new").alias("n_surveys"))
     old = previous.select("site_id", F.struct(*VALUES).alias("o"), "n_surveys")
     j = old.join(incoming, on="site_id", how="full_outer")
     o_key = F.struct(F.col("o.surveyed_at"), F.col("o.loaded_at"), F.col("o.survey_id"))
@@ -67,15 +70,14 @@ def _merge(previous: DataFrame | None, merged_ids: DataFrame | None, batch: Data
         winner.alias("v"),
         (F.coalesce("n_surveys", F.lit(0)) + F.coalesce("n_new", F.lit(0))).cast("bigint").alias("n_surveys"),
     )
-    out = out.select("site_id", *[F.col(f"v.{c}").alias(c) for c in VALUES], "n_surveys")
-    return out, fresh.select("survey_id", "site_id")
+    return out.select("site_id", *[F.col(f"v.{c}").alias(c) for c in VALUES], "n_surveys")
 
 
 def merge_batches(
     spark: SparkSession,
     raw: DataFrame,
     root: str,
-    dates_per_commit: int = 512,
+    dates_per_commit: int = 1024,
     stop_after_commits: int | None = None,
 ) -> DataFrame:
     """Apply every pending delivery date of ``raw`` to the table stored under ``root``."""
@@ -96,15 +98,16 @@ def merge_batches(
         rows = raw.where(
             (F.col("loaded_at") >= F.lit(start_ts)) & (F.col("loaded_at") < F.lit(end_ts)) & (day >= F.lit(lo)) & (day <= F.lit(hi))
         )
-        checked = surveys.with_status(surveys.distinct_surveys(surveys.normalize_surveys(rows)))
+        checked = materialize(surveys.with_status(surveys.distinct_surveys(surveys.normalize_surveys(rows))))
         new_version = version + 1
         checked.where(F.col("status") != "valid").write.mode("overwrite").parquet(f"{root}/quarantine/version={new_version}")
         valid = checked.where(F.col("status") == "valid").drop("status", "remarks")
         previous = spark.read.parquet(f"{root}/current/version={version}") if version else None
         # Only ids of committed versions count; an unfinished run's folder is ignored.
         merged_ids = spark.read.parquet(f"{root}/merged_ids").where(F.col("version") <= version) if version else None
-        current, fresh = _merge(previous, merged_ids, valid)
-        fresh.write.mode("overwrite").parquet(f"{root}/merged_ids/version={new_version}")
+        fresh = materialize(_fresh_surveys(valid, merged_ids))
+        fresh.select("survey_id", "site_id").write.mode("overwrite").parquet(f"{root}/merged_ids/version={new_version}")
+        current = _merge(previous, fresh)
         current.write.mode("overwrite").parquet(f"{root}/current/version={new_version}")
         spark.createDataFrame([(new_version, hi.isoformat(), len(chunk))], "version int, last_date string, dates int").coalesce(
             1

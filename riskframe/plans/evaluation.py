@@ -15,6 +15,7 @@ from riskframe.functions.scorecard import BASIC, EXTENDED, predict_class
 from riskframe.operators import curves, metrics
 from riskframe.plans.sites import current_sites, scored_sites
 from riskframe.sources import tables
+from riskframe.storage import materialize
 
 
 def evaluation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,18 +57,20 @@ def scorecard_kappa(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points of the extended score, intermediate collinear points dropped."""
-    rows = evaluation_rows(spark, data_dir)
+    rows = materialize(evaluation_rows(spark, data_dir).select("label", "score"))
     return curves.roc_curve(rows, "label", "score")
 
 
 def scorecard_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC of the extended score, ties counted half."""
-    return curves.roc_auc(evaluation_rows(spark, data_dir), "label", "score")
+    rows = materialize(evaluation_rows(spark, data_dir).select("label", "score"))
+    return curves.roc_auc(rows, "label", "score")
 
 
 def approx_scorecard_auc(spark: SparkSession, data_dir: str, bins: int = 1000) -> DataFrame:
     """AUC from at most ``bins`` quantile bins of the score; counts exact."""
-    return curves.binned_auc(evaluation_rows(spark, data_dir), "label", "score", bins)
+    rows = materialize(evaluation_rows(spark, data_dir).select("label", "score"))
+    return curves.binned_auc(rows, "label", "score", bins)
 
 
 def scorer_summary(rows: DataFrame, label: str, group_col: str, score: str = "score", probability: str = "probability") -> DataFrame:
@@ -81,7 +84,7 @@ def scorer_summary(rows: DataFrame, label: str, group_col: str, score: str = "sc
 
 def compare_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic versus extended scorecard on exactly the same labelled sites."""
-    cur = current_sites(spark, data_dir).where(F.col("landslide").isin(0, 1))
+    cur = current_sites(spark, data_dir, ("landslide",) + EXTENDED.factors).where(F.col("landslide").isin(0, 1))
     both = cur.select(
         "site_id",
         "landslide",
@@ -98,12 +101,12 @@ def compare_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ),
     ).withColumn("probability", EXTENDED.probability(F.col("score")))
-    return scorer_summary(long, "landslide", "scorer")
+    return scorer_summary(materialize(long), "landslide", "scorer")
 
 
 def district_scorecard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, AUC and kappa of the extended scorecard within each district."""
-    rows = evaluation_rows(spark, data_dir)
+    rows = materialize(evaluation_rows(spark, data_dir).select("district_id", "label", "score", "predicted"))
     counts = metrics.confusion_counts(rows, "label", "predicted", ["district_id"])
     thr = counts.select(
         "district_id",

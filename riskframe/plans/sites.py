@@ -18,7 +18,7 @@ from riskframe.operators.correlation import correlation_matrix
 from riskframe.operators.features import derive_affine, one_hot, scenario_settings, with_scenarios
 from riskframe.sources import surveys, tables
 from riskframe.sources.schemas import NUMERIC_FACTORS
-from riskframe.storage import table_path, write_table
+from riskframe.storage import materialize, table_path, write_table
 
 SEED = 42
 QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -42,12 +42,17 @@ def valid_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     return surveys.valid_surveys(normalized_surveys(spark, data_dir))
 
 
-def current_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return surveys.current_sites(valid_surveys(spark, data_dir))
+def current_sites(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Current sites; ``columns`` limits the carried columns (default: all)."""
+    return surveys.current_sites(valid_surveys(spark, data_dir), columns)
+
+
+FACTORS = ("slope", "rainfall", "lithology", "fault_distance", "twi", "river_distance", "road_distance", "curvature")
+RISK_COLUMNS = ("district_id", "landslide") + FACTORS
 
 
 def scored_sites(spark: SparkSession, data_dir: str, card: Scorecard = EXTENDED) -> DataFrame:
-    cur = current_sites(spark, data_dir)
+    cur = current_sites(spark, data_dir, RISK_COLUMNS)
     return cur.withColumn("score", card.score()).withColumn("probability", card.probability(F.col("score")))
 
 
@@ -100,12 +105,12 @@ def late_survey_counts(spark: SparkSession, data_dir: str, late_after_days: floa
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sites per landslide value, NULL as its own row."""
-    return sampling.class_counts(current_sites(spark, data_dir), "landslide", "sites")
+    return sampling.class_counts(current_sites(spark, data_dir, ["landslide"]), "landslide", "sites")
 
 
 def minority_class_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class sizes of labelled current sites and the smaller one."""
-    return sampling.minority_size(current_sites(spark, data_dir), "landslide")
+    return sampling.minority_size(current_sites(spark, data_dir, ["landslide"]), "landslide")
 
 
 def preview_sites(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -135,7 +140,7 @@ def site_risk_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current site's eight scorecard term contributions, one row per term."""
     terms = F.array(*[F.struct(F.lit(name).alias("term"), pts.alias("points")) for name, pts in EXTENDED.term_points()])
-    return current_sites(spark, data_dir).select("site_id", F.inline(terms))
+    return current_sites(spark, data_dir, FACTORS).select("site_id", F.inline(terms))
 
 
 def threshold_predictions(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -155,13 +160,13 @@ def _scenario_rows(df: DataFrame, spark: SparkSession, data_dir: str) -> DataFra
 
 def scenario_site_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and probability of every current site under every what-if scenario."""
-    s = _scenario_rows(current_sites(spark, data_dir), spark, data_dir)
+    s = _scenario_rows(current_sites(spark, data_dir, RISK_COLUMNS), spark, data_dir)
     return s.select("site_id", "scenario_id", "score", "probability", "base_probability", "delta")
 
 
 def scenario_effect_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean scenario probability and effect per (district, scenario) over current sites."""
-    s = _scenario_rows(current_sites(spark, data_dir), spark, data_dir)
+    s = _scenario_rows(current_sites(spark, data_dir, RISK_COLUMNS), spark, data_dir)
     both = F.col("probability").isNotNull() & F.col("base_probability").isNotNull()
     return s.groupBy("district_id", "scenario_id").agg(
         F.count_if(both).alias("sites"),
@@ -223,11 +228,12 @@ def site_risk_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_sites_exact(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = SEED) -> DataFrame:
     """Exactly ``min(n, sites)`` current sites, drawn without replacement."""
-    return sampling.sample_exact(current_sites(spark, data_dir), "site_id", n, seed)
+    return sampling.sample_exact(materialize(current_sites(spark, data_dir)), "site_id", n, seed)
 
 
-def balanced_sites(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    return sampling.balance_classes(current_sites(spark, data_dir), "site_id", "landslide", seed)
+def balanced_sites(spark: SparkSession, data_dir: str, seed: int = SEED, columns=None) -> DataFrame:
+    cur = materialize(surveys.labelled(current_sites(spark, data_dir, columns)))
+    return sampling.balance_classes(cur, "site_id", "landslide", seed)
 
 
 def balance_site_classes(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -237,12 +243,13 @@ def balance_site_classes(spark: SparkSession, data_dir: str, seed: int = SEED) -
 
 def shuffle_balanced_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The balanced sites with a seeded gap-free random ``position``."""
-    return sampling.shuffle_rows(balanced_sites(spark, data_dir, seed), "site_id", seed)
+    return sampling.shuffle_rows(materialize(balanced_sites(spark, data_dir, seed)), "site_id", seed)
 
 
 def one_hot_lithology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sites with lithology replaced by one 0/1 column per rock type."""
-    cur = current_sites(spark, data_dir).select("site_id", *NUMERIC_FACTORS, "lithology", "landslide")
+    cur = materialize(current_sites(spark, data_dir, NUMERIC_FACTORS + ("lithology", "landslide")))
+    cur = cur.select("site_id", *NUMERIC_FACTORS, "lithology", "landslide")
     enc = one_hot(cur, "lithology")
     levels = [c for c in enc.columns if c.startswith("lithology_")]
     return enc.select("site_id", *NUMERIC_FACTORS, *levels, "landslide")
@@ -250,19 +257,19 @@ def one_hot_lithology(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_relief(spark: SparkSession, data_dir: str, scale: float = 2.0, offset: float = 0.0) -> DataFrame:
     """Relief ``offset + scale * slope`` per current site (no noise)."""
-    cur = current_sites(spark, data_dir).select("site_id", "slope")
+    cur = current_sites(spark, data_dir, ["slope"]).select("site_id", "slope")
     return derive_affine(cur, "relief", "slope", scale, offset)
 
 
 def stratified_train_test_split(spark: SparkSession, data_dir: str, test_size: float = 0.3, seed: int = SEED) -> DataFrame:
     """Train/test flag per labelled current site, exact stratified sizes."""
-    rows = surveys.labelled(current_sites(spark, data_dir)).select("site_id", "landslide")
+    rows = materialize(surveys.labelled(current_sites(spark, data_dir, ["landslide"])).select("site_id", "landslide"))
     return sampling.stratified_split(rows, "site_id", "landslide", test_size, seed)
 
 
 def stratified_site_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
     """Cross-validation fold per labelled current site, classes spread evenly."""
-    rows = surveys.labelled(current_sites(spark, data_dir)).select("site_id", "landslide")
+    rows = materialize(surveys.labelled(current_sites(spark, data_dir, ["landslide"])).select("site_id", "landslide"))
     return sampling.stratified_folds(rows, "site_id", "landslide", k, seed)
 
 
@@ -277,12 +284,13 @@ def _with_relief(df: DataFrame) -> DataFrame:
 
 def factor_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of the current sites' factors and relief."""
-    return correlation_matrix(_with_relief(current_sites(spark, data_dir)), CORRELATION_COLUMNS)
+    return correlation_matrix(_with_relief(current_sites(spark, data_dir, NUMERIC_FACTORS)), CORRELATION_COLUMNS)
 
 
 def balanced_factor_correlations(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The same correlation check over the balanced sites."""
-    return correlation_matrix(_with_relief(balanced_sites(spark, data_dir, seed)), CORRELATION_COLUMNS)
+    bal = balanced_sites(spark, data_dir, seed, NUMERIC_FACTORS + ("landslide",))
+    return correlation_matrix(_with_relief(bal), CORRELATION_COLUMNS)
 
 
 def approx_factor_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -291,7 +299,7 @@ def approx_factor_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     ``percentile_approx`` keeps a mergeable sketch per factor with rank error
     at most ``n / accuracy``.
     """
-    cur = current_sites(spark, data_dir)
+    cur = current_sites(spark, data_dir, NUMERIC_FACTORS)
     probs = F.array(*[F.lit(p) for p in QUANTILE_PROBS])
     aggs = []
     for f in NUMERIC_FACTORS:
@@ -310,9 +318,9 @@ def approx_factor_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def approx_distinct_sites_by_district(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact valid survey count and HyperLogLog++ distinct-site estimate per district."""
-    v = valid_surveys(spark, data_dir)
+    v = surveys.distinct_surveys(valid_surveys(spark, data_dir).select("survey_id", "site_id", "district_id"))
     agg = v.groupBy("district_id").agg(
-        F.count_distinct("survey_id").alias("surveys"),
+        F.count(F.lit(1)).alias("surveys"),
         F.approx_count_distinct("site_id", rsd).alias("approx"),
     )
     # Distinct sites can never exceed surveys or fall below one.

@@ -33,7 +33,7 @@ from riskframe.plans.evaluation import scorer_summary
 from riskframe.plans.sites import current_sites
 from riskframe.plans.training import encode_like_training
 from riskframe.sources import surveys
-from riskframe.storage import table_path, write_table
+from riskframe.storage import materialize, table_path, write_table
 
 SEED = 42
 
@@ -66,7 +66,8 @@ def run_study(
     complete = F.lit(True)
     for f in numeric:
         complete = complete & F.col(f).isNotNull()
-    eligible = surveys.labelled(current_sites(spark, data_dir)).where(complete)
+    cols = tuple(numeric) + ("lithology", "landslide")
+    eligible = materialize(surveys.labelled(current_sites(spark, data_dir, cols)).where(complete))
     balanced = sampling.balance_classes(eligible, "site_id", "landslide", SEED)
     balanced = store("balanced", balanced.select("site_id", F.col("landslide").alias("label"), *numeric, "lithology"))
 

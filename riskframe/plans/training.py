@@ -23,7 +23,7 @@ from riskframe.plans.evaluation import scorer_summary
 from riskframe.plans.sites import current_sites
 from riskframe.sources import surveys
 from riskframe.sources.schemas import NUMERIC_FACTORS
-from riskframe.storage import table_path, write_table
+from riskframe.storage import materialize, table_path, write_table
 
 SEED = 42
 BASE_PARAMS = models.BoostParams(n_trees=200, max_depth=4, learning_rate=0.1, row_sampling=0.8, feature_sampling=0.8, seed=SEED)
@@ -43,9 +43,10 @@ def complete_factors() -> F.Column:
 
 def build_training_set(spark: SparkSession, data_dir: str, seed: int = SEED, test_size: float = 0.3) -> tuple[DataFrame, dict]:
     """Balanced, encoded and split model table (lazy) and its layout."""
-    eligible = surveys.labelled(current_sites(spark, data_dir)).where(complete_factors())
+    cols = NUMERIC_FACTORS + ("lithology", "landslide")
+    eligible = materialize(surveys.labelled(current_sites(spark, data_dir, cols)).where(complete_factors()))
     balanced = sampling.balance_classes(eligible, "site_id", "landslide", seed)
-    balanced = balanced.select("site_id", F.col("landslide").alias("label"), *NUMERIC_FACTORS, "lithology")
+    balanced = materialize(balanced.select("site_id", F.col("landslide").alias("label"), *NUMERIC_FACTORS, "lithology"))
     levels = distinct_levels(balanced, "lithology")
     encoded = balanced.select("site_id", "label", *NUMERIC_FACTORS, *indicator_columns("lithology", levels))
     split = sampling.stratified_split(encoded, "site_id", "label", test_size, seed)
@@ -152,7 +153,7 @@ def predict_site_probability(spark: SparkSession, data_dir: str, model_name: str
     """Apply a saved model to every current site with complete factors."""
     fit = fit_boosted_trees if model_name == "boosted_base" else best_search_candidate
     model, layout = stored_model(spark, data_dir, model_name, fit)
-    cur = current_sites(spark, data_dir).where(complete_factors())
+    cur = current_sites(spark, data_dir, NUMERIC_FACTORS + ("lithology", "landslide")).where(complete_factors())
     rows = encode_like_training(cur, layout, ["site_id", "landslide"])
     return models.predict_probability(model, rows, ["site_id", "landslide"])
 

@@ -112,7 +112,7 @@ def survey_order() -> Column:
     return F.struct("surveyed_at", "loaded_at", "survey_id")
 
 
-def current_sites(valid: DataFrame) -> DataFrame:
+def current_sites(valid: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per site from its latest valid survey, plus ``n_surveys``.
 
     ``max_by`` over the recency struct is a hash aggregate with a map-side
@@ -120,13 +120,17 @@ def current_sites(valid: DataFrame) -> DataFrame:
     map task; the distinct survey count is planned by Spark as a two-level
     aggregate keyed on (site, survey), which spreads such a site over tasks.
     Neither arrival order nor repeated deliveries change the result.
+    ``columns`` limits the carried values to those a job needs, so less data
+    is shuffled.
     """
-    values = [c for c in CURRENT_COLUMNS if c != "site_id"]
-    agg = valid.groupBy("site_id").agg(
-        F.max_by(F.struct(*values), survey_order()).alias("w"),
-        F.count_distinct("survey_id").alias("n_surveys"),
-    )
-    return agg.select("site_id", *[F.col(f"w.{c}").alias(c) for c in values], "n_surveys")
+    wanted = CURRENT_COLUMNS if columns is None else columns
+    values = [c for c in CURRENT_COLUMNS if c != "site_id" and c in wanted]
+    aggs = [F.max_by(F.struct(*values), survey_order()).alias("w")]
+    count = columns is None or "n_surveys" in columns
+    if count:
+        aggs.append(F.count_distinct("survey_id").alias("n_surveys"))
+    agg = valid.groupBy("site_id").agg(*aggs)
+    return agg.select("site_id", *[F.col(f"w.{c}").alias(c) for c in values], *(["n_surveys"] if count else []))
 
 
 def labelled(df: DataFrame, label: str = "landslide") -> DataFrame:

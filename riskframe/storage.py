@@ -71,3 +71,16 @@ def write_table(
         out = out.sortWithinPartitions(*(sort_by or cluster_by))
     out.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    For inputs that a job reads in several passes (counts, cut points, then
+    the main query).  The checkpoint goes to the cluster's checkpoint folder;
+    when none is set, a folder under the storage root is used.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{storage_root(df.sparkSession)}/_checkpoints")
+    return df.checkpoint(eager=True)
