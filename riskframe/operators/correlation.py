@@ -1,4 +1,4 @@
-"""Pairwise Pearson correlations of many columns in one aggregation."""
+"""Pairwise Pearson correlations of many columns in two cheap passes."""
 
 from __future__ import annotations
 
@@ -9,38 +9,49 @@ from pyspark.sql import functions as F
 def correlation_matrix(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """Long correlation matrix: one row per ordered pair ``(column_a, column_b)``.
 
-    Each pair uses the rows where both values are present (``n``).  The
-    correlation is ``covar_samp / (stddev_a * stddev_b)`` over those rows,
-    computed with Spark's numerically stable moment aggregates, NULL when
-    ``n < 2`` or a column is constant there, and clipped to [-1, 1] against
-    rounding.  All pairs come from a single pass over the data.
+    Each pair uses the rows where both values are present (``n``).  A first
+    pass takes each column's mean as a shift; the second pass sums shifted
+    values, squares and cross products for every pair at once.  Sums over
+    values shifted by about their mean keep the co-moments accurate, and
+    plain sums aggregate much faster than moment aggregates.  The result is
+    NULL when ``n < 2`` or a column is constant on the pair's rows (tested
+    exactly with min and max), and clipped to [-1, 1] against rounding.
+    The input is read twice, so callers pass a materialised DataFrame when
+    it is expensive to compute.
     """
     columns = list(columns)
+    means = df.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    shift = {c: float(means[c]) if means[c] is not None else 0.0 for c in columns}
     aggs = []
     pairs = []
     for i, a in enumerate(columns):
-        for b in columns[i:]:
+        for j in range(i, len(columns)):
+            b = columns[j]
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa = F.when(both, F.col(a))
-            xb = F.when(both, F.col(b))
-            tag = f"{i}_{columns.index(b)}"
+            da = F.when(both, F.col(a) - F.lit(shift[a]))
+            db = F.when(both, F.col(b) - F.lit(shift[b]))
+            t = f"{i}_{j}"
             aggs += [
-                F.count_if(both).alias(f"n_{tag}"),
-                F.covar_samp(xa, xb).alias(f"c_{tag}"),
-                F.stddev_samp(xa).alias(f"sa_{tag}"),
-                F.stddev_samp(xb).alias(f"sb_{tag}"),
+                F.count_if(both).alias(f"n_{t}"),
+                F.sum(da).alias(f"sa_{t}"),
+                F.sum(db).alias(f"sb_{t}"),
+                F.sum(da * da).alias(f"saa_{t}"),
+                F.sum(db * db).alias(f"sbb_{t}"),
+                F.sum(da * db).alias(f"sab_{t}"),
+                (F.min(F.when(both, F.col(a))) < F.max(F.when(both, F.col(a)))).alias(f"va_{t}"),
+                (F.min(F.when(both, F.col(b))) < F.max(F.when(both, F.col(b)))).alias(f"vb_{t}"),
             ]
-            pairs.append((a, b, tag))
-    moments = df.agg(*aggs)
+            pairs.append((a, b, t))
+    sums = df.agg(*aggs)
     cells = []
-    for a, b, tag in pairs:
-        # Double division by a zero spread gives an infinity, not NULL, so the
-        # constant case is tested explicitly.
-        spread = (F.col(f"sa_{tag}") > 0) & (F.col(f"sb_{tag}") > 0)
-        raw = F.col(f"c_{tag}") / (F.col(f"sa_{tag}") * F.col(f"sb_{tag}"))
-        # greatest/least skip NULLs, so clip only defined values.
-        r = F.when((F.col(f"n_{tag}") >= 2) & spread, F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
-        cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"n_{tag}").alias("n"), r.alias("correlation")))
+    for a, b, t in pairs:
+        n = F.col(f"n_{t}").cast("double")
+        caa = F.col(f"saa_{t}") - F.col(f"sa_{t}") * F.col(f"sa_{t}") / n
+        cbb = F.col(f"sbb_{t}") - F.col(f"sb_{t}") * F.col(f"sb_{t}") / n
+        cab = F.col(f"sab_{t}") - F.col(f"sa_{t}") * F.col(f"sb_{t}") / n
+        ok = (F.col(f"n_{t}") >= 2) & F.col(f"va_{t}") & F.col(f"vb_{t}") & (caa > 0) & (cbb > 0)
+        r = F.when(ok, F.least(F.greatest(cab / F.sqrt(caa * cbb), F.lit(-1.0)), F.lit(1.0)))
+        cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"n_{t}").alias("n"), r.alias("correlation")))
         if a != b:
-            cells.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), F.col(f"n_{tag}").alias("n"), r.alias("correlation")))
-    return moments.select(F.inline(F.array(*cells)))
+            cells.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), F.col(f"n_{t}").alias("n"), r.alias("correlation")))
+    return sums.select(F.inline(F.array(*cells)))

@@ -6,8 +6,8 @@ window over the whole table would run in one task, so instead:
 1. rows are reduced to one row per distinct (group, score) with its positive
    and negative counts (hash aggregate, partial map-side);
 2. global approximate quantiles of the score give ordered bucket cut points
-   (a few thousand doubles reach the driver); each bucket then holds about
-   ``1 / buckets`` of the distinct scores whatever the group skew;
+   (a few thousand doubles at most reach the driver); each bucket then holds
+   about ``1 / buckets`` of the rows whatever the group skew;
 3. a small per-(group, bucket) table gives each bucket its offsets and the
    counts of the nearest lower score in the previous bucket;
 4. a window runs within each (group, bucket) only.
@@ -29,35 +29,31 @@ ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 4096
 
 
-def _cut_points(df: DataFrame, score: str, buckets: int | None) -> list[float]:
-    """Sorted distinct approximate quantile cut points of ``score``.
-
-    With ``buckets=None`` the row count and a fine sketch come from one pass,
-    and the number of buckets follows the row count (``ROWS_PER_BUCKET``).
-    """
-    if buckets is not None and buckets <= 1:
+def _cut_points(df: DataFrame, score: str, buckets: int) -> list[float]:
+    if buckets <= 1:
         return []
-    grain = buckets or MAX_BUCKETS
-    probs = [i / grain for i in range(1, grain)]
-    row = df.agg(
-        F.count(score).alias("n"),
-        F.percentile_approx(score, probs, 4 * grain).alias("q"),
-    ).first()
-    cuts = row["q"] or []
-    if buckets is None:
-        wanted = max(1, min(MAX_BUCKETS, math.ceil(row["n"] / ROWS_PER_BUCKET)))
-        step = grain // wanted
-        cuts = cuts[step - 1 :: step] if wanted > 1 else []
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.approxQuantile(score, probs, 1.0 / (4 * buckets))
     return sorted({c for c in cuts if c is not None and not math.isnan(c) and not math.isinf(c)})
 
 
-def order_buckets(df: DataFrame, score: str, bucket_col: str = "_bucket", buckets: int | None = None) -> DataFrame:
+def bucket_count(df: DataFrame) -> int:
+    """Buckets so that each holds about ``ROWS_PER_BUCKET`` rows of ``df``."""
+    return max(1, min(MAX_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET)))
+
+
+def order_buckets(
+    df: DataFrame, score: str, bucket_col: str = "_bucket", buckets: int | None = None, cut_source: DataFrame | None = None
+) -> DataFrame:
     """Add an order-preserving bucket number from approximate score quantiles.
 
-    With ``buckets=None`` the count is chosen from the number of rows so each
-    bucket holds about ``ROWS_PER_BUCKET`` rows.
+    Cut points come from ``cut_source`` (default ``df``); with
+    ``buckets=None`` their number follows its row count.
     """
-    cuts = _cut_points(df, score, buckets)
+    source = df if cut_source is None else cut_source
+    if buckets is None:
+        buckets = bucket_count(source)
+    cuts = _cut_points(source, score, buckets)
     if not cuts:
         return df.withColumn(bucket_col, F.lit(0))
     splits = [-math.inf] + cuts + [math.inf]
@@ -86,7 +82,8 @@ def score_steps(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
     )
-    b = order_buckets(agg, "score", "_bucket", buckets)
+    # Quantiles of the rows bound the rows, and so the distinct scores, per bucket.
+    b = order_buckets(agg, "score", "_bucket", buckets, cut_source=rows.select(F.col(score).alias("score")))
     per_bucket = b.groupBy(*group_cols, "_bucket").agg(
         F.sum("pos").alias("_bpos"),
         F.sum("neg").alias("_bneg"),

@@ -284,13 +284,14 @@ def _with_relief(df: DataFrame) -> DataFrame:
 
 def factor_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of the current sites' factors and relief."""
-    return correlation_matrix(_with_relief(current_sites(spark, data_dir, NUMERIC_FACTORS)), CORRELATION_COLUMNS)
+    rows = materialize(_with_relief(current_sites(spark, data_dir, NUMERIC_FACTORS)))
+    return correlation_matrix(rows, CORRELATION_COLUMNS)
 
 
 def balanced_factor_correlations(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The same correlation check over the balanced sites."""
     bal = balanced_sites(spark, data_dir, seed, NUMERIC_FACTORS + ("landslide",))
-    return correlation_matrix(_with_relief(bal), CORRELATION_COLUMNS)
+    return correlation_matrix(materialize(_with_relief(bal)), CORRELATION_COLUMNS)
 
 
 def approx_factor_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

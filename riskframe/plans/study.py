@@ -113,7 +113,7 @@ def run_study(
     store("grid_map", grid_map, cluster_by=["tile_id"], sort_by=["tile_id", "node"])
 
     with_relief = derive_affine(balanced.select(*numeric), "relief", "slope", 2.0, 0.0)
-    store("correlations", correlation_matrix(with_relief, numeric + ["relief"]))
+    store("correlations", correlation_matrix(materialize(with_relief), numeric + ["relief"]))
 
     return spark.createDataFrame(stored, "result string, path string, rows bigint")
 
