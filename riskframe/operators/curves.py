@@ -100,9 +100,11 @@ def score_steps(
         F.sum("_bpos").over(whole).alias("P"),
         F.sum("_bneg").over(whole).alias("N"),
     )
-    # The bucket table is small (groups x buckets); Spark broadcasts it when
-    # its measured size allows and sort-merges otherwise.
-    j = b.join(per_bucket, on=group_cols + ["_bucket"])
+    # The bucket table has at most (groups x MAX_BUCKETS) rows, so it is
+    # broadcast; the row side keeps its partitioning and the window below
+    # shuffles it by (group, bucket).  Group columns are meant to be of low
+    # cardinality (classes, scorers, districts).
+    j = b.join(F.broadcast(per_bucket), on=group_cols + ["_bucket"])
     w = Window.partitionBy(*group_cols, "_bucket").orderBy("score")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     lower = F.lag(F.struct(F.col("pos").alias("p"), F.col("neg").alias("n"))).over(w)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from riskframe.functions.scorecard import EXTENDED, predict_class
+from riskframe.functions.scorecard import EXTENDED
 from riskframe.operators import curves, metrics, models, sampling, tuning
 from riskframe.operators.features import align_features, distinct_levels, indicator_columns
 from riskframe.plans import maps as map_jobs
@@ -74,7 +74,7 @@ def training_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
         layout = {"features": list(row["features"]), "levels": levels, "numeric": list(NUMERIC_FACTORS)}
         return table, layout
     except AnalysisException:
-        table = prepare_training_set(spark, data_dir)
+        prepare_training_set(spark, data_dir)
         return training_set(spark, data_dir)
 
 
@@ -272,6 +272,3 @@ def forest_grid_search(spark: SparkSession, data_dir: str, parallelism: int | No
         F.col("n_trees").cast("int"), F.col("max_depth").cast("int"), F.col("min_split").cast("int"), "mean_auc", "rank"
     )
 
-
-def threshold(df: DataFrame, probability: str = "probability") -> DataFrame:
-    return df.withColumn("predicted", predict_class(probability))
