@@ -12,6 +12,10 @@ window over the whole table would run in one task, so instead:
    counts of the nearest lower score in the previous bucket;
 4. a window runs within each (group, bucket) only.
 
+While the data fit in one bucket (about ``ROWS_PER_BUCKET`` rows) the
+bucket key is a constant and that one window task holds every distinct
+score; beyond that the work spreads over the buckets.
+
 The result has, for every distinct score, the counts at that score, below
 it, and at the next lower score, from which AUC (ties counted half) and the
 ROC points with intermediate-point dropping follow exactly.
