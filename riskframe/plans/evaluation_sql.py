@@ -15,8 +15,10 @@ cm AS (
 )"""
 
 
-def _with(select: str) -> str:
-    return f"WITH {EVAL_CTE}\n{select}"
+def _with(select: str, more_ctes: str = "") -> str:
+    """The evaluation rows and their confusion counts, further CTEs, then ``select``."""
+    extra = f",\n{more_ctes}" if more_ctes else ""
+    return f"WITH {EVAL_CTE}{extra}\n{select}"
 
 
 SCORECARD_CONFUSION_MATRIX_SQL = _with(
@@ -36,22 +38,20 @@ SCORECARD_KAPPA_SQL = _with(
 )
 
 SCORECARD_CLASSIFICATION_REPORT_SQL = _with(
-    """, per AS (
+    more_ctes="""per AS (
   SELECT '0' AS class, CASE WHEN tn + fn = 0 THEN 0 ELSE tn / (tn + fn) END AS precision,
          CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp) END AS recall,
          CASE WHEN 2 * tn + fn + fp = 0 THEN 0 ELSE 2 * tn / (2 * tn + fn + fp) END AS f1, tn + fp AS support FROM cm
   UNION ALL
   SELECT '1', CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END, CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END,
          CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END, fn + tp FROM cm
-)
-SELECT class, precision::DOUBLE AS precision, recall::DOUBLE AS recall, f1::DOUBLE AS f1, support::BIGINT AS support FROM per
+)""",
+    select="""SELECT class, precision::DOUBLE AS precision, recall::DOUBLE AS recall, f1::DOUBLE AS f1, support::BIGINT AS support FROM per
 UNION ALL SELECT 'accuracy', NULL, NULL, (SELECT (tn + tp) / (tn + fp + fn + tp) FROM cm), (SELECT tn + fp + fn + tp FROM cm)
 UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM per
 UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
                  sum(f1 * support) / sum(support), sum(support) FROM per"""
 )
-# The report needs a second CTE after ``cm``: splice it in.
-SCORECARD_CLASSIFICATION_REPORT_SQL = SCORECARD_CLASSIFICATION_REPORT_SQL.replace(")\n, per AS", "),\nper AS", 1)
 
 _AUC_BODY = """
   SELECT count(*) FILTER (WHERE label = 1)::BIGINT AS positives, count(*) FILTER (WHERE label = 0)::BIGINT AS negatives,
@@ -60,17 +60,17 @@ _AUC_BODY = """
            / (count(*) FILTER (WHERE label = 1)::DOUBLE * count(*) FILTER (WHERE label = 0)) END AS auc"""
 
 SCORECARD_AUC_SQL = _with(
-    """, pairs AS (
+    more_ctes="""pairs AS (
   SELECT label, score,
          count(*) FILTER (WHERE label = 0) OVER (ORDER BY score RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
          - count(*) FILTER (WHERE label = 0) OVER (PARTITION BY score) AS nb,
          count(*) FILTER (WHERE label = 0) OVER (PARTITION BY score) AS nt
-  FROM ev)
-SELECT * FROM (""" + _AUC_BODY + " FROM pairs)"
-).replace(")\n, pairs AS", "),\npairs AS", 1)
+  FROM ev)""",
+    select="SELECT * FROM (" + _AUC_BODY + " FROM pairs)",
+)
 
 SCORECARD_ROC_CURVE_SQL = _with(
-    """, per AS (
+    more_ctes="""per AS (
   SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg FROM ev GROUP BY score),
 cum AS (
   SELECT score, pos, neg,
@@ -78,14 +78,14 @@ cum AS (
          lag(pos) OVER (ORDER BY score DESC) AS prev_pos, lead(pos) OVER (ORDER BY score DESC) AS next_pos,
          lead(neg) OVER (ORDER BY score DESC) AS next_neg, row_number() OVER (ORDER BY score DESC) AS i
   FROM per),
-tot AS (SELECT sum(pos) AS P, sum(neg) AS N FROM per)
-SELECT threshold, fp, tp, CASE WHEN N > 0 THEN fp / N END AS fpr, CASE WHEN P > 0 THEN tp / P END AS tpr FROM (
+tot AS (SELECT sum(pos) AS P, sum(neg) AS N FROM per)""",
+    select="""SELECT threshold, fp, tp, CASE WHEN N > 0 THEN fp / N END AS fpr, CASE WHEN P > 0 THEN tp / P END AS tpr FROM (
   SELECT NULL::DOUBLE AS threshold, 0::BIGINT AS fp, 0::BIGINT AS tp FROM tot
   UNION ALL
   SELECT score, fp::BIGINT, tp::BIGINT FROM cum
   WHERE i = 1 OR next_pos IS NULL OR pos <> next_pos OR neg <> next_neg
-) CROSS JOIN tot"""
-).replace(")\n, per AS", "),\nper AS", 1)
+) CROSS JOIN tot""",
+)
 
 COMPARE_SCORECARDS_SQL = f"""WITH {SURVEYS_CTE},
 both_ AS (
@@ -113,7 +113,7 @@ FROM (SELECT *, (tn + tp)::DOUBLE / (tn + fp + fn + tp) AS po,
 JOIN auc USING (scorer)"""
 
 DISTRICT_SCORECARD_METRICS_SQL = _with(
-    """, dcm AS (
+    more_ctes="""dcm AS (
   SELECT district_id, count(*) FILTER (WHERE label = 0 AND predicted = 0) AS tn, count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
          count(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn, count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp
   FROM ev GROUP BY district_id),
@@ -125,8 +125,8 @@ pairs AS (
   FROM ev),
 dauc AS (SELECT district_id, """ + _AUC_BODY.replace("SELECT", "").strip() + """ FROM pairs GROUP BY district_id),
 k AS (SELECT *, (tn + tp)::DOUBLE / (tn + fp + fn + tp) AS po,
-             ((tn + fp)::DOUBLE * (tn + fn) + (fn + tp)::DOUBLE * (fp + tp)) / ((tn + fp + fn + tp)::DOUBLE * (tn + fp + fn + tp)) AS pe FROM dcm)
-SELECT d.district_id, d.district_name, coalesce(tn + fp + fn + tp, 0)::BIGINT AS n, coalesce(fn + tp, 0)::BIGINT AS positives,
+             ((tn + fp)::DOUBLE * (tn + fn) + (fn + tp)::DOUBLE * (fp + tp)) / ((tn + fp + fn + tp)::DOUBLE * (tn + fp + fn + tp)) AS pe FROM dcm)""",
+    select="""SELECT d.district_id, d.district_name, coalesce(tn + fp + fn + tp, 0)::BIGINT AS n, coalesce(fn + tp, 0)::BIGINT AS positives,
        po AS accuracy, dauc.auc, CASE WHEN pe <> 1 THEN (po - pe) / (1 - pe) END AS kappa
-FROM districts d LEFT JOIN k USING (district_id) LEFT JOIN dauc USING (district_id)"""
-).replace(")\n, dcm AS", "),\ndcm AS", 1)
+FROM districts d LEFT JOIN k USING (district_id) LEFT JOIN dauc USING (district_id)""",
+)

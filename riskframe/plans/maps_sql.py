@@ -38,8 +38,9 @@ layers AS (
 )"""
 
 
-def _with(select: str) -> str:
-    return f"WITH {MAP_CTE}\n{select}"
+def _with(select: str, more_ctes: str = "") -> str:
+    extra = f",\n{more_ctes}" if more_ctes else ""
+    return f"WITH {MAP_CTE}{extra}\n{select}"
 
 
 LOAD_MAP_TILES_SQL = _with(
@@ -86,15 +87,15 @@ _SCN = (
 )
 
 SCENARIO_MAP_CELLS_SQL = _with(
-    f""", scn AS (SELECT scenario_id, {ROCK_NAME_SQL('lithology')} AS lithology, rainfall, twi, curvature FROM scenarios),
+    more_ctes=f"""scn AS (SELECT scenario_id, {ROCK_NAME_SQL('lithology')} AS lithology, rainfall, twi, curvature FROM scenarios),
 sr AS (
   SELECT c.*, s.scenario_id, coalesce(s.lithology, c.lithology) AS s_lithology, coalesce(s.rainfall, c.rainfall) AS s_rainfall,
          coalesce(s.twi, c.twi) AS s_twi, coalesce(s.curvature, c.curvature) AS s_curvature
-  FROM scored c CROSS JOIN scn s)
-SELECT cell_id, scenario_id, {probability_sql(_SCN)} AS probability, probability AS base_probability,
+  FROM scored c CROSS JOIN scn s)""",
+    select=f"""SELECT cell_id, scenario_id, {probability_sql(_SCN)} AS probability, probability AS base_probability,
        {probability_sql(_SCN)} - probability AS delta
-FROM sr"""
-).replace(")\n, scn AS", "),\nscn AS", 1)
+FROM sr""",
+)
 
 # Cells in the model layout; the lithology levels are those of the training
 # table on these data sets.

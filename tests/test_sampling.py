@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskframe.operators import draws, sampling
@@ -79,3 +81,16 @@ def test_shuffle_positions(spark, sites):
 def test_minority_size(spark, sites):
     r = sampling.minority_size(sites).first()
     assert (r.positives, r.negatives, r.n_min, r.minority) == (700, 300, 300, 0)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.integers(1, 9), st.integers(0, 3))
+def test_balance_and_split_ignore_partitioning(spark, parts, seed):
+    df = spark.range(400).select(F.col("id").alias("site_id"), (F.col("id") % 5 < 3).cast("int").alias("landslide"))
+    shuffled = df.repartition(parts).orderBy(F.rand(seed))
+    a = keyset(sampling.balance_classes(df, "site_id", "landslide", seed))
+    b = keyset(sampling.balance_classes(shuffled, "site_id", "landslide", seed))
+    assert a == b and len(a) == 2 * 160
+    sa = {(r.site_id, r.split) for r in sampling.stratified_split(df, "site_id", "landslide", 0.3, seed).collect()}
+    sb = {(r.site_id, r.split) for r in sampling.stratified_split(shuffled, "site_id", "landslide", 0.3, seed).collect()}
+    assert sa == sb
