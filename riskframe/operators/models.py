@@ -67,10 +67,9 @@ class ForestParams:
             minInstancesPerNode=max(1, -(-self.min_split // 2)),
             featureSubsetStrategy="sqrt",
             seed=self.seed,
-            # Deep trees: keep node ids cached between levels and let each
-            # pass over the data grow more nodes.
+            # Deep trees: keep each row's node id cached between levels
+            # instead of walking every tree from the root at each level.
             cacheNodeIds=True,
-            maxMemoryInMB=1024,
         )
 
 
