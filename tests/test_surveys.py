@@ -9,6 +9,7 @@ def ts(day, hour=0):
 
 
 def row(survey_id, site_id, surveyed, loaded, slope=30.0, lith="Granite", fault=100.0, label=1):
+    # A survey row made up for the test.
     return (survey_id, site_id, 1, surveyed, loaded, "field", slope, 90.0, lith, fault, 8.0, 400.0, 300.0, 0.0, label, None)
 
 
