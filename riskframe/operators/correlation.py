@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ def correlation_matrix(df: DataFrame, columns: list[str] | tuple[str, ...]) -> D
     plain sums aggregate much faster than moment aggregates.  The result is
     NULL when ``n < 2`` or a column is constant on the pair's rows (tested
     exactly with min and max), and clipped to [-1, 1] against rounding.
+    Only the single row of sums reaches the driver.
     The input is read twice, so callers pass a materialised DataFrame when
     it is expensive to compute.
     """
@@ -42,16 +45,21 @@ def correlation_matrix(df: DataFrame, columns: list[str] | tuple[str, ...]) -> D
                 (F.min(F.when(both, F.col(b))) < F.max(F.when(both, F.col(b)))).alias(f"vb_{t}"),
             ]
             pairs.append((a, b, t))
-    sums = df.agg(*aggs)
-    cells = []
+    # One row of columns-squared sums; the 64-odd cells are formed from it
+    # on the driver (a planner-heavy projection otherwise), like df.stat.corr.
+    sums = df.agg(*aggs).first()
+    rows = []
     for a, b, t in pairs:
-        n = F.col(f"n_{t}").cast("double")
-        caa = F.col(f"saa_{t}") - F.col(f"sa_{t}") * F.col(f"sa_{t}") / n
-        cbb = F.col(f"sbb_{t}") - F.col(f"sb_{t}") * F.col(f"sb_{t}") / n
-        cab = F.col(f"sab_{t}") - F.col(f"sa_{t}") * F.col(f"sb_{t}") / n
-        ok = (F.col(f"n_{t}") >= 2) & F.col(f"va_{t}") & F.col(f"vb_{t}") & (caa > 0) & (cbb > 0)
-        r = F.when(ok, F.least(F.greatest(cab / F.sqrt(caa * cbb), F.lit(-1.0)), F.lit(1.0)))
-        cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"n_{t}").alias("n"), r.alias("correlation")))
+        n = sums[f"n_{t}"]
+        r = None
+        if n >= 2 and sums[f"va_{t}"] and sums[f"vb_{t}"]:
+            sa, sb = sums[f"sa_{t}"], sums[f"sb_{t}"]
+            caa = sums[f"saa_{t}"] - sa * sa / n
+            cbb = sums[f"sbb_{t}"] - sb * sb / n
+            cab = sums[f"sab_{t}"] - sa * sb / n
+            if caa > 0 and cbb > 0:
+                r = min(max(cab / math.sqrt(caa * cbb), -1.0), 1.0)
+        rows.append((a, b, n, r))
         if a != b:
-            cells.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), F.col(f"n_{t}").alias("n"), r.alias("correlation")))
-    return sums.select(F.inline(F.array(*cells)))
+            rows.append((b, a, n, r))
+    return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, n bigint, correlation double")
