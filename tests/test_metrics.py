@@ -116,3 +116,29 @@ def test_binned_auc_close(spark):
 def test_no_single_partition_window_on_rows(hand):
     plan = curves.score_steps(hand, "label", "score", buckets=2)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def brute_roc(rows):
+    """ROC points by direct counting, collinear interior points dropped."""
+    thresholds = sorted({s for _, s in rows}, reverse=True)
+    pts = [(t, sum(1 for y, s in rows if y == 0 and s >= t), sum(1 for y, s in rows if y == 1 and s >= t)) for t in thresholds]
+    keep = []
+    for i, (t, fp, tp) in enumerate(pts):
+        if i in (0, len(pts) - 1):
+            keep.append((t, fp, tp))
+            continue
+        prev, nxt = pts[i - 1], pts[i + 1]
+        if (fp - prev[1], tp - prev[2]) != (nxt[1] - fp, nxt[2] - tp):
+            keep.append((t, fp, tp))
+    return [(None, 0, 0)] + keep
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([0, 1]), st.integers(0, 15)), min_size=1, max_size=50), st.integers(1, 5))
+def test_roc_equals_brute_force(spark, rows, buckets):
+    data = [(y, float(s)) for y, s in rows]
+    df = spark.createDataFrame(data, "label int, score double").repartition(2)
+    got = sorted(((r.threshold, r.fp, r.tp) for r in curves.roc_curve(df, "label", "score", buckets=buckets).collect()),
+                 key=lambda p: (p[0] is not None, p[0] if p[0] is not None else 0))
+    want = sorted(brute_roc(data), key=lambda p: (p[0] is not None, p[0] if p[0] is not None else 0))
+    assert got == want
