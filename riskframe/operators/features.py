@@ -97,3 +97,27 @@ def with_scenarios(df: DataFrame, settings: list[dict], factors=SCENARIO_FACTORS
         F.col("_scn.scenario_id").alias("scenario_id"),
         *[F.coalesce(F.col(f"_scn.{f}"), F.col(f)).alias(f"scn_{f}") for f in factors],
     )
+
+
+def select_factors(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """Column subset in the given order (e.g. features without the label)."""
+    return df.select(*columns)
+
+
+def filter_class(df: DataFrame, label: str, value: int = 1) -> DataFrame:
+    """Rows of one class; a NULL label never matches."""
+    return df.where(F.col(label) == F.lit(value))
+
+
+def with_scenario(df: DataFrame, constants: dict) -> DataFrame:
+    """Fix factors to constants for what-if scoring, e.g. ``{"lithology": "Mudstone"}``."""
+    types = dict(df.dtypes)
+    return df.withColumns({name: F.lit(value).cast(types[name]) for name, value in constants.items()})
+
+
+def concat_tables(*dfs: DataFrame) -> DataFrame:
+    """Union by column name, duplicates kept."""
+    out = dfs[0]
+    for other in dfs[1:]:
+        out = out.unionByName(other)
+    return out

@@ -31,3 +31,25 @@ def districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scenarios", schemas.SCENARIOS)
+
+
+def factor_table(
+    df: DataFrame,
+    key: str,
+    numeric: list[str] | tuple[str, ...],
+    categorical: list[str] | tuple[str, ...] = (),
+    label: str | None = None,
+) -> DataFrame:
+    """Typed table of named factors from any user table.
+
+    Numeric factors become doubles with NaN as NULL, categorical ones
+    strings, and the label an integer; other columns are dropped.
+    """
+    from pyspark.sql import functions as F
+
+    cols = [F.col(key)]
+    cols += [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in numeric]
+    cols += [F.col(c).cast("string").alias(c) for c in categorical]
+    if label is not None:
+        cols.append(F.col(label).cast("int").alias(label))
+    return df.select(*cols)
