@@ -43,3 +43,34 @@ def test_grid_cells_and_scorecard_map(spark):
     row0 = raster.where("row = 0").first().probabilities
     by_cell = {r.cell_id: r.probability for r in flat.where("row = 0").collect()}
     assert row0 == [by_cell[i] for i in range(50)]
+
+
+def test_compare_models(spark):
+    from riskframe.operators.compare import compare_models
+
+    rows = [(1, 0.9, 0.2), (1, 0.8, 0.9), (0, 0.8, 0.1), (1, 0.7, 0.8), (0, 0.2, None)]
+    df = spark.createDataFrame(rows, "label int, a double, b double")
+    out = {r.scorer: r for r in compare_models(df, "label", {"a": ("a", "a"), "b": ("b", "b")}).collect()}
+    assert out["a"].n == 4 and out["b"].n == 4
+    assert out["a"].accuracy == pytest.approx(0.75) and out["a"].auc == pytest.approx(0.5)
+    assert out["b"].auc == pytest.approx(1.0)  # every positive outranks the one negative
+
+
+def test_model_map(spark):
+    from riskframe.operators import models
+
+    # Made-up training rows: the label follows slope.
+    train = spark.range(400).select(
+        (F.col("id") % 90).cast("double").alias("slope"),
+        F.when(F.col("id") % 3 == 0, "Granite").otherwise("Shale").alias("lithology"),
+    ).withColumn("label", (F.col("slope") > 45).cast("int"))
+    layout = {"features": ["slope", "lithology_granite", "lithology_shale"], "levels": ["Granite", "Shale"]}
+    enc = train.select("slope", "label", F.coalesce((F.col("lithology") == "Granite").cast("int"), F.lit(0)).alias("lithology_granite"),
+                       F.coalesce((F.col("lithology") == "Shale").cast("int"), F.lit(0)).alias("lithology_shale"))
+    model = models.fit_pipeline(enc, layout["features"], models.BoostParams(n_trees=5, max_depth=2).estimator())
+    cells = grid_cells(spark, 0.0, 90.0, 0.0, 1.0, 10, 2).select("cell_id", "row", "col", F.col("x").alias("slope"), F.lit("Marble").alias("lithology"))
+    out = susceptibility_map(cells, model, layout=layout).collect()
+    assert len(out) == 20 and all(0.0 <= r.probability <= 1.0 for r in out)
+    low = [r.probability for r in out if r.col == 0][0]
+    high = [r.probability for r in out if r.col == 9][0]
+    assert high > low
