@@ -39,6 +39,8 @@ ENCODINGS = (
 FALSE_SHARE = 0.01
 #: Test results are compared in steps of this size, up to a largest one.
 STEP, STEPS = 0.25, 400
+#: A thousandth of random draws depart further (chi-squared with 3 degrees of freedom); such strings never count as random.
+FURTHEST = 16.27
 
 
 def located(text: Column, pattern: str, group: int = 0) -> Column:
@@ -145,7 +147,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         for band, step in limits.items():
             limit = F.when(s["band"] == band, step).otherwise(limit)
         apart = ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        return ~s["natural"] & (s["step"] <= limit) & apart
+        return ~s["natural"] & (s["step"] <= F.least(limit, F.lit(int(FURTHEST / STEP)))) & apart
 
     spans = F.transform(F.filter("strings", random), lambda s: span(s, len(PATTERNS), "random"))
     return scanned.withColumn("random", spans).drop("strings")
