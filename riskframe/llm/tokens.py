@@ -5,13 +5,13 @@ from __future__ import annotations
 import functools
 import os
 import unicodedata
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 END_ID = 2
 #: Words remembered per worker process; the memory is emptied when it is full.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
 
 def default_vocabulary() -> str:
@@ -30,18 +30,24 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.lower = normalizers.Lowercase()
-        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # The vocabulary spells bytes as characters: visible ones as themselves, the rest by further characters in order.
+        letters = sorted(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+        further = iter(letters[sum(c < 256 for c in letters) :])
+        self.spelling = {b: b if b in letters else next(further) for b in range(256)}
         apart = self._whole("the") + self._whole("end")
         if self._whole("The\n end") != apart or self._letters("the") + self._letters("end") != apart:
             raise ValueError(f"{path} doesn't tokenize word by word in lower case")
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _letters(self, word: str) -> bytes:
         """Ids of a word of letters, which the vocabulary doesn't split any further before merging."""
-        spelled = self.bytes.pre_tokenize_str(self.lower.normalize_str(word))[0][0]
-        return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+        if not word.islower():
+            word = self.lower.normalize_str(word)
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.spelling)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         low = word.lower()
@@ -60,7 +66,11 @@ class WordIds(dict):
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; none for null."""
-        return b"".join(map(self.__getitem__, text.encode().split())) if text else b""
+        if not text:
+            return b""
+        raw = text.encode()
+        # In one case there are fewer distinct words; special tokens are written with "<" and keep theirs.
+        return b"".join(map(self.__getitem__, (raw if b"<" in raw else raw.lower()).split()))
 
 
 @functools.lru_cache(maxsize=2)
