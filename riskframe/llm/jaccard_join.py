@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     near = store(near, "near-sets")
     wanted = near.select("set_id").distinct()
     # Copies have equal shingles, so those of any one stand for the class.
-    whole = sets.select("set_id", "shingles").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    whole = sets.select("set_id", "shingles").join(wanted.hint("merge"), "set_id", "left_semi").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
     found = store(near.join(whole, "set_id").groupBy(*task).applyInArrow(verify, "set_id long, links long, root long"), "set-links")
     labels = components(found.where("set_id != root").select(F.col("set_id").alias("a"), F.col("root").alias("b")))
     counted = found.groupBy("set_id").agg(F.sum("links").alias("links"))
