@@ -56,11 +56,11 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > 2, let(hashes, covered)).otherwise(F.lit(0).cast("long"))
 
 
-def quality_ledger(docs: DataFrame) -> DataFrame:
+def quality_ledger(docs: DataFrame, *carried: str) -> DataFrame:
     """Measurements and failure bits (``failed``) of every document.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Null and
-    empty texts have no words and so fail ``few_words``.  Repeated rows get a
+    ``docs`` has ``doc_id`` and ``text``; of its other columns, the ``carried``
+    ones stay.  Null and empty texts have no words and so fail ``few_words``.  Repeated rows get a
     row each.
     """
 
@@ -79,7 +79,7 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
         )
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    measured = docs.select("doc_id", let(text, lambda t: let(words_of(t), lambda w: measure(t, w))).alias("m")).select("doc_id", "m.*")
+    measured = docs.select("doc_id", *carried, let(text, lambda t: let(words_of(t), lambda w: measure(t, w))).alias("m")).select("doc_id", *carried, "m.*")
     bits = [F.when(F.expr(condition), 1 << bit).otherwise(0).cast("long") for bit, condition in enumerate(RULES.values())]
     failed = bits[0]
     for bit in bits[1:]:
