@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The functions below travel with the job, so executors needn't have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Texts that mean "no value" after normalisation, compared case-insensitively.
 MISSING_NAMES = ("", "unknown")
 

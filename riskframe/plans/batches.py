@@ -9,11 +9,13 @@ survey_id), and ``n_surveys`` grows by the new distinct survey ids.
 
 Merging is associative, so a run may apply several pending dates in one
 commit.  Every commit writes a new table version and the ids it merged,
-then a ledger entry naming the version and the last date it covers.  The
-ledger entry is the commit point: a run that stops before it leaves an
-unreferenced version folder, which the next run overwrites; a run that
-finds a date already in the ledger skips it.  So stopping and re-running
-never loses or double-counts a survey.
+then a ledger entry with the number of rows delivered for each of its dates.
+The ledger entry is the commit point: a run that stops before it leaves an
+unreferenced version folder, which the next run overwrites.  A date is pending
+while the input holds another number of rows for it than the ledger, so rows
+that arrive late for a merged date are merged too.  Stopping and re-running
+never loses or double-counts a survey.  Invalid rows are quarantined by
+delivery date; a date's folder of the highest version has all of them.
 """
 
 from __future__ import annotations
@@ -32,16 +34,15 @@ from riskframe.storage import materialize, table_path
 VALUES = [c for c in CURRENT_COLUMNS if c != "site_id"]
 
 
-def _ledger(spark: SparkSession, root: str) -> tuple[int, dt.date | None]:
-    """Last committed version and the last delivery date it covers."""
+def _ledger(spark: SparkSession, root: str) -> tuple[int, dict[dt.date, int]]:
+    """Last committed version, and the rows merged so far for each delivery date."""
     try:
-        led = spark.read.json(f"{root}/ledger")
+        entries = spark.read.schema("version int, day date, n_rows long").json(f"{root}/ledger")
     except AnalysisException:
-        return 0, None
-    row = led.agg(F.max_by(F.struct("version", "last_date"), "version").alias("v")).first()["v"]
-    if row is None:
-        return 0, None
-    return int(row["version"]), dt.date.fromisoformat(row["last_date"])
+        return 0, {}
+    # One row per calendar date.
+    rows = entries.groupBy("day").agg(F.max("version").alias("version"), F.max_by("n_rows", "version").alias("n_rows")).collect()
+    return max((r["version"] for r in rows), default=0), {r["day"]: r["n_rows"] for r in rows}
 
 
 def _fresh_surveys(batch: DataFrame, merged_ids: DataFrame | None) -> DataFrame:
@@ -81,10 +82,10 @@ def merge_batches(
     stop_after_commits: int | None = None,
 ) -> DataFrame:
     """Apply every pending delivery date of ``raw`` to the table stored under ``root``."""
-    version, last_date = _ledger(spark, root)
+    version, merged = _ledger(spark, root)
     day = utc_date("loaded_at")
-    dates = sorted(r[0] for r in raw.select(day.alias("d")).distinct().collect())
-    pending = [d for d in dates if last_date is None or d > last_date]
+    delivered = {r["day"]: r["count"] for r in raw.groupBy(day.alias("day")).count().where("day is not null").collect()}
+    pending = sorted(d for d, n in delivered.items() if merged.get(d) != n)
     commits = 0
     for start in range(0, len(pending), dates_per_commit):
         if stop_after_commits is not None and commits >= stop_after_commits:
@@ -96,11 +97,12 @@ def merge_batches(
         start_ts = dt.datetime.combine(lo, dt.time()) - dt.timedelta(days=1)
         end_ts = dt.datetime.combine(hi, dt.time()) + dt.timedelta(days=2)
         rows = raw.where(
-            (F.col("loaded_at") >= F.lit(start_ts)) & (F.col("loaded_at") < F.lit(end_ts)) & (day >= F.lit(lo)) & (day <= F.lit(hi))
+            (F.col("loaded_at") >= F.lit(start_ts)) & (F.col("loaded_at") < F.lit(end_ts)) & day.isin(chunk)
         )
         checked = materialize(surveys.with_status(surveys.distinct_surveys(surveys.normalize_surveys(rows))))
         new_version = version + 1
-        checked.where(F.col("status") != "valid").write.mode("overwrite").parquet(f"{root}/quarantine/version={new_version}")
+        invalid = checked.where(F.col("status") != "valid").withColumn("delivered_on", day)
+        invalid.write.mode("overwrite").partitionBy("delivered_on").parquet(f"{root}/quarantine/version={new_version}")
         valid = checked.where(F.col("status") == "valid").drop("status", "remarks")
         previous = spark.read.parquet(f"{root}/current/version={version}") if version else None
         # Only ids of committed versions count; an unfinished run's folder is ignored.
@@ -109,9 +111,8 @@ def merge_batches(
         fresh.select("survey_id", "site_id").write.mode("overwrite").parquet(f"{root}/merged_ids/version={new_version}")
         current = _merge(previous, fresh)
         current.write.mode("overwrite").parquet(f"{root}/current/version={new_version}")
-        spark.createDataFrame([(new_version, hi.isoformat(), len(chunk))], "version int, last_date string, dates int").coalesce(
-            1
-        ).write.mode("overwrite").json(f"{root}/ledger/version={new_version}")
+        entry = spark.createDataFrame([(new_version, d, delivered[d]) for d in chunk], "version int, day date, n_rows long")
+        entry.coalesce(1).write.mode("overwrite").json(f"{root}/ledger/commit={new_version}")
         version = new_version
         commits += 1
     if version == 0:

@@ -21,9 +21,9 @@ from riskframe.operators.features import align_features, distinct_levels, indica
 from riskframe.plans import maps as map_jobs
 from riskframe.plans.evaluation import scorer_summary
 from riskframe.plans.sites import current_sites
-from riskframe.sources import surveys
+from riskframe.sources import surveys, tables
 from riskframe.sources.schemas import NUMERIC_FACTORS
-from riskframe.storage import materialize, table_path, write_table
+from riskframe.storage import input_version, materialize, table_path, write_table
 
 SEED = 42
 BASE_PARAMS = models.BoostParams(n_trees=200, max_depth=4, learning_rate=0.1, row_sampling=0.8, feature_sampling=0.8, seed=SEED)
@@ -55,21 +55,26 @@ def build_training_set(spark: SparkSession, data_dir: str, seed: int = SEED, tes
     return split, layout
 
 
+def artefact_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where something learned from the surveys is stored; changed surveys get a new place, so nothing outdated is used."""
+    return f"{table_path(spark, data_dir, name)}/{input_version(tables.site_surveys(spark, data_dir))}"
+
+
 def prepare_training_set(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Store the model table (one row per balanced site with its split) and its layout."""
     table, layout = build_training_set(spark, data_dir, seed)
-    stored = write_table(table, table_path(spark, data_dir, "training_set"), cluster_by=["site_id"])
+    stored = write_table(table, artefact_path(spark, data_dir, "training_set"), cluster_by=["site_id"])
     spark.createDataFrame([(layout["features"], layout["levels"])], "features array<string>, levels array<string>").coalesce(
         1
-    ).write.mode("overwrite").json(table_path(spark, data_dir, "training_layout"))
+    ).write.mode("overwrite").json(artefact_path(spark, data_dir, "training_layout"))
     return stored
 
 
 def training_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
     """The stored model table and layout, built first when missing."""
     try:
-        table = spark.read.parquet(table_path(spark, data_dir, "training_set"))
-        row = spark.read.json(table_path(spark, data_dir, "training_layout")).first()
+        table = spark.read.parquet(artefact_path(spark, data_dir, "training_set"))
+        row = spark.read.json(artefact_path(spark, data_dir, "training_layout")).first()
         levels = list(row["levels"])
         layout = {"features": list(row["features"]), "levels": levels, "numeric": list(NUMERIC_FACTORS)}
         return table, layout
@@ -94,7 +99,7 @@ def align_cells_to_training_layout(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _model_dir(spark, data_dir, name):
-    return table_path(spark, data_dir, f"models/{name}")
+    return artefact_path(spark, data_dir, f"models/{name}")
 
 
 def fit_model(spark: SparkSession, data_dir: str, name: str, estimator) -> tuple:
@@ -172,7 +177,7 @@ def boosted_grid_search(spark: SparkSession, data_dir: str, parallelism: int | N
     folded, layout = _search_rows(spark, data_dir)
     candidates = tuning.grid_candidates(tuning.BOOST_GRID, models.BoostParams)
     scores = tuning.boosted_search(folded, layout["features"], candidates, parallelism=parallelism)
-    scores = write_table(scores, table_path(spark, data_dir, "boosted_search_folds"))
+    scores = write_table(scores, artefact_path(spark, data_dir, "boosted_search_folds"))
     ranked = tuning.rank_candidates(scores, tuning.candidate_table(spark, candidates))
     out = ranked.select(
         F.col("n_trees").cast("int"),
@@ -183,12 +188,12 @@ def boosted_grid_search(spark: SparkSession, data_dir: str, parallelism: int | N
         "mean_auc",
         "rank",
     )
-    return write_table(out, table_path(spark, data_dir, "boosted_search"))
+    return write_table(out, artefact_path(spark, data_dir, "boosted_search"))
 
 
 def _search_result(spark, data_dir) -> DataFrame:
     try:
-        return spark.read.parquet(table_path(spark, data_dir, "boosted_search"))
+        return spark.read.parquet(artefact_path(spark, data_dir, "boosted_search"))
     except AnalysisException:
         return boosted_grid_search(spark, data_dir)
 
@@ -266,7 +271,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, parallelism: int | No
     folded, layout = _search_rows(spark, data_dir)
     candidates = tuning.grid_candidates(tuning.FOREST_GRID, models.ForestParams)
     scores = tuning.forest_search(folded, layout["features"], candidates, parallelism=parallelism)
-    scores = write_table(scores, table_path(spark, data_dir, "forest_search_folds"))
+    scores = write_table(scores, artefact_path(spark, data_dir, "forest_search_folds"))
     ranked = tuning.rank_candidates(scores, tuning.candidate_table(spark, candidates))
     return ranked.select(
         F.col("n_trees").cast("int"), F.col("max_depth").cast("int"), F.col("min_split").cast("int"), "mean_auc", "rank"

@@ -18,6 +18,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORAGE_CONF = "spark.riskframe.storage"
 
@@ -50,6 +51,13 @@ def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{storage_root(spark)}/riskframe/{dataset_tag(source_dir)}/{name}"
 
 
+def input_version(table: DataFrame) -> str:
+    """A short name for the files that ``table`` reads: another one once any file is added, removed or changed."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("hash")).first()
+    return f"{found['n']}-{(found['hash'] or 0) & (1 << 64) - 1:016x}"
+
+
 def write_table(
     df: DataFrame,
     path: str,

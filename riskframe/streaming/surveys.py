@@ -9,12 +9,11 @@ where it left off without losing or repeating a survey.
   whose commit log makes the output exactly-once.  Repeated deliveries are
   dropped by streaming de-duplication on ``survey_id``.  The dedup state
   holds one key per survey; pass ``dedup_horizon`` to bound it with a
-  watermark on the delivery time, and use the RocksDB state store for very
-  large streams.
+  watermark on the delivery time.  State is kept in RocksDB, on disk.
 * The current-site table is a streaming aggregation keyed by site whose
   value is the latest survey by (surveyed_at, loaded_at, survey_id); a late
-  older survey can never win.  Changed rows of each micro-batch are written
-  idempotently per batch id, and readers take the last version per site.
+  older survey can never win.  Changed rows of each micro-batch are merged into
+  the stored table, which has one row per site; a replayed batch changes nothing.
 * Monthly district figures are a small aggregate (districts x months)
   rewritten whole by every micro-batch, so late surveys update their month.
 """
@@ -23,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from riskframe.functions.scorecard import EXTENDED
 from riskframe.functions.time import utc_month_start
@@ -34,15 +34,19 @@ from riskframe.storage import table_path
 def survey_stream(
     spark: SparkSession, source: str, pattern: str = "*.parquet", files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Survey delivery files landing in folder ``source`` (names matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(SITE_SURVEYS).option("pathGlobFilter", pattern)
+    """Survey deliveries landing in folder ``source`` as a stream.
+
+    What matches ``pattern`` may be files or folders of files, as Spark writes tables.
+    """
+    reader = spark.readStream.schema(SITE_SURVEYS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(f"{source.rstrip('/')}/{pattern}")
 
 
-# In a data set folder the survey deliveries are the site_surveys file(s).
+# In a data set folder the survey deliveries are the site_surveys table.
 SURVEY_FILES = "site_surveys*.parquet"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _checked(stream: DataFrame) -> DataFrame:
@@ -56,7 +60,14 @@ def _dedup(df: DataFrame, horizon: str | None) -> DataFrame:
 
 
 def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE, None)
+    # Keys seen so far live on disk, as they grow with the stream.
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
     query.awaitTermination()
 
 
@@ -78,7 +89,7 @@ def score_surveys_stream(
         "survey_id", "site_id", "district_id", "surveyed_at", "landslide",
         score.alias("score"), EXTENDED.probability(score).alias("probability"),
     )
-    bad = _dedup(checked.where(F.col("status") != "valid"), dedup_horizon).drop("remarks")
+    bad = _dedup(checked.where(F.col("status") != "valid"), dedup_horizon)
     _run(scored.writeStream.format("parquet").option("path", sink).outputMode("append"), f"{checkpoint}/scored")
     _run(bad.writeStream.format("parquet").option("path", quarantine).outputMode("append"), f"{checkpoint}/quarantine")
     return spark.read.parquet(sink)
@@ -92,14 +103,31 @@ def stream_score_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _write_changes(sink: str):
+def _upsert(sink: str, key: str):
+    """Writer that merges a micro-batch of changed rows into the table stored below ``sink``."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        try:
+            previous = read_current(spark, sink, batch_id)
+            batch = batch.unionByName(previous.join(batch.select(key), key, "left_anti"))
+        except AnalysisException:
+            pass  # the first batch has nothing to merge with
+        # A replayed batch starts from the same version and overwrites its own.
+        batch.write.mode("overwrite").parquet(f"{sink}/version={batch_id}")
 
     return write
 
 
+def read_current(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
+    """The stored table with one row per key, as of the last micro-batch (or the last one before a given one)."""
+    versions = spark.read.parquet(sink)
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    last = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(last)).drop("version")
+
+
 def current_risk_stream(
     spark: SparkSession, source: str, sink: str, checkpoint: str, pattern: str = "*.parquet", files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -115,16 +143,8 @@ def current_risk_stream(
         F.max_by(F.struct("survey_id", "surveyed_at", "score", "probability"), surveys.survey_order()).alias("w")
     )
     changes = latest.select("site_id", "w.*")
-    _run(changes.writeStream.outputMode("update").foreachBatch(_write_changes(sink)), checkpoint)
-    return read_latest_versions(spark, sink, "site_id")
-
-
-def read_latest_versions(spark: SparkSession, sink: str, key: str) -> DataFrame:
-    """The last written version of each key of an update-mode change table."""
-    changes = spark.read.parquet(sink)
-    values = [c for c in changes.columns if c not in (key, "batch_id")]
-    last = changes.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return last.select(key, *[F.col(f"v.{c}").alias(c) for c in values])
+    _run(changes.writeStream.outputMode("update").foreachBatch(_upsert(sink, "site_id")), checkpoint)
+    return read_current(spark, sink)
 
 
 def stream_current_site_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,3 +70,52 @@ def test_batch_merge_resumes(spark, data_root, scratch):
     assert not compare(full, sites_sql.CURRENT_SITE_FACTORS_SQL, data_dir)
     rerun = batches.merge_batches(spark, raw, root, dates_per_commit=50)
     assert not compare(rerun, sites_sql.CURRENT_SITE_FACTORS_SQL, data_dir)
+
+
+def test_late_rows_of_a_merged_day_are_merged(spark, data_root, scratch):
+    from riskframe.plans import batches
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    raw = tables.site_surveys(spark, data_dir)
+    root = os.path.join(scratch, "merge")
+    held_back = raw.survey_id % 50 == 0
+    batches.merge_batches(spark, raw.where(~held_back), root)
+    assert not compare(batches.merge_batches(spark, raw, root), sites_sql.CURRENT_SITE_FACTORS_SQL, data_dir)
+    assert "delivered_on" in spark.read.parquet(f"{root}/quarantine").columns
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    tables.site_surveys(spark, data_dir).repartition(3).write.parquet(f"{scratch}/site_surveys.parquet")
+    for job, sql in (
+        (streams.stream_score_surveys, surveys_sql.STREAM_SCORE_SURVEYS_SQL),
+        (streams.stream_current_site_risk, surveys_sql.STREAM_CURRENT_SITE_RISK_SQL),
+        (streams.stream_district_monthly_risk, surveys_sql.STREAM_DISTRICT_MONTHLY_RISK_SQL),
+    ):
+        job(spark, scratch)
+        assert not compare(job(spark, scratch), sql, data_dir)
+
+
+def test_changed_surveys_give_a_new_training_set(spark, data_root, scratch):
+    from riskframe.plans import training
+
+    raw = tables.site_surveys(spark, os.path.join(data_root, "sf0.001"))
+    raw.where("site_id % 2 = 0").write.parquet(f"{scratch}/site_surveys.parquet")
+    before = training.training_set(spark, scratch)[0].count()
+    raw.where("site_id % 2 = 1").write.mode("append").parquet(f"{scratch}/site_surveys.parquet")
+    assert training.training_set(spark, scratch)[0].count() > before
+
+
+def test_rock_names_need_no_package_on_executors(scratch):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from riskframe.functions import text
+
+    with open(f"{scratch}/f", "wb") as out:
+        cloudpickle.dump(text._clean_names.func, out)
+    code = f"import pickle, pandas as pd; print(pickle.load(open({scratch + '/f'!r}, 'rb'))(pd.Series([' granite ']))[0])"
+    found = subprocess.run([sys.executable, "-I", "-c", code], capture_output=True, text=True, cwd="/")
+    assert found.stdout.strip() == "Granite", found.stderr
