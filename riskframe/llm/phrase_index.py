@@ -170,7 +170,8 @@ def _search(index: DataFrame, items: list[tuple[str, list[bytes]]], window: int,
 
     terms = sorted({t for _, words in items for t in words})
     wanted = index.sparkSession.createDataFrame([(t,) for t in terms], "term binary")
-    needed = index.where("term is not null").join(wanted, "term", "left_semi")
+    # A block's terms have at most BLOCK_CHARS characters.
+    needed = index.where("term is not null").join(F.broadcast(wanted), "term", "left_semi")
     needed = needed.unionByName(index.where("term is null"))
     return needed.select("segment", "term", "steps", "doc_words").groupBy("segment").applyInPandas(search, SPANS)
 
