@@ -151,7 +151,10 @@ def extract_text(pages: DataFrame, model: Labeller | None = None) -> DataFrame:
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     if model is None:
-        sample = rows.where("length(html) > 0").select("html").orderBy(F.xxhash64("page_id", "url")).limit(TRAINING_PAGES)
+        ranked = rows.where("length(html) > 0").withColumn("rank", F.xxhash64("page_id", "url"))
+        # Only the ranks of candidates are gathered to find the last one that counts, then the pages up to it.
+        last = ranked.select("rank").orderBy("rank").limit(TRAINING_PAGES).agg(F.max("rank")).first()[0]
+        sample = ranked.where(F.col("rank") <= F.lit(last)).select("html").limit(TRAINING_PAGES)
         model = train_labeller([r["html"] for r in sample.collect()])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
