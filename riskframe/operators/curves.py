@@ -5,17 +5,13 @@ window over the whole table would run in one task, so instead:
 
 1. rows are reduced to one row per distinct (group, score) with its positive
    and negative counts (hash aggregate, partial map-side);
-2. global approximate quantiles of the score give ordered bucket cut points
-   (a few thousand doubles at most reach the driver); each bucket then holds
+2. global approximate quantiles of the score give ordered bucket cut points,
+   one bucket per shuffle partition of the session; each bucket then holds
    about ``1 / buckets`` of the rows whatever the group skew;
 3. a small per-(group, bucket) table gives each bucket its offsets and the
    counts of the nearest lower score in the previous bucket;
 4. a window runs within each (group, bucket) only.
 
-While the data fit in one bucket (about ``ROWS_PER_BUCKET`` rows) the
-bucket key is a constant and that one window task holds every distinct
-score; beyond that the work spreads over the buckets.
-
 The result has, for every distinct score, the counts at that score, below
 it, and at the next lower score, from which AUC (ties counted half) and the
 ROC points with intermediate-point dropping follow exactly.
@@ -29,8 +25,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
+from riskframe.operators.draws import shuffle_partitions
 
 
 def _cut_points(df: DataFrame, score: str, buckets: int) -> list[float]:
@@ -41,22 +36,17 @@ def _cut_points(df: DataFrame, score: str, buckets: int) -> list[float]:
     return sorted({c for c in cuts if c is not None and not math.isnan(c) and not math.isinf(c)})
 
 
-def bucket_count(df: DataFrame) -> int:
-    """Buckets so that each holds about ``ROWS_PER_BUCKET`` rows of ``df``."""
-    return max(1, min(MAX_BUCKETS, math.ceil(df.count() / ROWS_PER_BUCKET)))
-
-
 def order_buckets(
     df: DataFrame, score: str, bucket_col: str = "_bucket", buckets: int | None = None, cut_source: DataFrame | None = None
 ) -> DataFrame:
     """Add an order-preserving bucket number from approximate score quantiles.
 
     Cut points come from ``cut_source`` (default ``df``); with
-    ``buckets=None`` their number follows its row count.
+    ``buckets=None`` there are as many buckets as shuffle partitions.
     """
     source = df if cut_source is None else cut_source
     if buckets is None:
-        buckets = bucket_count(source)
+        buckets = shuffle_partitions(df)
     cuts = _cut_points(source, score, buckets)
     if not cuts:
         return df.withColumn(bucket_col, F.lit(0))
@@ -104,11 +94,8 @@ def score_steps(
         F.sum("_bpos").over(whole).alias("P"),
         F.sum("_bneg").over(whole).alias("N"),
     )
-    # The bucket table has at most (groups x MAX_BUCKETS) rows, so it is
-    # broadcast; the row side keeps its partitioning and the window below
-    # shuffles it by (group, bucket).  Group columns are meant to be of low
-    # cardinality (classes, scorers, districts).
-    j = b.join(F.broadcast(per_bucket), on=group_cols + ["_bucket"])
+    # The window below needs the rows by (group, bucket) anyway, so a shuffled join costs nothing more.
+    j = b.join(per_bucket, on=group_cols + ["_bucket"])
     w = Window.partitionBy(*group_cols, "_bucket").orderBy("score")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     lower = F.lag(F.struct(F.col("pos").alias("p"), F.col("neg").alias("n"))).over(w)

@@ -12,12 +12,12 @@ Ranks in that order are computed without a single-partition window:
 
 1. the top bits of the draw put rows in order-preserving buckets;
 2. a small per-(group, bucket) count table gives each bucket its offset;
-3. the offsets are broadcast (at most ``groups x 2**bucket_bits`` rows) and
-   a window runs within each (group, bucket) only.
+3. a window runs within each (group, bucket) only.
 
-Selecting the ``k`` smallest rows per group needs even less: whole buckets
-below the cut are taken by the offsets alone, and only the single boundary
-bucket of each group is ranked.
+Selecting the ``k`` smallest rows per group needs even less: the offsets tell
+in which bucket the cut falls, buckets below it are taken whole, and only that
+one bucket of each group is ranked.  Buckets are 16 times as many as shuffle
+partitions or more, so a bucket is always a small part of a task's usual share.
 """
 
 from __future__ import annotations
@@ -26,13 +26,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DRAW_BITS = 60
-BUCKET_BITS = 12
 
 _DRAW = "_draw"
 _BUCKET = "_draw_bucket"
 _ALL = "_all_rows"
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """Tasks that the session deals a shuffle to."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def draw(seed: int | str, purpose: str, key: Column | str) -> Column:
     """Uniform 60-bit integer from ``md5("<seed>:<purpose>:<key>")``."""
     k = F.col(key) if isinstance(key, str) else key
@@ -48,7 +52,9 @@ def _grouping(df: DataFrame, group_cols) -> tuple[list[str], DataFrame]:
     return [_ALL], df.withColumn(_ALL, F.lit(0))
 
 
-def _with_draw(df: DataFrame, key: str, seed, purpose: str, bucket_bits: int) -> DataFrame:
+def _with_draw(df: DataFrame, key: str, seed, purpose: str, bucket_bits: int | None) -> DataFrame:
+    if bucket_bits is None:
+        bucket_bits = shuffle_partitions(df).bit_length() + 4
     return df.withColumn(_DRAW, draw(seed, purpose, key)).withColumn(
         _BUCKET, F.shiftright(F.col(_DRAW), DRAW_BITS - bucket_bits)
     )
@@ -67,15 +73,14 @@ def rank_by_draw(
     purpose: str,
     group_cols: list[str] | tuple[str, ...] = (),
     rank_col: str = "rank",
-    bucket_bits: int = BUCKET_BITS,
+    bucket_bits: int | None = None,
 ) -> DataFrame:
     """Add the 0-based position of each row within its group in draw order."""
     original = df.columns
     group_cols, df = _grouping(df, group_cols)
     d = _with_draw(df, key, seed, purpose, bucket_bits)
     offsets = _bucket_offsets(d, group_cols).select(*group_cols, _BUCKET, "_before")
-    # The offset table has at most (#groups x 2**bucket_bits) rows.
-    joined = d.join(F.broadcast(offsets), on=group_cols + [_BUCKET])
+    joined = d.join(offsets, on=group_cols + [_BUCKET])
     w = Window.partitionBy(*group_cols, _BUCKET).orderBy(_DRAW, key)
     ranked = joined.withColumn(rank_col, F.col("_before") + F.row_number().over(w) - 1)
     return ranked.select(*original, rank_col)
@@ -89,7 +94,7 @@ def mark_smallest(
     quotas: DataFrame,
     group_cols: list[str] | tuple[str, ...] = (),
     flag_col: str = "chosen",
-    bucket_bits: int = BUCKET_BITS,
+    bucket_bits: int | None = None,
 ) -> DataFrame:
     """Flag the ``quota`` rows of each group with the smallest draws.
 
@@ -105,18 +110,17 @@ def mark_smallest(
     d = _with_draw(df, key, seed, purpose, bucket_bits)
     offsets = _bucket_offsets(d, group_cols)
     offsets = offsets.join(quotas.select(*group_cols, "quota"), on=group_cols, how="left")
-    offsets = offsets.withColumn("quota", F.coalesce(F.col("quota"), F.lit(0))).withColumn(
-        "_state",
-        F.when(F.col("_before") + F.col("_n") <= F.col("quota"), "all")
-        .when(F.col("_before") >= F.col("quota"), "none")
-        .otherwise("part"),
+    offsets = offsets.withColumn("quota", F.coalesce(F.col("quota"), F.lit(0)))
+    over = F.col("_before") + F.col("_n") > F.col("quota")
+    cuts = offsets.groupBy(*group_cols).agg(
+        F.max("quota").alias("quota"), F.min(F.when(over, F.col(_BUCKET))).alias("_cut"), F.min(F.when(over, F.col("_before"))).alias("_before")
     )
-    marks = offsets.select(*group_cols, _BUCKET, "_before", "quota", "_state")
-    # At most (#groups x 2**bucket_bits) rows: safe to broadcast.
-    joined = d.join(F.broadcast(marks), on=group_cols + [_BUCKET])
-    settled = joined.where(F.col("_state") != "part").withColumn(flag_col, F.col("_state") == "all")
+    # One row per group, as in ``quotas``: small for the classes that this is meant for.
+    joined = d.join(F.broadcast(cuts), on=group_cols)
+    at_cut = F.col(_BUCKET).eqNullSafe(F.col("_cut"))
+    settled = joined.where(~at_cut).withColumn(flag_col, F.coalesce(F.col(_BUCKET) < F.col("_cut"), F.lit(True)))
     w = Window.partitionBy(*group_cols, _BUCKET).orderBy(_DRAW, key)
-    boundary = joined.where(F.col("_state") == "part").withColumn(
+    boundary = joined.where(at_cut).withColumn(
         flag_col, F.col("_before") + F.row_number().over(w) - 1 < F.col("quota")
     )
     out = settled.unionByName(boundary)

@@ -7,19 +7,10 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.text import normalize_name
 
-MAX_LEVELS = 10_000
-
 
 def distinct_levels(df: DataFrame, column: str) -> list[str]:
-    """Sorted distinct non-NULL values of a categorical column.
-
-    Levels are the only data-derived values this module sends to the driver;
-    more than ``MAX_LEVELS`` of them means the column is not categorical.
-    """
-    rows = df.where(F.col(column).isNotNull()).select(column).distinct().limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"{column} has more than {MAX_LEVELS} levels; not a categorical column")
-    return sorted(r[0] for r in rows)
+    """Sorted distinct non-NULL values of a categorical column; each becomes a column of the encoded table."""
+    return sorted(r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect())
 
 
 def indicator_name(column: str, level: str) -> str:
@@ -57,46 +48,18 @@ def derive_affine(df: DataFrame, name: str, source: str, scale: float = 1.0, off
 SCENARIO_FACTORS = ("lithology", "rainfall", "twi", "curvature")
 
 
-def scenario_settings(scenarios: DataFrame, max_rows: int = 10_000) -> list[dict]:
-    """What-if settings as a list; lithology spelled canonically.
-
-    Scenario tables are small configuration tables; they are read to the
-    driver with a hard size check and expanded as literals, so scoring a
-    large table under every scenario needs no join at all.
-    """
-    cols = ["scenario_id", *SCENARIO_FACTORS]
-    rows = (
-        scenarios.select(F.col("scenario_id"), normalize_name("lithology").alias("lithology"), "rainfall", "twi", "curvature")
-        .limit(max_rows + 1)
-        .collect()
-    )
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} scenarios")
-    return [dict(zip(cols, r)) for r in rows]
-
-
-def with_scenarios(df: DataFrame, settings: list[dict], factors=SCENARIO_FACTORS) -> DataFrame:
+def with_scenarios(df: DataFrame, scenarios: DataFrame, factors=SCENARIO_FACTORS) -> DataFrame:
     """One row per (input row, scenario) with ``scn_<factor>`` columns.
 
     A scenario's non-NULL setting replaces the factor, a NULL keeps the
-    row's value.  The scenarios are expanded from a literal array, a
-    narrow operation with no shuffle or join.
+    row's value; lithology is spelled canonically.  The output is by meaning
+    every row under every scenario; Spark broadcasts the scenarios while they
+    are few.
     """
     types = dict(df.dtypes)
-    entries = []
-    for s in settings:
-        fields = [F.lit(s["scenario_id"]).cast("bigint").alias("scenario_id")]
-        for f in factors:
-            fields.append(F.lit(s[f]).cast(types[f]).alias(f))
-        entries.append(F.struct(*fields))
-    if not entries:
-        return df.limit(0).select(*df.columns, F.lit(None).cast("bigint").alias("scenario_id"), *[F.col(f).alias(f"scn_{f}") for f in factors])
-    exploded = df.select("*", F.explode(F.array(*entries)).alias("_scn"))
-    return exploded.select(
-        *df.columns,
-        F.col("_scn.scenario_id").alias("scenario_id"),
-        *[F.coalesce(F.col(f"_scn.{f}"), F.col(f)).alias(f"scn_{f}") for f in factors],
-    )
+    setting = lambda f: normalize_name(f) if f == "lithology" else F.col(f)
+    settings = scenarios.select(F.col("scenario_id").cast("bigint"), *[setting(f).cast(types[f]).alias(f"scn_{f}") for f in factors])
+    return df.crossJoin(settings).select(*df.columns, "scenario_id", *[F.coalesce(f"scn_{f}", f).alias(f"scn_{f}") for f in factors])
 
 
 def select_factors(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.scorecard import EXTENDED
-from riskframe.operators.features import scenario_settings, with_scenarios
+from riskframe.operators.features import with_scenarios
 from riskframe.operators.grid import grid_nodes, synthetic_layers
 from riskframe.sources import maps, tables
 from riskframe.storage import table_path, write_table
@@ -134,7 +134,7 @@ def scenario_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every cell under every what-if scenario and its change."""
     c = cleaned_cells(spark, data_dir)
     base = c.withColumn("base_probability", EXTENDED.probability(EXTENDED.score()))
-    s = with_scenarios(base, scenario_settings(tables.scenarios(spark, data_dir)))
+    s = with_scenarios(base, tables.scenarios(spark, data_dir))
     sources = {f: f"scn_{f}" for f in ("lithology", "rainfall", "twi", "curvature")}
     s = s.withColumn("probability", EXTENDED.probability(EXTENDED.score(sources)))
     return s.select(

@@ -15,7 +15,7 @@ from riskframe.functions.scorecard import BASIC, EXTENDED, Scorecard, predict_cl
 from riskframe.functions.time import seconds_between, utc_year
 from riskframe.operators import sampling
 from riskframe.operators.correlation import correlation_matrix
-from riskframe.operators.features import derive_affine, one_hot, scenario_settings, with_scenarios
+from riskframe.operators.features import derive_affine, one_hot, with_scenarios
 from riskframe.sources import surveys, tables
 from riskframe.sources.schemas import NUMERIC_FACTORS
 from riskframe.storage import materialize, table_path, write_table
@@ -150,9 +150,8 @@ def threshold_predictions(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def _scenario_rows(df: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    settings = scenario_settings(tables.scenarios(spark, data_dir))
     base = df.withColumn("base_probability", EXTENDED.probability(EXTENDED.score()))
-    s = with_scenarios(base, settings)
+    s = with_scenarios(base, tables.scenarios(spark, data_dir))
     sources = {f: f"scn_{f}" for f in ("lithology", "rainfall", "twi", "curvature")}
     s = s.withColumn("score", EXTENDED.score(sources)).withColumn("probability", EXTENDED.probability(F.col("score")))
     return s.withColumn("delta", F.col("probability") - F.col("base_probability"))
