@@ -172,12 +172,16 @@ def _search_rows(spark, data_dir, k: int = 5, seed: int = SEED):
     return sampling.stratified_folds(train, "site_id", "label", k, seed), layout
 
 
-def boosted_grid_search(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> DataFrame:
-    """Five-fold cross-validated AUC of the 108 boosted-tree candidates, stored with fold scores."""
+#: Candidates of each boosted-tree search; results and winners are stored under its name.
+SEARCHES = {"boosted": tuning.BOOST_GRID, "coarse": tuning.COARSE_GRID}
+
+
+def boosted_grid_search(spark: SparkSession, data_dir: str, search: str = "boosted", parallelism: int | None = None) -> DataFrame:
+    """Five-fold cross-validated AUC of a search's candidates (108 in the full one), stored with fold scores."""
     folded, layout = _search_rows(spark, data_dir)
-    candidates = tuning.grid_candidates(tuning.BOOST_GRID, models.BoostParams)
+    candidates = tuning.grid_candidates(SEARCHES[search], models.BoostParams)
     scores = tuning.boosted_search(folded, layout["features"], candidates, parallelism=parallelism)
-    scores = write_table(scores, artefact_path(spark, data_dir, "boosted_search_folds"))
+    scores = write_table(scores, artefact_path(spark, data_dir, f"{search}_search_folds"))
     ranked = tuning.rank_candidates(scores, tuning.candidate_table(spark, candidates))
     out = ranked.select(
         F.col("n_trees").cast("int"),
@@ -188,23 +192,23 @@ def boosted_grid_search(spark: SparkSession, data_dir: str, parallelism: int | N
         "mean_auc",
         "rank",
     )
-    return write_table(out, artefact_path(spark, data_dir, "boosted_search"))
+    return write_table(out, artefact_path(spark, data_dir, f"{search}_search"))
 
 
-def _search_result(spark, data_dir) -> DataFrame:
+def _search_result(spark, data_dir, search) -> DataFrame:
     try:
-        return spark.read.parquet(artefact_path(spark, data_dir, "boosted_search"))
+        return spark.read.parquet(artefact_path(spark, data_dir, f"{search}_search"))
     except AnalysisException:
-        return boosted_grid_search(spark, data_dir)
+        return boosted_grid_search(spark, data_dir, search)
 
 
-def best_search_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_search_candidate(spark: SparkSession, data_dir: str, search: str = "boosted") -> DataFrame:
     """Refit the best search candidate on all train rows, save it, evaluate it on the test split."""
-    best = _search_result(spark, data_dir).where(F.col("rank") == 1).first()
+    best = _search_result(spark, data_dir, search).where(F.col("rank") == 1).first()
     params = models.BoostParams(
         best["n_trees"], best["max_depth"], best["learning_rate"], best["row_sampling"], best["feature_sampling"], SEED
     )
-    model, _, table = fit_model(spark, data_dir, "boosted_tuned", params.estimator())
+    model, _, table = fit_model(spark, data_dir, f"{search}_tuned", params.estimator())
     pred = _test_predictions(model, table)
     counts = metrics.confusion_counts(pred, "label", "predicted").select(
         F.lit(1).alias("_k"), metrics.accuracy_columns()[2].alias("test_accuracy"), metrics.kappa_columns()[3].alias("test_kappa")
@@ -225,16 +229,16 @@ def best_search_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tuned_model(spark, data_dir):
-    return stored_model(spark, data_dir, "boosted_tuned", best_search_candidate)
+def _tuned_model(spark, data_dir, search):
+    return stored_model(spark, data_dir, f"{search}_tuned", lambda *where: best_search_candidate(*where, search))
 
 
-def compare_base_and_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_base_and_tuned(spark: SparkSession, data_dir: str, search: str = "boosted") -> DataFrame:
     """Scorecard, base model and tuned model on exactly the same test rows."""
     table, _ = training_set(spark, data_dir)
     test = table.where(F.col("split") == "test")
     base, _ = _base_model(spark, data_dir)
-    tuned, _ = _tuned_model(spark, data_dir)
+    tuned, _ = _tuned_model(spark, data_dir, search)
     card = test.select("site_id", "label", F.lit("scorecard").alias("scorer"), EXTENDED.score().alias("score"))
     card = card.withColumn("probability", EXTENDED.probability(F.col("score")))
     parts = [card.select("scorer", "label", "score", "probability")]
@@ -245,16 +249,36 @@ def compare_base_and_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer_summary(rows, "label", "scorer")
 
 
-def map_cells_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_cells_model_scores(spark: SparkSession, data_dir: str, search: str = "boosted") -> DataFrame:
     """Tuned-model probability of every cell with complete layers, stored by tile."""
-    model, layout = _tuned_model(spark, data_dir)
+    model, layout = _tuned_model(spark, data_dir, search)
     cells = map_jobs.cleaned_cells(spark, data_dir)
     enc = encode_like_training(cells, layout, ["cell_id", "tile_id", "row", "col"])
     complete = enc.where(complete_factors())
     scored = models.predict_probability(model, complete, ["cell_id", "tile_id", "row", "col"]).drop("predicted")
     missing = enc.where(~complete_factors()).select("cell_id", "tile_id", "row", "col", F.lit(None).cast("double").alias("probability"))
     out = scored.unionByName(missing)
-    return write_table(out, table_path(spark, data_dir, "cell_model_scores"), cluster_by=["tile_id"], sort_by=["tile_id", "row", "col"])
+    return write_table(out, table_path(spark, data_dir, f"{search}_cell_scores"), cluster_by=["tile_id"], sort_by=["tile_id", "row", "col"])
+
+
+def coarse_boosted_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depths and learning rates compared with short ensembles on all training rows, in minutes instead of hours."""
+    return boosted_grid_search(spark, data_dir, "coarse")
+
+
+def coarse_search_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coarse search's best candidate, refitted on all train rows and judged on the test rows."""
+    return best_search_candidate(spark, data_dir, "coarse")
+
+
+def compare_base_and_coarse_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard, base model and the coarse search's winner on exactly the same test rows."""
+    return compare_base_and_tuned(spark, data_dir, "coarse")
+
+
+def map_cells_coarse_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map cells scored by the coarse search's winner."""
+    return map_cells_model_scores(spark, data_dir, "coarse")
 
 
 # ----------------------------------------------------------- random forest
