@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from riskframe.functions.scorecard import EXTENDED
 from riskframe.operators import curves, metrics, models, sampling, tuning
-from riskframe.operators.features import align_features, distinct_levels, indicator_columns
+from riskframe.operators.features import align_features, distinct_levels, indicator_columns, indicator_name
 from riskframe.plans import maps as map_jobs
 from riskframe.plans.evaluation import scorer_summary
 from riskframe.plans.sites import current_sites
@@ -235,8 +235,10 @@ def _tuned_model(spark, data_dir, search):
 
 def compare_base_and_tuned(spark: SparkSession, data_dir: str, search: str = "boosted") -> DataFrame:
     """Scorecard, base model and tuned model on exactly the same test rows."""
-    table, _ = training_set(spark, data_dir)
-    test = table.where(F.col("split") == "test")
+    table, layout = training_set(spark, data_dir)
+    # The scorecard needs the rock name, which the model table holds as indicators.
+    named = [F.when(F.col(indicator_name("lithology", lv)) == 1, F.lit(lv)) for lv in layout["levels"]]
+    test = table.where(F.col("split") == "test").withColumn("lithology", F.coalesce(*named, F.lit(None).cast("string")))
     base, _ = _base_model(spark, data_dir)
     tuned, _ = _tuned_model(spark, data_dir, search)
     card = test.select("site_id", "label", F.lit("scorecard").alias("scorer"), EXTENDED.score().alias("score"))

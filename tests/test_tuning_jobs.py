@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from riskframe.operators import models
 from riskframe.plans import maps, training
 
 
@@ -22,3 +23,17 @@ def test_coarse_search_to_scored_map(spark, data_root):
     assert cells.count() == maps.cleaned_cells(spark, data_dir).count()
     assert cells.where(~F.col("probability").between(0, 1)).isEmpty()
     assert not cells.where("probability is not null").isEmpty()
+
+
+def test_winner_compared_on_the_same_rows(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(training, "BASE_PARAMS", models.BoostParams(n_trees=2, max_depth=2))
+    one = {"feature_sampling": (1.0,), "learning_rate": (0.1,), "max_depth": (2,), "n_trees": (2,), "row_sampling": (1.0,)}
+    monkeypatch.setitem(training.SEARCHES, "coarse", one)
+    spark.conf.set("spark.riskframe.storage", scratch)
+    try:
+        rows = {r.scorer: r for r in training.compare_base_and_coarse_winner(spark, os.path.join(data_root, "sf0.001")).collect()}
+    finally:
+        spark.conf.unset("spark.riskframe.storage")
+    assert set(rows) == {"scorecard", "base", "tuned"}
+    assert len({r.n for r in rows.values()}) == 1
+    assert all(0 <= r.auc <= 1 for r in rows.values())
