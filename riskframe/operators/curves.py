@@ -95,7 +95,8 @@ def score_steps(
         F.sum("_bneg").over(whole).alias("N"),
     )
     # The window below needs the rows by (group, bucket) anyway, so a shuffled join costs nothing more.
-    j = b.join(per_bucket, on=group_cols + ["_bucket"])
+    # Broadcasting the scores instead would leave them all to the one task that holds the totals.
+    j = b.join(per_bucket.hint("merge"), on=group_cols + ["_bucket"])
     w = Window.partitionBy(*group_cols, "_bucket").orderBy("score")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     lower = F.lag(F.struct(F.col("pos").alias("p"), F.col("neg").alias("n"))).over(w)

@@ -99,7 +99,7 @@ def merge_batches(
         rows = raw.where(
             (F.col("loaded_at") >= F.lit(start_ts)) & (F.col("loaded_at") < F.lit(end_ts)) & day.isin(chunk)
         )
-        checked = materialize(surveys.with_status(surveys.distinct_surveys(surveys.normalize_surveys(rows))))
+        checked = materialize(surveys.with_status(surveys.normalize_surveys(surveys.distinct_surveys(rows))))
         new_version = version + 1
         invalid = checked.where(F.col("status") != "valid").withColumn("delivered_on", day)
         invalid.write.mode("overwrite").partitionBy("delivered_on").parquet(f"{root}/quarantine/version={new_version}")

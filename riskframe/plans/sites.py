@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.scorecard import BASIC, EXTENDED, Scorecard, predict_class
+from riskframe.functions.text import normalize_name
 from riskframe.functions.time import seconds_between, utc_year
 from riskframe.operators import sampling
 from riskframe.operators.correlation import correlation_matrix
@@ -32,9 +33,14 @@ def normalized_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     return surveys.normalize_surveys(tables.site_surveys(spark, data_dir))
 
 
+def unique_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned row per survey; copies go first, so each survey is cleaned once."""
+    return surveys.normalize_surveys(surveys.distinct_surveys(tables.site_surveys(spark, data_dir)))
+
+
 def checked_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per survey with its validation status."""
-    return surveys.with_status(surveys.distinct_surveys(normalized_surveys(spark, data_dir)))
+    return surveys.with_status(unique_surveys(spark, data_dir))
 
 
 def valid_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +49,13 @@ def valid_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_sites(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    """Current sites; ``columns`` limits the carried columns (default: all)."""
-    return surveys.current_sites(valid_surveys(spark, data_dir), columns)
+    """Current sites; ``columns`` limits the carried columns (default: all).
+
+    Rock names play no part in validation, so only those of the latest surveys are cleaned.
+    """
+    layers = surveys.normalize_surveys(tables.site_surveys(spark, data_dir), names=False)
+    current = surveys.current_sites(surveys.valid_surveys(layers), columns)
+    return current.withColumn("lithology", normalize_name("lithology")) if "lithology" in current.columns else current
 
 
 FACTORS = ("slope", "rainfall", "lithology", "fault_distance", "twi", "river_distance", "road_distance", "curvature")
@@ -60,9 +71,11 @@ def scored_sites(spark: SparkSession, data_dir: str, card: Scorecard = EXTENDED)
 
 
 def load_site_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised survey table, one row per survey, stored (a rerun replaces it)."""
-    out = surveys.distinct_surveys(normalized_surveys(spark, data_dir))
-    return write_table(out, table_path(spark, data_dir, "surveys"), cluster_by=["survey_id"])
+    """Normalised survey table, one row per survey, stored (a rerun replaces it).
+
+    Rows are written as they lie after dropping copies, without a second shuffle.
+    """
+    return write_table(unique_surveys(spark, data_dir), table_path(spark, data_dir, "surveys"))
 
 
 def validate_site_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +88,8 @@ def validate_site_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_site_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current site table (latest valid survey per site), stored keyed by site_id."""
-    return write_table(current_sites(spark, data_dir), table_path(spark, data_dir, "current_sites"), cluster_by=["site_id"])
+    """Current site table (latest valid survey per site), stored with one row per site_id."""
+    return write_table(current_sites(spark, data_dir), table_path(spark, data_dir, "current_sites"))
 
 
 def survey_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +101,7 @@ def survey_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_survey_counts(spark: SparkSession, data_dir: str, late_after_days: float = 30.0) -> DataFrame:
     """Surveys, late surveys and the longest delay per (district, survey year)."""
-    d = surveys.distinct_surveys(normalized_surveys(spark, data_dir)).select(
+    d = unique_surveys(spark, data_dir).select(
         "district_id",
         utc_year("surveyed_at").alias("survey_year"),
         seconds_between("surveyed_at", "loaded_at").alias("delay_s"),

@@ -48,13 +48,13 @@ def clean_double(col: str, no_data: float | None = None) -> Column:
     return c.alias(col)
 
 
-def normalize_layers(df: DataFrame) -> DataFrame:
-    """Clean the factor layers of a survey or raster table in one projection."""
+def normalize_layers(df: DataFrame, names: bool = True) -> DataFrame:
+    """Clean the factor layers of a survey or raster table in one projection; ``names`` includes rock names."""
     cols = []
     for name in df.columns:
         if name in DISTANCE_FACTORS:
             cols.append(clean_double(name, NO_DATA))
-        elif name == "lithology":
+        elif name == "lithology" and names:
             cols.append(normalize_name("lithology").alias("lithology"))
         elif dict(df.dtypes)[name] == "double":
             cols.append(clean_double(name))
@@ -63,21 +63,22 @@ def normalize_layers(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def normalize_surveys(raw: DataFrame) -> DataFrame:
+def normalize_surveys(raw: DataFrame, names: bool = True) -> DataFrame:
     """Typed, cleaned surveys; repeated deliveries are *not* removed here.
 
     Repeated deliveries are identical rows, so every later aggregation that
     keys on ``survey_id`` (max, count distinct) is unaffected by them, and
-    removing them is left to the jobs that need one row per survey.
+    removing them is left to the jobs that need one row per survey.  Rock names
+    take Python, so jobs that keep few rows pass ``names=False`` and clean them last.
     """
-    return normalize_layers(raw.select(*SURVEY_COLUMNS))
+    return normalize_layers(raw.select(*SURVEY_COLUMNS), names)
 
 
 def distinct_surveys(df: DataFrame) -> DataFrame:
     """One row per ``survey_id``.
 
     Copies of a survey are identical rows, so keeping any one is exact.  The
-    hash aggregate behind ``dropDuplicates`` drops copies map-side first,
+    aggregate behind ``dropDuplicates`` drops copies map-side first,
     so even a survey delivered very many times ships few rows.
     """
     return df.dropDuplicates(["survey_id"])
@@ -115,7 +116,7 @@ def survey_order() -> Column:
 def current_sites(valid: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per site from its latest valid survey, plus ``n_surveys``.
 
-    ``max_by`` over the recency struct is a hash aggregate with a map-side
+    ``max_by`` over the recency struct is an aggregate with a map-side
     partial step, so a site with very many surveys ships one partial row per
     map task; the distinct survey count is planned by Spark as a two-level
     aggregate keyed on (site, survey), which spreads such a site over tasks.

@@ -18,6 +18,16 @@ def test_scoring_stays_in_the_jvm(spark, data_root):
     assert "ArrowEvalPython" not in _plan(sites.class_counts(spark, d))
 
 
+def test_names_cleaned_after_the_only_shuffle_of_rows(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    unique = _plan(sites.unique_surveys(spark, d))
+    assert unique.count("Exchange hashpartitioning") == 1
+    for plan in (unique, _plan(sites.current_sites(spark, d))):
+        # The plan lists later steps first.
+        assert plan.count("ArrowEvalPython") == 1
+        assert plan.index("ArrowEvalPython") < plan.index("Exchange")
+
+
 def test_remarks_never_read_by_site_jobs(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     for df in (sites.site_risk_extended(spark, d), sites.class_counts(spark, d)):
@@ -31,8 +41,8 @@ def test_bucketed_auc_has_no_single_partition_exchange_on_rows(spark):
     lines = plan.split("\n")
     rows_window = [i for i, line in enumerate(lines) if "Window [sum(pos#" in line]
     assert rows_window and "windowspecdefinition(_bucket" in lines[rows_window[0]]
-    below = "\n".join(lines[rows_window[0] : rows_window[0] + 4])
-    assert "Exchange hashpartitioning(_bucket" in below and "SinglePartition" not in below
+    dealt = next(line for line in lines[rows_window[0] :] if "Exchange" in line)
+    assert "Exchange hashpartitioning(_bucket" in dealt
 
 
 def test_top_cells_limit_before_shuffle(spark, data_root):
