@@ -31,9 +31,8 @@ def usable_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of valid tiles, one per cell_id, layers cleaned."""
-    cells = maps.clean_cells(tables.map_cells(spark, data_dir))
-    kept, _ = maps.cells_of_valid_tiles(cells, tables.map_tiles(spark, data_dir))
-    return kept
+    kept, _ = maps.cells_of_valid_tiles(tables.map_cells(spark, data_dir), tables.map_tiles(spark, data_dir))
+    return maps.clean_cells(kept)
 
 
 def scored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +50,9 @@ def load_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned cells of valid tiles, stored clustered by tile; others quarantined."""
-    cells = maps.clean_cells(tables.map_cells(spark, data_dir))
-    kept, rejected = maps.cells_of_valid_tiles(cells, tables.map_tiles(spark, data_dir))
-    write_table(rejected, table_path(spark, data_dir, "cells_quarantine"))
-    return write_table(kept, table_path(spark, data_dir, "cells"), cluster_by=["tile_id"], sort_by=["tile_id", "row", "col"])
+    kept, rejected = maps.cells_of_valid_tiles(tables.map_cells(spark, data_dir), tables.map_tiles(spark, data_dir))
+    write_table(maps.clean_cells(rejected), table_path(spark, data_dir, "cells_quarantine"))
+    return write_table(maps.clean_cells(kept), table_path(spark, data_dir, "cells"), cluster_by=["tile_id"], sort_by=["tile_id", "row", "col"])
 
 
 def tile_grid_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +86,16 @@ def map_raster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One probability array per (tile, raster row), element i at column i.
 
     Each group is one raster row, so the collected list is bounded by the
-    tile width; rows of a tile without cells are filled with NULLs.
+    tile width; rows of a tile without cells are filled with NULLs.  Of several
+    cells at one position, the one with the smallest ``cell_id`` counts.
     """
-    s = scored_cells(spark, data_dir)
-    per_row = s.groupBy("tile_id", "row").agg(
-        F.map_from_entries(F.collect_list(F.struct("col", "probability"))).alias("_by_col")
-    )
+    s = scored_cells(spark, data_dir).where(F.col("col").isNotNull())
+    per_row = s.groupBy("tile_id", "row").agg(F.sort_array(F.collect_list(F.struct("col", "cell_id", "probability"))).alias("_cells"))
+    first = F.filter("_cells", lambda c, i: (i == 0) | (F.get("_cells", i - 1)["col"] != c["col"]))
+    by_col = F.map_from_entries(F.transform(first, lambda c: F.struct(c["col"], c["probability"])))
+    per_row = per_row.select("tile_id", "row", by_col.alias("_by_col"))
     tiles = usable_tiles(spark, data_dir).select("tile_id", "nx", "ny")
-    with_cells = tiles.join(s.select("tile_id").distinct(), on="tile_id", how="left_semi")
+    with_cells = tiles.join(tables.map_cells(spark, data_dir).select("tile_id").distinct(), on="tile_id", how="left_semi")
     rows = with_cells.select("tile_id", "nx", F.explode(F.sequence(F.lit(0), F.col("ny") - 1)).alias("row"))
     j = rows.join(per_row, on=["tile_id", "row"], how="left")
     probs = F.transform(F.sequence(F.lit(0), F.col("nx") - 1), lambda i: F.col("_by_col")[i])

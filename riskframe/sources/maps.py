@@ -56,7 +56,7 @@ def clean_cells(cells: DataFrame) -> DataFrame:
 
 
 def cells_of_valid_tiles(cells: DataFrame, tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split cleaned cells into those of valid tiles and the rest (invalid or unknown tile)."""
+    """Split cells into those of valid tiles and the rest (invalid or unknown tile)."""
     good = valid_tiles(tiles).select("tile_id")
     kept = cells.join(good, on="tile_id", how="left_semi").select(*cells.columns)
     rejected = cells.join(good, on="tile_id", how="left_anti").select(*cells.columns)
