@@ -51,6 +51,7 @@ def run_study(
     grid: dict | None = None,
     folds: int = 5,
     parallelism: int | None = None,
+    base_params: models.BoostParams = models.BoostParams(seed=SEED),
 ) -> DataFrame:
     card = PRESETS[preset]
     numeric = list(PRESET_FACTORS[preset])
@@ -79,7 +80,7 @@ def run_study(
     train = table.where(F.col("split") == "train")
     test = table.where(F.col("split") == "test")
 
-    base = models.fit_pipeline(train, features, models.BoostParams(seed=SEED).estimator())
+    base = models.fit_pipeline(train, features, base_params.estimator())
     models.save_model(spark, base, f"{root}/models/base", layout)
     pred = store("base_predictions", models.predict_probability(base, test, ["site_id", "label"]))
     counts = metrics.confusion_counts(pred, "label", "predicted")
