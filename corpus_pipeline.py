@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.jaccard_join import near_duplicates
-from riskframe.llm.packing import packed_pieces
+from riskframe.llm.packing import pack_documents
 from riskframe.llm.phrase_index import contamination
 from riskframe.llm.quality import passes, quality_ledger
 from riskframe.llm.secret_scan import find_secrets, redact
 from riskframe.llm.tables import read_table, store
+from riskframe.llm.tokens import default_vocabulary
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -49,8 +50,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of at most 4096 tokens."""
-    return packed_pieces(docs)
+    """Training sequences of at most 4096 tokens, with their token ids."""
+    return pack_documents(docs, default_vocabulary())
 
 
 STAGES = [

@@ -1,4 +1,5 @@
 from corpus_pipeline import STAGES, run
+from riskframe.llm.tokens import END_ID, word_ids
 
 
 def test_stages_on_odd_rows(spark, vocabulary):
@@ -23,3 +24,12 @@ def test_stages_on_odd_rows(spark, vocabulary):
 def test_run_packs_what_the_stages_keep(spark, small_dir):
     kept = {r.doc_id for r in run(spark, small_dir).select("doc_id").distinct().collect()}
     assert 0.3 * spark.read.parquet(f"{small_dir}/documents.parquet").count() < len(kept)
+
+
+def test_sequences_hold_the_token_ids(spark, docs_of, vocabulary):
+    texts = {1: "One short text, and some more words.", 2: None}
+    found = {i: b"" for i in texts}
+    for r in sorted(STAGES[-1][1](spark, docs_of(*texts.items()), "").collect(), key=lambda r: r.start):
+        assert len(r.ids) == 4 * r.length
+        found[r.doc_id] += r.ids
+    assert found == {i: word_ids(vocabulary).encode(t) + END_ID.to_bytes(4, "little") for i, t in texts.items()}
