@@ -7,10 +7,14 @@ uniformity of its characters, runs above and below the middle of the alphabet,
 and correlation of neighbours.  Long strings of letters alone show how often
 natural strings of the same length pass these tests by chance; from that, a
 false-discovery control (Benjamini-Hochberg) sets the limit for each length.
+Where there are few natural strings to compare with, a string that passes the
+tests still counts as random if its characters are too unlikely in words and numbers.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +45,12 @@ FALSE_SHARE = 0.01
 STEP, STEPS = 0.25, 400
 #: A thousandth of random draws depart further (chi-squared with 3 degrees of freedom); such strings never count as random.
 FURTHEST = 16.27
+#: Letters in a thousand letters of text; the rare ones as in the language that has most of them.
+LETTERS = dict(zip(LOWER, (82, 15, 28, 43, 127, 22, 20, 61, 70, 5, 8, 40, 24, 67, 75, 19, 5, 60, 63, 91, 28, 10, 24, 5, 20, 5)))
+#: Shares of a natural string's main kind of characters (small letters, capitals or digits) and of each other kind, signs included.
+MAIN, OTHER = 0.7, 0.1
+#: At most this share of natural strings has characters that count as too unlikely.
+UNLIKELY = 1e-4
 
 
 def located(text: Column, pattern: str, group: int = 0) -> Column:
@@ -81,6 +91,31 @@ def span(place: Column, rank: int, kind: str) -> Column:
     return F.struct(place["start"].alias("start"), F.lit(rank).alias("rank"), place["end"].alias("end"), F.lit(kind).alias("kind"))
 
 
+def alphabet_of(value: Column) -> Column:
+    """Characters of the encoding that a string seems to be in."""
+    alphabet = F.lit(ENCODINGS[-1][1])
+    for pattern, characters in reversed(ENCODINGS[:-1]):
+        alphabet = F.when(value.rlike(pattern), F.lit(characters)).otherwise(alphabet)
+    return alphabet
+
+
+def unnatural(value: Column) -> Column:
+    """Whether a string's characters are too unlikely in words and numbers.
+
+    The string's likelihood as a random draw is compared with that as a natural
+    string.  Natural strings reach a ratio of r with a chance of 1 / r at most,
+    whatever their length, so no other strings are needed to judge one.
+    """
+    signs = "-_+/"
+    chances = [LETTERS[c] / sum(LETTERS.values()) for c in LOWER] + [1 / len(DIGITS)] * len(DIGITS) + [1 / len(signs)] * len(signs)
+    logs = F.array(*(F.lit(math.log(c)) for c in chances))
+    each = F.transform(F.split(F.lower(value), ""), lambda c: F.element_at(logs, F.instr(F.lit(LOWER + DIGITS + signs), c)))
+    n = F.length(value)
+    main = F.greatest(*(n - F.length(F.translate(value, kind, "")) for kind in (LOWER, UPPER, DIGITS)))
+    natural = F.aggregate(each, main * math.log(MAIN) + (n - main) * math.log(OTHER), lambda a, b: a + b)
+    return -n * F.log(F.length(alphabet_of(value)).cast("double")) - natural >= -math.log(UNLIKELY)
+
+
 def departure(value: Column) -> Column:
     """How far a string is from a random draw: squared deviations of the three tests, in steps."""
 
@@ -100,17 +135,15 @@ def departure(value: Column) -> Column:
         serial = F.aggregate(products, F.lit(0.0), add) / F.sqrt(n - 1)
         return F.least(F.lit(STEPS), F.floor((uneven * uneven + runs * runs + serial * serial) / STEP)).cast("int")
 
-    alphabet = F.lit(ENCODINGS[-1][1])
-    for pattern, characters in reversed(ENCODINGS[:-1]):
-        alphabet = F.when(value.rlike(pattern), F.lit(characters)).otherwise(alphabet)
-    return let(alphabet, lambda a: let(F.transform(F.split(value, ""), lambda c: F.instr(a, c) - 1), lambda x: tests(x, F.length(a).cast("double"))))
+    return let(alphabet_of(value), lambda a: let(F.transform(F.split(value, ""), lambda c: F.instr(a, c) - 1), lambda x: tests(x, F.length(a).cast("double"))))
 
 
 def random_limits(strings: DataFrame, share: float = FALSE_SHARE) -> DataFrame:
     """Per length ``band``, the largest departure at which strings count as random.
 
     ``strings`` has ``band``, ``step`` and ``natural``.  Natural strings give
-    the chance of each departure; a band without enough of them has no limit.
+    the chance of each departure; a band without enough of them has no limit,
+    and its strings are judged by ``unnatural`` alone.
     """
     counted = strings.groupBy("band", "step").agg(
         F.sum(F.col("natural").cast("long")).alias("natural"), F.sum((~F.col("natural")).cast("long")).alias("mixed")
@@ -135,7 +168,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def judged(m: Column) -> Column:
         natural = ~m["value"].rlike("[0-9]")
         band = F.floor(F.log2(F.length(m["value"]).cast("double")) * 2).cast("int")
-        return F.struct(m["start"].alias("start"), m["end"].alias("end"), band.alias("band"), departure(m["value"]).alias("step"), natural.alias("natural"))
+        return F.struct(m["start"].alias("start"), m["end"].alias("end"), band.alias("band"), departure(m["value"]).alias("step"), natural.alias("natural"), (~natural & unnatural(m["value"])).alias("unnatural"))
 
     mixed_or_natural = F.filter(located(text, RANDOM), lambda m: m["value"].rlike("[A-Za-z]"))
     scanned = store(docs.withColumns({"known": known_secrets(text), "strings": F.transform(mixed_or_natural, judged)}), "secrets")
@@ -147,7 +180,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         for band, step in limits.items():
             limit = F.when(s["band"] == band, step).otherwise(limit)
         apart = ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        return ~s["natural"] & (s["step"] <= F.least(limit, F.lit(int(FURTHEST / STEP)))) & apart
+        return ~s["natural"] & (s["step"] <= int(FURTHEST / STEP)) & (s["unnatural"] | (s["step"] <= limit)) & apart
 
     spans = F.transform(F.filter("strings", random), lambda s: span(s, len(PATTERNS), "random"))
     return scanned.withColumn("random", spans).drop("strings")
