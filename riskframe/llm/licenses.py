@@ -1,9 +1,9 @@
 """License notices in texts, by ordered signature rules.
 
 Texts are reduced to lower-case words, so line breaks, comment signs and
-punctuation don't matter.  A rule is a pattern over those words, with a keyword
-that must occur before the pattern is tried.  Rules of higher priority win over
-detections that lie within theirs.
+punctuation don't matter.  A rule is a pattern over those words; it is tried
+only on texts with the longest piece of text that all its matches contain.
+Rules of higher priority win over detections that lie within theirs.
 """
 
 from __future__ import annotations
@@ -27,59 +27,59 @@ BASE_PHRASES = {
     "mit license": "mit",
 }
 
-#: Label: keyword, and how the license is named, as patterns over lower-case words.
+#: Label: how the license is named, as patterns over lower-case words.
 NAMES = {
-    "agpl": ("affero", r"(gnu )?affero general public licen[cs]e", r"(gnu )?affero gpl"),
-    "agpl-short": ("agpl", r"agpl( ?v?3)?"),
-    "apache-1.1": ("apache", r"apache( software)? licen[cs]e( version)? 1 1"),
-    "apache-2.0": ("apache", r"apache( software)? licen[cs]e( version| v)? ?v?2( 0)?", r"apache 2( 0)?", r"asl 2 0"),
-    "artistic-2.0": ("artistic", r"artistic licen[cs]e( version)?( 2 0)?"),
-    "bsd-2-clause": ("bsd", r"(simplified|freebsd|2 clause) bsd( licen[cs]e)?", r"bsd 2 clause( licen[cs]e)?"),
-    "bsd-3-clause": ("bsd", r"(new|revised|modified|3 clause) bsd( licen[cs]e)?", r"bsd 3 clause( licen[cs]e)?"),
-    "bsd-4-clause": ("bsd", r"(original|4 clause) bsd( licen[cs]e)?", r"bsd 4 clause( licen[cs]e)?"),
-    "bsl-1.0": ("boost", r"boost software licen[cs]e( version)?( 1 0)?"),
-    "cc0-1.0": ("cc0", r"cc0( 1 0)?( universal)?"),
-    "cc-by": ("creative", r"creative commons attribution( [1-4] [05])?( international| unported| generic)?"),
-    "cc-by-sa": ("alike", r"(creative commons )?attribution share ?alike( [1-4] [05])?"),
-    "cc-by-nc": ("commercial", r"(creative commons )?attribution non ?commercial( [1-4] [05])?"),
-    "cc-by-nd": ("derivatives", r"(creative commons )?attribution no ?derivatives( [1-4] [05])?"),
-    "cc-by-nc-sa": ("alike", r"(creative commons )?attribution non ?commercial share ?alike( [1-4] [05])?"),
-    "cddl-1.0": ("distribution", r"common development and distribution licen[cs]e( version)?( 1 [01])?"),
-    "epl": ("eclipse", r"eclipse public licen[cs]e( version| v)?( ?[12] 0)?"),
-    "eupl": ("european", r"european union public licen[cs]e( version| v)?( ?1 [12])?"),
-    "gfdl": ("documentation", r"gnu free documentation licen[cs]e( version)?( 1 [123])?"),
-    "gpl-2.0": ("general", r"gnu general public licen[cs]e( as published by the free software foundation)?( either)? (version|v) ?2( 0)?", r"gnu gpl ?v?2( 0)?"),
-    "gpl-3.0": ("general", r"gnu general public licen[cs]e( as published by the free software foundation)?( either)? (version|v) ?3( 0)?", r"gnu gpl ?v?3( 0)?"),
-    "isc": ("isc", r"isc licen[cs]e"),
-    "lgpl": ("lesser", r"(gnu )?(lesser|library) general public licen[cs]e( version| v)?( ?[23]( [01])?)?"),
-    "mit": ("mit", r"mit licen[cs]e", r"x11 licen[cs]e", r"expat licen[cs]e"),
-    "mpl-1.1": ("mozilla", r"mozilla public licen[cs]e( version| v)? ?1 1"),
-    "mpl-2.0": ("mozilla", r"mozilla public licen[cs]e( version| v)? ?2( 0)?"),
-    "ms-pl": ("microsoft", r"microsoft public licen[cs]e"),
-    "odbl": ("database", r"open (data commons open )?database licen[cs]e( v1 0)?"),
-    "ofl-1.1": ("font", r"(sil )?open font licen[cs]e( version)?( 1 1)?"),
-    "postgresql": ("postgresql", r"postgresql licen[cs]e"),
-    "psf-2.0": ("python", r"python software foundation licen[cs]e( version 2)?"),
-    "unlicense": ("unlicense", r"(the )?unlicense"),
-    "wtfpl": ("want", r"do what the \w+ you want to public licen[cs]e"),
-    "zlib": ("zlib", r"zlib( libpng)? licen[cs]e"),
-    "proprietary": ("rights", r"all rights reserved"),
-    "public-domain": ("domain", r"(released|placed|dedicated) (in|into|to) the public domain"),
+    "agpl": (r"(gnu )?affero general public licen[cs]e", r"(gnu )?affero gpl"),
+    "agpl-short": (r"agpl( ?v?3)?",),
+    "apache-1.1": (r"apache( software)? licen[cs]e( version)? 1 1",),
+    "apache-2.0": (r"apache( software)? licen[cs]e( version| v)? ?v?2( 0)?", r"apache 2( 0)?", r"asl 2 0"),
+    "artistic-2.0": (r"artistic licen[cs]e( version)?( 2 0)?",),
+    "bsd-2-clause": (r"(simplified|freebsd|2 clause) bsd( licen[cs]e)?", r"bsd 2 clause( licen[cs]e)?"),
+    "bsd-3-clause": (r"(new|revised|modified|3 clause) bsd( licen[cs]e)?", r"bsd 3 clause( licen[cs]e)?"),
+    "bsd-4-clause": (r"(original|4 clause) bsd( licen[cs]e)?", r"bsd 4 clause( licen[cs]e)?"),
+    "bsl-1.0": (r"boost software licen[cs]e( version)?( 1 0)?",),
+    "cc0-1.0": (r"cc0( 1 0)?( universal)?",),
+    "cc-by": (r"creative commons attribution( [1-4] [05])?( international| unported| generic)?",),
+    "cc-by-sa": (r"(creative commons )?attribution share ?alike( [1-4] [05])?",),
+    "cc-by-nc": (r"(creative commons )?attribution non ?commercial( [1-4] [05])?",),
+    "cc-by-nd": (r"(creative commons )?attribution no ?derivatives( [1-4] [05])?",),
+    "cc-by-nc-sa": (r"(creative commons )?attribution non ?commercial share ?alike( [1-4] [05])?",),
+    "cddl-1.0": (r"common development and distribution licen[cs]e( version)?( 1 [01])?",),
+    "epl": (r"eclipse public licen[cs]e( version| v)?( ?[12] 0)?",),
+    "eupl": (r"european union public licen[cs]e( version| v)?( ?1 [12])?",),
+    "gfdl": (r"gnu free documentation licen[cs]e( version)?( 1 [123])?",),
+    "gpl-2.0": (r"gnu general public licen[cs]e( as published by the free software foundation)?( either)? (version|v) ?2( 0)?", r"gnu gpl ?v?2( 0)?"),
+    "gpl-3.0": (r"gnu general public licen[cs]e( as published by the free software foundation)?( either)? (version|v) ?3( 0)?", r"gnu gpl ?v?3( 0)?"),
+    "isc": (r"isc licen[cs]e",),
+    "lgpl": (r"(gnu )?(lesser|library) general public licen[cs]e( version| v)?( ?[23]( [01])?)?",),
+    "mit": (r"mit licen[cs]e", r"x11 licen[cs]e", r"expat licen[cs]e"),
+    "mpl-1.1": (r"mozilla public licen[cs]e( version| v)? ?1 1",),
+    "mpl-2.0": (r"mozilla public licen[cs]e( version| v)? ?2( 0)?",),
+    "ms-pl": (r"microsoft public licen[cs]e",),
+    "odbl": (r"open (data commons open )?database licen[cs]e( v1 0)?",),
+    "ofl-1.1": (r"(sil )?open font licen[cs]e( version)?( 1 1)?",),
+    "postgresql": (r"postgresql licen[cs]e",),
+    "psf-2.0": (r"python software foundation licen[cs]e( version 2)?",),
+    "unlicense": (r"(the )?unlicense",),
+    "wtfpl": (r"do what the \w+ you want to public licen[cs]e",),
+    "zlib": (r"zlib( libpng)? licen[cs]e",),
+    "proprietary": (r"all rights reserved",),
+    "public-domain": (r"(released|placed|dedicated) (in|into|to) the public domain",),
 }
 
-#: Label: keyword and a sentence that stands only in that license's own text or notice.
+#: Label: a sentence that stands only in that license's own text or notice.
 SENTENCES = {
-    "apache-2.0": ("compliance", r"you may not use this file except in compliance with the licen[cs]e"),
-    "bsd": ("redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
-    "bsd-3-clause": ("endorse", r"may be used to endorse or promote products derived from this software without specific prior written permission"),
-    "bsl-1.0": ("machine", r"machine executable object code generated by a source language processor"),
-    "gpl": ("redistribute", r"you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e"),
-    "isc": ("granted", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
-    "lgpl": ("redistribute", r"you can redistribute it and or modify it under the terms of the gnu lesser general public licen[cs]e"),
-    "mit": ("granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    "mpl-2.0": ("mozilla", r"this source code form is subject to the terms of the mozilla public licen[cs]e v 2 0"),
-    "unlicense": ("unencumbered", r"this is free and unencumbered software released into the public domain"),
-    "zlib": ("warranty", r"this software is provided as is without any express or implied warranty"),
+    "apache-2.0": r"you may not use this file except in compliance with the licen[cs]e",
+    "bsd": r"redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd-3-clause": r"may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsl-1.0": r"machine executable object code generated by a source language processor",
+    "gpl": r"you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e",
+    "isc": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "lgpl": r"you can redistribute it and or modify it under the terms of the gnu lesser general public licen[cs]e",
+    "mit": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "mpl-2.0": r"this source code form is subject to the terms of the mozilla public licen[cs]e v 2 0",
+    "unlicense": r"this is free and unencumbered software released into the public domain",
+    "zlib": r"this software is provided as is without any express or implied warranty",
 }
 
 #: SPDX short identifiers as they read after splitting into words.
@@ -110,19 +110,32 @@ class Rule(NamedTuple):
     confidence: float
 
 
+def keyword_of(pattern: str) -> str:
+    """The longest piece of text that every match of a pattern contains.
+
+    Groups, sets of characters and optional characters count as gaps.
+    """
+    gap = "\n"
+    pattern = re.sub(r"(\[[^]]*\]|\\w|[^)])[?+]|\[[^]]*\]", gap, pattern)
+    while "(" in pattern:
+        pattern = re.sub(r"\([^()]*\)\??", gap, pattern)
+    return max(pattern.split(gap), key=len)
+
+
 def signature_rules() -> list[Rule]:
     """All rules, in falling priority."""
 
-    def rule(priority: int, label: str, keyword: str, pattern: str, confidence: float) -> Rule:
-        return Rule(priority, label.removesuffix("-short"), keyword.encode(), re.compile(f" {pattern}(?= )".encode()), confidence)
+    def rule(priority: int, label: str, name: str, confidence: float, use: str = "{}") -> Rule:
+        pattern = re.compile(f" {use.format(f'({name})')}(?= )".encode())
+        return Rule(priority, label.removesuffix("-short"), keyword_of(name).encode(), pattern, confidence)
 
     rules = [
-        rule(priority, label, keyword, use.format(f"({name})"), confidence)
-        for label, (keyword, *names) in NAMES.items() for name in names for use, priority, confidence in USES
+        rule(priority, label, name, confidence, use)
+        for label, names in NAMES.items() for name in names for use, priority, confidence in USES
     ]
-    rules += [rule(4, label, keyword, sentence, 1.0) for label, (keyword, sentence) in SENTENCES.items()]
+    rules += [rule(4, label, sentence, 1.0) for label, sentence in SENTENCES.items()]
     rules += [
-        rule(5, re.sub(r" (?=\d+$)", ".", name).replace(" ", "-"), "spdx", f"spdx licen[cs]e identifier {name}", 1.0)
+        rule(5, re.sub(r" (?=\d+$)", ".", name).replace(" ", "-"), f"spdx licen[cs]e identifier {name}", 1.0)
         for name in IDENTIFIERS
     ]
     return sorted(rules, key=lambda r: -r.priority)

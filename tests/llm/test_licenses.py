@@ -1,3 +1,5 @@
+import re
+
 from riskframe.llm.licenses import license_report, scan_licenses, signature_rules
 
 
@@ -21,5 +23,24 @@ def test_scan_licenses(docs_of):
     assert scan_licenses(docs_of()).count() == 0
 
 
+def examples(pattern):
+    """Texts that a rule's pattern matches: with and without its optional parts, and with each alternative."""
+    pattern = pattern.removesuffix("(?= )").replace(r"\w+", "word")
+    for whole in (True, False):
+        for k in range(7):
+            text = re.sub(r"\[(\w)[^]]*\]", r"\1", pattern)
+            text = re.sub(r"([^)])\?", r"\1" if whole else "", text)
+            while "(" in text:
+                text = re.sub(r"\(([^()]*)\)(\??)", lambda m: "" if m[2] and not whole else (m[1].split("|") * 7)[k], text)
+            yield text.strip()
+
+
+def test_each_rule_finds_its_examples_alone(docs_of):
+    wanted = {(t, r.label) for r in signature_rules() for t in examples(r.pattern.pattern.decode())}
+    texts = sorted({t for t, _ in wanted})
+    found = {texts[r.doc_id]: r for r in scan_licenses(docs_of(*enumerate(texts))).collect()}
+    assert len(texts) > 500 and [(t, label) for t, label in sorted(wanted) if label not in found[t].labels] == []
+
+
 def test_report_covers_the_whole_table(spark, small_dir):
     assert license_report(spark, small_dir).count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()
