@@ -28,13 +28,11 @@ from riskframe.llm.shingles import rolling_hashes, word_codes
 from riskframe.llm.tables import read_table, store
 
 SHINGLE, SIMILARITY = 5, 0.8
-#: Share of pairs at the least similarity that must meet.
+#: Share of pairs at the least similarity that must be found.
 RECALL = 0.9999
 #: Sampled tokens by which a bucket can be split, and sets that are compared at once.
 DEPTH, BUCKET = 2, 2048
 SKETCH = 64
-#: Standard errors by which a sketch may fall short of the similarity.
-MARGIN = 4
 SETS = "doc_id long, set_id long, size long, tokens array<long>, sketch binary, shingles binary"
 
 
@@ -43,6 +41,24 @@ def runs_for(similarity: float, recall: float = RECALL) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - min(similarity, 0.999) ** DEPTH)))
 
 
+def agreement_for(similarity: float, recall: float = RECALL) -> int:
+    """Sketch values in which pairs of this similarity agree at least, with probability ``recall``."""
+    agree, lost = 0, (1 - similarity) ** SKETCH
+    while lost <= 1 - recall:
+        agree += 1
+        lost += math.comb(SKETCH, agree) * similarity**agree * (1 - similarity) ** (SKETCH - agree)
+    return agree
+
+
+def effort_for(similarity: float, recall: float = RECALL) -> tuple[int, int]:
+    """Repetitions and sketch agreement that together find pairs of this similarity with probability ``recall``.
+
+    Pairs that never meet and pairs whose sketches differ too much may each be half of those lost.
+    """
+    each = (1 + recall) / 2
+    return runs_for(similarity, each), agreement_for(similarity, each)
+
+
 def shingle_sets(docs: DataFrame, runs: int, shingle: int = SHINGLE) -> DataFrame:
     """Shingles (32-bit hashes) of every document, with sampled tokens and a sketch.
 
@@ -114,16 +130,15 @@ def compared(part: pa.Table, similarity: float, shared_of) -> Iterator[tuple[np.
         yield i[new], j[new]
 
 
-def sketched(part: pa.Table, similarity: float) -> np.ndarray:
+def sketched(part: pa.Table, similarity: float, agreement: int) -> np.ndarray:
     """Sets of a task that have a partner by their sketches."""
     sketches = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
-    least = SKETCH * similarity - MARGIN * math.sqrt(SKETCH * similarity * (1 - similarity))
 
     def close(rows: np.ndarray) -> np.ndarray:
         same = np.zeros((len(rows), len(sketches)), np.uint8)
         for k in range(SKETCH):
             same += sketches[rows, k, None] == sketches[:, k]
-        return same >= least
+        return same >= agreement
 
     found = np.zeros(len(sketches), bool)
     for i, j in compared(part, similarity, close):
@@ -185,7 +200,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     without words have no links and a class of their own.  Repeated rows are
     copies of each other.
     """
-    runs = runs_for(similarity, recall)
+    runs, agreement = effort_for(similarity, recall)
     sets = store(shingle_sets(docs, runs, shingle), "shingle-sets")
     equal = sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("copy_of"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")
@@ -194,7 +209,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     task = ["bucket", "p", "q"]
 
     def sketch(key: tuple, part: pa.Table) -> pa.Table:
-        return part.filter(pa.array(sketched(part, similarity))).select(kept)
+        return part.filter(pa.array(sketched(part, similarity, agreement))).select(kept)
 
     def verify(key: tuple, part: pa.Table) -> pa.Table:
         links, root = verified(part, similarity)

@@ -1,8 +1,9 @@
+import math
 import random
 
 from riskframe.llm import jaccard_join
 from riskframe.llm.components import components
-from riskframe.llm.jaccard_join import near_duplicate_report, near_duplicates, runs_for
+from riskframe.llm.jaccard_join import SKETCH, effort_for, near_duplicate_report, near_duplicates, runs_for
 
 
 def brute_force(docs, similarity=0.8):
@@ -53,6 +54,14 @@ def test_repetitions_follow_the_recall():
     assert runs_for(0.8, 0.9999) == 10 and runs_for(0.99, 0.9) == 1
 
 
+def test_buckets_and_sketches_together_keep_the_recall():
+    for similarity, recall in ((0.8, 0.9999), (0.8, 0.99), (0.5, 0.999), (1.0, 0.9999)):
+        runs, agreement = effort_for(similarity, recall)
+        apart = (1 - similarity**2) ** runs
+        unlike = sum(math.comb(SKETCH, k) * similarity**k * (1 - similarity) ** (SKETCH - k) for k in range(agreement))
+        assert apart + unlike <= 1 - recall
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (7, 7)], "a long, b long")
     assert {r.node: r.label for r in components(edges).collect()} == {**{i: 1 for i in range(1, 41)}, 50: 50, 60: 50}
