@@ -128,7 +128,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, window: int = WINDOW, sla
     in ``segment``) and whether all matches in a span are ``exact``.
 
     Phrases are searched in blocks of bounded size; each block is searched in
-    all segments.
+    all segments, and its spans are stored before the next one is read.  So the
+    driver holds one block at a time, however many phrases there are.
     """
     rows = phrases.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("length(text) > 0")
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -137,7 +138,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, window: int = WINDOW, sla
     for block in range(n_blocks):
         own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
         items = [(r["item_id"], plain_words(r["text"])) for r in own.collect()]
-        found = found.unionByName(_search(index, [x for x in items if x[1]], window, slack))
+        found = found.unionByName(store(_search(index, [x for x in items if x[1]], window, slack), "phrase-spans"))
     return found
 
 

@@ -43,6 +43,16 @@ def test_proximity_matches(spark, docs_of):
     assert find_phrases(index, phrases, 4).count() == 1
 
 
+def test_each_block_is_searched_before_the_next_is_read(spark, docs_of, monkeypatch, capsys):
+    monkeypatch.setattr(phrase_index, "BLOCK_CHARS", 10)
+    phrases = spark.createDataFrame([(i, f"word{i} end") for i in range(6)], "item_id long, text string")
+    found = find_phrases(build_index(docs_of((1, "word1 end word4 end"))), phrases)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Union" in plan and "Pandas" not in plan
+    assert sorted((r.item_id, r.first, r.last) for r in found.collect()) == [("1", 0, 1), ("4", 2, 3)]
+
+
 def test_leaks_of_the_tables(spark, small_dir):
     read = lambda name: [tuple(r) for r in spark.read.parquet(f"{small_dir}/{name}.parquet").select("doc_id" if name == "documents" else "item_id", "text").collect()]
     wanted = {d: (n, h, hashlib.sha256(",".join(i).encode()).hexdigest()) for d, n, h, i in brute_force(read("documents")[:60], read("benchmark"))}
