@@ -122,6 +122,15 @@ def predict_class(probability: Column | str, threshold: float = 0.5) -> Column:
     return (_col(probability) > F.lit(float(threshold))).cast("int")
 
 
+def at_base_rate(probability: Column | str, rate: Column | str) -> Column:
+    """Probability of a model trained on equally many rows of each class, for rows of which a share ``rate`` is of class 1.
+
+    The odds are multiplied by ``rate / (1 - rate)``, so the order of rows stays.
+    """
+    p, r = _col(probability), _col(rate)
+    return r * p / (r * p + (F.lit(1.0) - r) * (F.lit(1.0) - p))
+
+
 # The study's two scorecards.  Points per term, summed in this order:
 # slope (v - 20) * 0.5; rainfall (v - 80) * 0.2; lithology Mudstone +20,
 # Granite -10; fault distance < 500: +15; wetness (v - 8) * 1.0;

@@ -68,25 +68,28 @@ def score_steps(
     ``pos_below``, ``neg_below`` (rows with a lower score), ``lower_pos``,
     ``lower_neg`` (rows at the next lower distinct score, NULL at the
     lowest), ``P`` and ``N`` (group totals).  Only rows with label 0 or 1 and
-    a non-NULL score are used.
+    a non-NULL score are used.  NULL is a group like any other.
     """
-    group_cols = list(group_cols)
     rows = df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull())
-    agg = rows.groupBy(*group_cols, F.col(score).alias("score")).agg(
+    groups = []
+    if group_cols:
+        # Within a struct, NULL equals NULL, so the join below keeps such a group.
+        rows, groups = rows.withColumn("_group", F.struct(*group_cols)), ["_group"]
+    agg = rows.groupBy(*groups, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
     )
     # Quantiles of the rows bound the rows, and so the distinct scores, per bucket.
     b = order_buckets(agg, "score", "_bucket", buckets, cut_source=rows.select(F.col(score).alias("score")))
-    per_bucket = b.groupBy(*group_cols, "_bucket").agg(
+    per_bucket = b.groupBy(*groups, "_bucket").agg(
         F.sum("pos").alias("_bpos"),
         F.sum("neg").alias("_bneg"),
         F.max_by(F.struct(F.col("pos").alias("p"), F.col("neg").alias("n")), F.col("score")).alias("_top"),
     )
-    wg = Window.partitionBy(*group_cols).orderBy("_bucket")
-    whole = Window.partitionBy(*group_cols)
+    wg = Window.partitionBy(*groups).orderBy("_bucket")
+    whole = Window.partitionBy(*groups)
     per_bucket = per_bucket.select(
-        *group_cols,
+        *groups,
         "_bucket",
         (F.sum("_bpos").over(wg) - F.col("_bpos")).alias("_pos_before"),
         (F.sum("_bneg").over(wg) - F.col("_bneg")).alias("_neg_before"),
@@ -96,13 +99,13 @@ def score_steps(
     )
     # The window below needs the rows by (group, bucket) anyway, so a shuffled join costs nothing more.
     # Broadcasting the scores instead would leave them all to the one task that holds the totals.
-    j = b.join(per_bucket.hint("merge"), on=group_cols + ["_bucket"])
-    w = Window.partitionBy(*group_cols, "_bucket").orderBy("score")
+    j = b.join(per_bucket.hint("merge"), on=groups + ["_bucket"])
+    w = Window.partitionBy(*groups, "_bucket").orderBy("score")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     lower = F.lag(F.struct(F.col("pos").alias("p"), F.col("neg").alias("n"))).over(w)
     lower = F.coalesce(lower, F.col("_prev_top"))
     return j.select(
-        *group_cols,
+        *[f"_group.{c}" for c in group_cols],
         "score",
         "pos",
         "neg",
@@ -173,6 +176,33 @@ def roc_curve(df: DataFrame, label: str, score: str, drop_intermediate: bool = T
     )
 
 
+def best_cut(df: DataFrame, label: str, score: str, group_cols=()) -> DataFrame:
+    """The score per group from which on a warning tells positives best from negatives.
+
+    A row is warned of when its score is ``>= threshold``.  The threshold is the
+    group's score with the largest ``hit_rate - false_alarm_rate``, ties to the
+    smallest.  Differences are compared as whole numbers over the common
+    denominator ``positives * negatives``, so rounding decides nothing.  Without
+    both classes there is no threshold.  NULL is a group like any other.
+    """
+    whole = lambda c: c.cast("decimal(19,0)")
+    s = score_steps(df, label, score, group_cols).withColumns(
+        {"_hits": F.col("P") - F.col("pos_below"), "_alarms": F.col("N") - F.col("neg_below")}
+    )
+    gain = whole(F.col("_hits")) * whole(F.col("N")) - whole(F.col("_alarms")) * whole(F.col("P"))
+    best = F.max(F.struct(gain.alias("gain"), (-F.col("score")).alias("low"), "score", "_hits", "_alarms")).alias("b")
+    t = s.groupBy(*group_cols).agg(F.max("P").alias("positives"), F.max("N").alias("negatives"), best)
+    known = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return t.select(
+        *group_cols,
+        "positives",
+        "negatives",
+        F.when(known, F.col("b.score")).alias("threshold"),
+        F.when(known, F.col("b._hits") / F.col("positives")).alias("hit_rate"),
+        F.when(known, F.col("b._alarms") / F.col("negatives")).alias("false_alarm_rate"),
+    )
+
+
 def binned_auc(df: DataFrame, label: str, score: str, bins: int = 1000) -> DataFrame:
     """Approximate AUC from at most ``bins`` ordered quantile bins.
 

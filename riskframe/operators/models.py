@@ -93,16 +93,36 @@ def predict_probability(model: PipelineModel, df: DataFrame, keep: list[str], th
     return out.select(*keep, p.alias("probability"), (p > F.lit(threshold)).cast("int").alias("predicted"))
 
 
-def importance_table(spark: SparkSession, model: PipelineModel, feature_names: list[str]) -> DataFrame:
-    """Share of total split gain per feature, rank 1 the largest, ties by name.
+def tree_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """Every node of the trees of a model saved by :func:`save_model`.
 
-    Spark's importances are the gain of each feature summed over all trees
-    and normalised to sum to 1; the vector has one entry per feature.
+    ``feature`` is the index of the feature that the node splits on, NULL in a
+    leaf; ``rows`` counts the training rows that reached the node, and ``gain``
+    is by how much its split lowers their mean impurity.
     """
-    values = model.stages[-1].featureImportances.toArray().tolist()
-    rows = [(name, float(v)) for name, v in zip(feature_names, values)]
-    df = spark.createDataFrame(rows, "feature string, importance double")
+    saved = spark.read.parquet(f"{path}/pipeline/stages/1_*/data")
+    n = F.col("nodeData")
+    feature = F.when(n["leftChild"] >= 0, n["split"]["featureIndex"])
+    return saved.select(
+        F.col("treeID").alias("tree"), n["id"].alias("node"), feature.alias("feature"), n["rawCount"].alias("rows"), n["gain"].alias("gain")
+    )
+
+
+def importance_table(nodes: DataFrame, feature_names: list[str]) -> DataFrame:
+    """Importance share of every feature from :func:`tree_nodes`, rank 1 the largest, ties by name.
+
+    A split's gain is the impurity that it removes, summed over the rows that it
+    divides.  A feature's importance is the mean gain of the splits on it, as a
+    share of all features' means.  So a rock type that is asked for rarely but
+    decides much ranks above a factor with many small splits.
+    """
+    spark = nodes.sparkSession
+    gains = nodes.where("feature is not null").groupBy("feature").agg(F.avg(F.col("gain") * F.col("rows")).alias("mean_gain"))
+    names = spark.createDataFrame(list(enumerate(feature_names)), "feature int, name string")
     # One row per model feature: a tiny table.
+    total = F.sum("mean_gain").over(Window.partitionBy())
+    share = F.when(total > 0, F.coalesce("mean_gain", F.lit(0.0)) / total).otherwise(0.0)
+    df = names.join(gains, "feature", "left").select(F.col("name").alias("feature"), share.alias("importance"))
     w = Window.orderBy(F.desc("importance"), F.asc("feature"))
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 

@@ -128,3 +128,13 @@ def district_scorecard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(has, F.col("auc")).alias("auc"),
         F.when(has, F.col("kappa")).alias("kappa"),
     )
+
+
+def rainfall_warning_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rock type, the rainfall above which landslides are best told from safe sites, as a threshold for warnings.
+
+    Sites of unknown rock type form their own row.
+    """
+    cur = current_sites(spark, data_dir, ("landslide", "rainfall", "lithology"))
+    rows = materialize(cur.where(F.col("landslide").isin(0, 1) & F.col("rainfall").isNotNull()).drop("site_id"))
+    return curves.best_cut(rows, "landslide", "rainfall", ["lithology"])

@@ -130,3 +130,17 @@ k AS (SELECT *, (tn + tp)::DOUBLE / (tn + fp + fn + tp) AS po,
        po AS accuracy, dauc.auc, CASE WHEN pe <> 1 THEN (po - pe) / (1 - pe) END AS kappa
 FROM districts d LEFT JOIN k USING (district_id) LEFT JOIN dauc USING (district_id)""",
 )
+
+RAINFALL_WARNING_THRESHOLDS_SQL = _with(
+    more_ctes="""rain AS (SELECT coalesce(lithology, '') AS rock, rainfall, landslide FROM cur WHERE landslide IN (0, 1) AND rainfall IS NOT NULL),
+size AS (SELECT rock, sum(landslide)::HUGEINT AS p, sum(1 - landslide)::HUGEINT AS n FROM rain GROUP BY rock),
+cut AS (
+  SELECT DISTINCT rock, rainfall AS t, sum(landslide) OVER above::HUGEINT AS hits, sum(1 - landslide) OVER above::HUGEINT AS alarms
+  FROM rain WINDOW above AS (PARTITION BY rock ORDER BY rainfall DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+best AS (
+  SELECT * FROM cut JOIN size USING (rock)
+  QUALIFY row_number() OVER (PARTITION BY rock ORDER BY hits * n - alarms * p DESC, t) = 1)""",
+    select="""SELECT nullif(rock, '') AS lithology, p::BIGINT AS positives, n::BIGINT AS negatives, CASE WHEN p > 0 AND n > 0 THEN t END AS threshold,
+       CASE WHEN p > 0 AND n > 0 THEN hits / p END AS hit_rate, CASE WHEN p > 0 AND n > 0 THEN alarms / n END AS false_alarm_rate
+FROM best""",
+)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.scorecard import EXTENDED
 from riskframe.operators.features import with_scenarios
 from riskframe.operators.grid import grid_nodes, synthetic_layers
+from riskframe.operators.zones import grid_zones
 from riskframe.sources import maps, tables
 from riskframe.storage import table_path, write_table
 
@@ -140,3 +141,34 @@ def scenario_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(
         "cell_id", "scenario_id", "probability", "base_probability", (F.col("probability") - F.col("base_probability")).alias("delta")
     )
+
+
+def high_risk_zones(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Connected zones of cells whose probability is above ``threshold``, for planning by area instead of by cell.
+
+    ``zone_id`` is the smallest ``cell_id`` of the zone.  The zone of every
+    high-risk cell is stored as ``cell_zones``, clustered by tile.
+    """
+    high = scored_cells(spark, data_dir).where(F.col("probability") > threshold)
+    zones = grid_zones(high.select("cell_id", "tile_id", "row", "col", "probability"))
+    stored = write_table(zones, table_path(spark, data_dir, "cell_zones"), cluster_by=["tile_id"], sort_by=["tile_id", "row", "col"])
+    return stored.groupBy("zone_id").agg(
+        F.min("tile_id").alias("tile_id"),
+        F.count(F.lit(1)).alias("cells"),
+        F.avg("probability").alias("mean_probability"),
+        F.max("probability").alias("max_probability"),
+    )
+
+
+CLASS_BREAKS = {"very_low_to": 0.2, "low_to": 0.4, "moderate_to": 0.6, "high_to": 0.8}
+
+
+def tile_class_breaks(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Upper breaks of the lower four of five susceptibility classes, each meant to hold a fifth of a tile's scored cells.
+
+    One mergeable quantile sketch per tile: a break's rank is off by at most
+    ``scored / accuracy``, and a tile of any size needs little memory.
+    """
+    breaks = F.percentile_approx("probability", F.array(*map(F.lit, CLASS_BREAKS.values())), accuracy)
+    per_tile = scored_cells(spark, data_dir).groupBy("tile_id").agg(F.count("probability").alias("scored"), breaks.alias("b"))
+    return per_tile.select("tile_id", "scored", *[F.col("b")[i].alias(name) for i, name in enumerate(CLASS_BREAKS)])

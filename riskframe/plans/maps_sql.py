@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the map jobs, used to test them."""
 
-from riskframe.plans.sites_sql import EXTENDED_SCORE_SQL, ROCK_NAME_SQL, probability_sql
+from riskframe.plans.sites_sql import EXTENDED_SCORE_SQL, ROCK_NAME_SQL, SURVEYS_CTE, probability_sql
 
 
 def _layer(col: str) -> str:
@@ -106,3 +106,37 @@ ALIGN_CELLS_TO_TRAINING_LAYOUT_SQL = _with(
     + ", ".join(f"coalesce((lithology = '{lv}')::INTEGER, 0) AS lithology_{lv.lower()}" for lv in _LEVELS)
     + " FROM cells"
 )
+
+# Every cell inherits the smaller ids among its neighbours until none is left to pass on.
+HIGH_RISK_ZONES_SQL = _with(
+    more_ctes="""high AS (SELECT cell_id, tile_id, "row", col, probability FROM scored WHERE probability > 0.5),
+near AS (
+  SELECT a.cell_id AS a, b.cell_id AS b FROM high a JOIN high b
+  ON a.tile_id = b.tile_id AND abs(a."row" - b."row") + abs(a.col - b.col) <= 1 AND a.cell_id <> b.cell_id),
+flood AS (
+  SELECT cell_id AS zone, cell_id FROM high WHERE cell_id NOT IN (SELECT a FROM near WHERE b < a)
+  UNION
+  SELECT f.zone, n.b FROM flood f JOIN near n ON f.cell_id = n.a),
+zones AS (SELECT cell_id, min(zone) AS zone_id FROM flood GROUP BY cell_id)""",
+    select="""SELECT zone_id, min(tile_id) AS tile_id, count(*)::BIGINT AS cells, avg(probability) AS mean_probability, max(probability) AS max_probability
+FROM zones JOIN high USING (cell_id) GROUP BY zone_id""",
+).replace("WITH ", "WITH RECURSIVE ", 1)
+
+_LAYERS = ("slope", "rainfall", "fault_distance", "twi", "river_distance", "road_distance", "curvature")
+
+MAP_EXTRAPOLATION_REPORT_SQL = (
+    _with("").rstrip()
+    + ",\n"
+    + SURVEYS_CTE
+    + ",\neligible AS (SELECT * FROM cur WHERE landslide IN (0, 1) AND "
+    + " AND ".join(f"{c} IS NOT NULL" for c in _LAYERS)
+    + ")\n"
+    + " UNION ALL ".join(
+        f"""SELECT tile_id, '{c}' AS factor, any_value(lo) AS seen_min, any_value(hi) AS seen_max, count({c})::BIGINT AS cells,
+  CASE WHEN any_value(lo) IS NOT NULL THEN count(*) FILTER (WHERE {c} < lo) END::BIGINT AS below,
+  CASE WHEN any_value(lo) IS NOT NULL THEN count(*) FILTER (WHERE {c} > hi) END::BIGINT AS above,
+  CASE WHEN any_value(lo) IS NOT NULL AND count({c}) > 0 THEN count(*) FILTER (WHERE {c} < lo OR {c} > hi) / count({c}) END AS outside_share
+FROM cells, (SELECT min({c}) AS lo, max({c}) AS hi FROM eligible) GROUP BY tile_id"""
+        for c in _LAYERS
+    )
+)

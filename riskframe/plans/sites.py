@@ -17,6 +17,7 @@ from riskframe.functions.time import seconds_between, utc_year
 from riskframe.operators import sampling
 from riskframe.operators.correlation import correlation_matrix
 from riskframe.operators.features import derive_affine, one_hot, with_scenarios
+from riskframe.operators.medians import group_medians, small_side
 from riskframe.sources import surveys, tables
 from riskframe.sources.schemas import NUMERIC_FACTORS
 from riskframe.storage import materialize, table_path, write_table
@@ -235,6 +236,40 @@ def site_risk_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fill_missing_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current sites with missing numeric factors filled, so that sites with incomplete surveys can be scored too.
+
+    A missing factor takes its latest known value from the site's older valid
+    surveys, else the median of the current sites of its district, else that
+    of all current sites.  Medians are over surveyed values only.
+    ``from_history`` and ``from_median`` count the site's factors filled each way.
+    """
+    layers = surveys.valid_surveys(surveys.normalize_surveys(tables.site_surveys(spark, data_dir), names=False))
+    cur = materialize(surveys.latest_known_factors(layers, ("district_id", "landslide") + FACTORS))
+    values = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("value")) for f in NUMERIC_FACTORS])
+    everywhere = F.array(F.struct(F.lit(True).alias("own"), "district_id"), F.struct(F.lit(False).alias("own"), F.lit(None).cast("bigint").alias("district_id")))
+    long = cur.select("district_id", F.inline(values)).select("factor", "value", F.inline(everywhere))
+    medians = materialize(group_medians(long, "value", ["factor", "own", "district_id"]))
+    overall = {r["factor"]: r["median"] for r in medians.where(~F.col("own")).collect()}
+    by_district = medians.where("own").groupBy("district_id").agg(
+        *[F.max(F.when(F.col("factor") == f, F.col("median"))).alias(f"district_{f}") for f in NUMERIC_FACTORS]
+    )
+    j = cur.join(small_side(by_district), "district_id", "left")
+    filled = {
+        f: F.coalesce(f, f"known_{f}", f"district_{f}", F.lit(overall.get(f)).cast("double")).alias(f) for f in NUMERIC_FACTORS
+    }
+    older = sum((F.col(f).isNull() & F.col(f"known_{f}").isNotNull()).cast("int") for f in NUMERIC_FACTORS)
+    median = sum((F.col(f"known_{f}").isNull() & filled[f].isNotNull()).cast("int") for f in NUMERIC_FACTORS)
+    return j.select(
+        "site_id",
+        "district_id",
+        *[normalize_name("lithology").alias("lithology") if f == "lithology" else filled[f] for f in FACTORS],
+        "landslide",
+        older.alias("from_history"),
+        median.alias("from_median"),
+    )
+
+
 # ------------------------------------------------------ sampling and splits
 
 

@@ -325,3 +325,20 @@ SELECT site_id, landslide AS label, slope, rainfall, fault_distance, twi, river_
        CASE WHEN rk < quota THEN 'test' ELSE 'train' END AS split
 FROM (SELECT *, row_number() OVER (PARTITION BY landslide ORDER BY {draw_sql(42, 'split')}, site_id) - 1 AS rk FROM bal0)
 JOIN sp_q USING (landslide)"""
+
+_NUMERIC = ("slope", "rainfall", "fault_distance", "twi", "river_distance", "road_distance", "curvature")
+
+
+def _filled(f: str) -> str:
+    return f"coalesce(c.{f}, h.{f}, d.{f}, a.{f}) AS {f}"
+
+
+FILL_MISSING_FACTORS_SQL = f"""WITH {SURVEYS_CTE},
+known AS (SELECT site_id, {", ".join(f"arg_max({f}, (surveyed_at, loaded_at, survey_id)) FILTER (WHERE {f} IS NOT NULL) AS {f}" for f in _NUMERIC)}
+          FROM valid GROUP BY site_id),
+by_district AS (SELECT district_id, {", ".join(f"median({f}) AS {f}" for f in _NUMERIC)} FROM cur GROUP BY district_id),
+overall AS (SELECT {", ".join(f"median({f}) AS {f}" for f in _NUMERIC)} FROM cur)
+SELECT c.site_id, c.district_id, {_filled("slope")}, {_filled("rainfall")}, c.lithology, {", ".join(map(_filled, _NUMERIC[2:]))}, c.landslide,
+  ({" + ".join(f"(c.{f} IS NULL AND h.{f} IS NOT NULL)::INTEGER" for f in _NUMERIC)})::INTEGER AS from_history,
+  ({" + ".join(f"(h.{f} IS NULL AND coalesce(d.{f}, a.{f}) IS NOT NULL)::INTEGER" for f in _NUMERIC)})::INTEGER AS from_median
+FROM cur c JOIN known h USING (site_id) LEFT JOIN by_district d ON c.district_id = d.district_id CROSS JOIN overall a"""

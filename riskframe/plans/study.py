@@ -87,7 +87,7 @@ def run_study(
     store("base_report", metrics.classification_report(counts))
     store("base_confusion", metrics.confusion_matrix(counts))
     store("base_roc", curves.roc_curve(pred, "label", "probability"))
-    store("importance", models.importance_table(spark, base, features))
+    store("importance", models.importance_table(models.tree_nodes(spark, f"{root}/models/base"), features))
 
     folded = sampling.stratified_folds(train, "site_id", "label", folds, SEED)
     candidates = tuning.grid_candidates(grid, models.BoostParams)

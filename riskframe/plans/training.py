@@ -41,10 +41,15 @@ def complete_factors() -> F.Column:
 # ------------------------------------------------------------ training table
 
 
+def eligible_sites(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled current sites with complete numeric factors, with ``columns`` beside factors and label."""
+    cols = NUMERIC_FACTORS + ("lithology", "landslide") + columns
+    return materialize(surveys.labelled(current_sites(spark, data_dir, cols)).where(complete_factors()))
+
+
 def build_training_set(spark: SparkSession, data_dir: str, seed: int = SEED, test_size: float = 0.3) -> tuple[DataFrame, dict]:
     """Balanced, encoded and split model table (lazy) and its layout."""
-    cols = NUMERIC_FACTORS + ("lithology", "landslide")
-    eligible = materialize(surveys.labelled(current_sites(spark, data_dir, cols)).where(complete_factors()))
+    eligible = eligible_sites(spark, data_dir)
     balanced = sampling.balance_classes(eligible, "site_id", "landslide", seed)
     balanced = materialize(balanced.select("site_id", F.col("landslide").alias("label"), *NUMERIC_FACTORS, "lithology"))
     levels = distinct_levels(balanced, "lithology")
@@ -131,13 +136,13 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_predictions(model, table)
 
 
-def _base_model(spark, data_dir):
+def base_model(spark: SparkSession, data_dir: str) -> tuple:
     return stored_model(spark, data_dir, "boosted_base", fit_boosted_trees)
 
 
 def boosted_test_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class confusion counts and report, with accuracy and AUC, of the base model."""
-    model, _ = _base_model(spark, data_dir)
+    model, _ = base_model(spark, data_dir)
     table, _ = training_set(spark, data_dir)
     pred = _test_predictions(model, table)
     counts = metrics.confusion_counts(pred, "label", "predicted")
@@ -150,8 +155,8 @@ def boosted_test_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance share and rank of every model feature of the base model."""
-    model, layout = _base_model(spark, data_dir)
-    return models.importance_table(spark, model, layout["features"])
+    _, layout = base_model(spark, data_dir)
+    return models.importance_table(models.tree_nodes(spark, _model_dir(spark, data_dir, "boosted_base")), layout["features"])
 
 
 def predict_site_probability(spark: SparkSession, data_dir: str, model_name: str = "boosted_base") -> DataFrame:
@@ -177,10 +182,14 @@ SEARCHES = {"boosted": tuning.BOOST_GRID, "coarse": tuning.COARSE_GRID}
 
 
 def boosted_grid_search(spark: SparkSession, data_dir: str, search: str = "boosted", parallelism: int | None = None) -> DataFrame:
-    """Five-fold cross-validated AUC of a search's candidates (108 in the full one), stored with fold scores."""
+    """Five-fold cross-validated AUC of a search's candidates (108 in the full one), stored with fold scores.
+
+    Every finished fit is recorded, so a search that was stopped goes on where it ended.
+    """
     folded, layout = _search_rows(spark, data_dir)
     candidates = tuning.grid_candidates(SEARCHES[search], models.BoostParams)
-    scores = tuning.boosted_search(folded, layout["features"], candidates, parallelism=parallelism)
+    record = artefact_path(spark, data_dir, f"{search}_search_fits")
+    scores = tuning.boosted_search(folded, layout["features"], candidates, parallelism=parallelism, record=record)
     scores = write_table(scores, artefact_path(spark, data_dir, f"{search}_search_folds"))
     ranked = tuning.rank_candidates(scores, tuning.candidate_table(spark, candidates))
     out = ranked.select(
@@ -239,7 +248,7 @@ def compare_base_and_tuned(spark: SparkSession, data_dir: str, search: str = "bo
     # The scorecard needs the rock name, which the model table holds as indicators.
     named = [F.when(F.col(indicator_name("lithology", lv)) == 1, F.lit(lv)) for lv in layout["levels"]]
     test = table.where(F.col("split") == "test").withColumn("lithology", F.coalesce(*named, F.lit(None).cast("string")))
-    base, _ = _base_model(spark, data_dir)
+    base, _ = base_model(spark, data_dir)
     tuned, _ = _tuned_model(spark, data_dir, search)
     card = test.select("site_id", "label", F.lit("scorecard").alias("scorer"), EXTENDED.score().alias("score"))
     card = card.withColumn("probability", EXTENDED.probability(F.col("score")))
@@ -263,6 +272,24 @@ def map_cells_model_scores(spark: SparkSession, data_dir: str, search: str = "bo
     return write_table(out, table_path(spark, data_dir, f"{search}_cell_scores"), cluster_by=["tile_id"], sort_by=["tile_id", "row", "col"])
 
 
+def search_fold_scores(spark: SparkSession, data_dir: str, search: str = "boosted") -> DataFrame:
+    """Held-out AUC of every candidate of a search on every fold, with the fold's class sizes."""
+    _search_result(spark, data_dir, search)
+    scores = spark.read.parquet(artefact_path(spark, data_dir, f"{search}_search_folds"))
+    candidates = tuning.candidate_table(spark, tuning.grid_candidates(SEARCHES[search], models.BoostParams))
+    folded, _ = _search_rows(spark, data_dir)
+    sizes = folded.groupBy("fold").agg(F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives"))
+    return scores.join(candidates, "candidate").join(sizes, "fold").select(
+        F.col("n_trees").cast("int"), F.col("max_depth").cast("int"), "learning_rate", "row_sampling", "feature_sampling",
+        "fold", "positives", "negatives", "auc",
+    )
+
+
+def coarse_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold scores of the coarse search, to see how stable its ranking is."""
+    return search_fold_scores(spark, data_dir, "coarse")
+
+
 def coarse_boosted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depths and learning rates compared with short ensembles on all training rows, in minutes instead of hours."""
     return boosted_grid_search(spark, data_dir, "coarse")

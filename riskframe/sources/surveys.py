@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import normalize_name
-from riskframe.sources.schemas import DISTANCE_FACTORS, NO_DATA, SITE_SURVEYS
+from riskframe.sources.schemas import DISTANCE_FACTORS, NO_DATA, NUMERIC_FACTORS, SITE_SURVEYS
 
 SURVEY_COLUMNS = tuple(f.name for f in SITE_SURVEYS.fields)
 DOUBLE_COLUMNS = tuple(f.name for f in SITE_SURVEYS.fields if f.dataType.typeName() == "double")
@@ -134,6 +134,19 @@ def current_sites(valid: DataFrame, columns: list[str] | tuple[str, ...] | None
     return agg.select("site_id", *[F.col(f"w.{c}").alias(c) for c in values], *(["n_surveys"] if count else []))
 
 
+def latest_known_factors(valid: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """One row per site: ``columns`` of its latest valid survey, and each numeric factor's latest value that isn't NULL.
+
+    The latter are named ``known_<factor>`` and may come from different surveys.
+    """
+    known = [
+        F.max_by(f, F.when(F.col(f).isNotNull(), survey_order())).alias(f"known_{f}")
+        for f in NUMERIC_FACTORS
+    ]
+    agg = valid.groupBy("site_id").agg(F.max_by(F.struct(*columns), survey_order()).alias("w"), *known)
+    return agg.select("site_id", "w.*", *[f"known_{f}" for f in NUMERIC_FACTORS])
+
+
 def labelled(df: DataFrame, label: str = "landslide") -> DataFrame:
     """Rows whose label is 0 or 1."""
     return df.where(F.col(label).isin(0, 1))

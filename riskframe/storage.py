@@ -51,6 +51,12 @@ def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{storage_root(spark)}/riskframe/{dataset_tag(source_dir)}/{name}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reaches."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def input_version(table: DataFrame) -> str:
     """A short name for the files that ``table`` reads: another one once any file is added, removed or changed."""
     files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()

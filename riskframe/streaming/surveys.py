@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from riskframe.functions.scorecard import EXTENDED
 from riskframe.functions.time import utc_month_start
@@ -107,12 +106,9 @@ def _upsert(sink: str, key: str):
     """Writer that merges a micro-batch of changed rows into the table stored below ``sink``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            previous = read_current(spark, sink, batch_id)
+        if batch_id > 0:  # the first batch has nothing to merge with
+            previous = read_current(batch.sparkSession, sink, batch_id)
             batch = batch.unionByName(previous.join(batch.select(key), key, "left_anti"))
-        except AnalysisException:
-            pass  # the first batch has nothing to merge with
         # A replayed batch starts from the same version and overwrites its own.
         batch.write.mode("overwrite").parquet(f"{sink}/version={batch_id}")
 

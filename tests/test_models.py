@@ -22,7 +22,7 @@ def planted(spark):
     return split.cache()
 
 
-def test_boosted_recovers_signal(spark, planted):
+def test_boosted_recovers_signal(spark, planted, scratch):
     train = planted.where("split = 'train'")
     test = planted.where("split = 'test'")
     model = models.fit_pipeline(train, FEATURES, models.BoostParams(n_trees=15, max_depth=3).estimator())
@@ -30,7 +30,8 @@ def test_boosted_recovers_signal(spark, planted):
     assert pred.count() == test.count()
     assert pred.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert curves.roc_auc(pred, "label", "probability").first().auc > 0.85
-    imp = {r.feature: r for r in models.importance_table(spark, model, FEATURES).collect()}
+    models.save_model(spark, model, scratch, {})
+    imp = {r.feature: r for r in models.importance_table(models.tree_nodes(spark, scratch), FEATURES).collect()}
     assert sum(r.importance for r in imp.values()) == pytest.approx(1.0)
     assert imp["x3"].rank == 3
 
@@ -71,6 +72,30 @@ def test_search_prefixes_match_direct_fits(spark, planted):
     assert top.mean_auc == max(r.mean_auc for r in ranked.collect())
 
 
+def test_stopped_search_goes_on_where_it_ended(spark, planted, scratch, monkeypatch):
+    folded = sampling.stratified_folds(planted.drop("split"), "site_id", "label", 2, 42).coalesce(2).cache()
+    cands = [models.BoostParams(n, d, 0.1, 1.0, 1.0) for d in (1, 2) for n in (1, 2)]
+    fits = []
+    estimator = models.BoostParams.estimator
+
+    def counted(params, label="label"):
+        if len(fits) == stop_after:
+            raise KeyboardInterrupt
+        fits.append(params)
+        return estimator(params, label)
+
+    monkeypatch.setattr(models.BoostParams, "estimator", counted)
+    search = lambda record: tuning.boosted_search(folded, FEATURES, cands, parallelism=1, record=record)
+    stop_after = 3
+    with pytest.raises(KeyboardInterrupt):
+        search(f"{scratch}/a")
+    stop_after = None
+    resumed = search(f"{scratch}/a").collect()
+    assert len(fits) == 4 and len(resumed) == 8
+    assert sorted(resumed) == sorted(search(None).collect()) == sorted(search(f"{scratch}/a").collect())
+    assert len(fits) == 8
+
+
 def test_grid_order():
     cands = tuning.grid_candidates(tuning.BOOST_GRID, models.BoostParams)
     assert len(cands) == 108
