@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.scorecard import predict_class
 from riskframe.operators import curves, metrics
+from riskframe.storage import materialize
 
 
 def compare_models(df: DataFrame, label: str, scorers: dict[str, tuple[str, str]], threshold: float = 0.5) -> DataFrame:
@@ -23,11 +24,11 @@ def compare_models(df: DataFrame, label: str, scorers: dict[str, tuple[str, str]
     rows = df.where(F.col(label).isin(0, 1) & complete)
     entries = F.array(
         *[
-            F.struct(F.lit(name).alias("scorer"), F.col(score).cast("double").alias("score"), F.col(prob).cast("double").alias("probability"))
+            F.struct(F.lit(name).alias("scorer"), F.col(score).cast("double").alias("score"), predict_class(prob, threshold).alias("predicted"))
             for name, (score, prob) in scorers.items()
         ]
     )
-    long = rows.select(F.col(label).alias("label"), F.inline(entries)).withColumn("predicted", predict_class("probability", threshold))
+    long = materialize(rows.select(F.col(label).alias("label"), F.inline(entries)))
     counts = metrics.confusion_counts(long, "label", "predicted", ["scorer"])
     thr = counts.select("scorer", *metrics.accuracy_columns(), metrics.kappa_columns()[3])
     auc = curves.roc_auc(long, "label", "score", ["scorer"]).select("scorer", "auc")

@@ -3,16 +3,31 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators import models, sampling
-from riskframe.operators.features import distinct_levels, indicator_name, one_hot
+from riskframe.operators.features import concat_tables, distinct_levels, indicator_name, one_hot
 from riskframe.storage import materialize
 
 
+def fit_balanced(
+    rows: DataFrame, params: models.BoostParams, key: str, label: str, numeric: list[str] | tuple[str, ...], category: str, seed: int = 42
+) -> tuple[PipelineModel | None, dict, int]:
+    """A model of the balanced ``rows``, its layout, and their number; no model if a class is missing.
+
+    The levels of ``category`` are those of the balanced rows.
+    """
+    train = materialize(sampling.balance_classes(rows, key, label, seed))
+    n = train.count()
+    levels = distinct_levels(train, category)
+    layout = {"features": [*numeric, *(indicator_name(category, level) for level in levels)], "levels": levels, "numeric": list(numeric)}
+    model = models.fit_pipeline(one_hot(train, category, levels), layout["features"], params.estimator(label)) if n else None
+    return model, layout, n
+
+
 def hold_out_groups(
     rows: DataFrame,
     group: str,
@@ -36,19 +51,15 @@ def hold_out_groups(
 
     def run(value):
         others = rows.where(F.col(group) != F.lit(value))
-        train = materialize(sampling.balance_classes(others, key, label, seed))
-        n = train.count()
-        if n == 0:
-            return value, 0, None
-        levels = distinct_levels(train, category)
-        features = [*numeric, *(indicator_name(category, level) for level in levels)]
-        model = models.fit_pipeline(one_hot(train, category, levels), features, params.estimator(label))
-        held_out = one_hot(rows.where(F.col(group) == F.lit(value)), category, levels)
+        model, layout, n = fit_balanced(others, params, key, label, numeric, category, seed)
+        if model is None:
+            return value, n, None
+        held_out = one_hot(rows.where(F.col(group) == F.lit(value)), category, layout["levels"])
         return value, n, materialize(models.predict_probability(model, held_out, [group, label]).drop("predicted"))
 
     with ThreadPoolExecutor(max_workers=max(1, spark.sparkContext.defaultParallelism)) as pool:
         done = list(pool.map(run, values))
     none = rows.select(group, label, F.lit(None).cast("double").alias("probability")).limit(0)
-    predicted = reduce(DataFrame.unionByName, [p for _, _, p in done if p is not None], none)
+    predicted = concat_tables(none, *[p for _, _, p in done if p is not None])
     sizes = spark.createDataFrame([(v, n) for v, n, _ in done], f"{group} {dict(rows.dtypes)[group]}, train_rows bigint")
     return predicted, sizes

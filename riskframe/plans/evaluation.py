@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.scorecard import BASIC, EXTENDED, predict_class
 from riskframe.operators import curves, metrics
+from riskframe.operators.compare import compare_models
 from riskframe.plans.sites import current_sites, scored_sites
 from riskframe.sources import tables
 from riskframe.storage import materialize
@@ -73,35 +74,13 @@ def approx_scorecard_auc(spark: SparkSession, data_dir: str, bins: int = 1000) -
     return curves.binned_auc(rows, "label", "score", bins)
 
 
-def scorer_summary(rows: DataFrame, label: str, group_col: str, score: str = "score", probability: str = "probability") -> DataFrame:
-    """n, accuracy, AUC and kappa per value of ``group_col`` (e.g. per scorer)."""
-    r = rows.withColumn("_pred", predict_class(probability))
-    counts = metrics.confusion_counts(r, label, "_pred", [group_col])
-    thr = counts.select(group_col, *metrics.accuracy_columns(), metrics.kappa_columns()[3])
-    auc = curves.roc_auc(r, label, score, [group_col]).select(group_col, "auc")
-    return thr.join(auc, on=group_col, how="left").select(group_col, "n", "accuracy", "auc", "kappa")
-
-
 def compare_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic versus extended scorecard on exactly the same labelled sites."""
-    cur = current_sites(spark, data_dir, ("landslide",) + EXTENDED.factors).where(F.col("landslide").isin(0, 1))
-    both = cur.select(
-        "site_id",
-        "landslide",
-        BASIC.score().alias("s_basic"),
-        EXTENDED.score().alias("s_extended"),
-    ).where(F.col("s_basic").isNotNull() & F.col("s_extended").isNotNull())
-    long = both.select(
-        "site_id",
-        "landslide",
-        F.inline(
-            F.array(
-                F.struct(F.lit("basic").alias("scorer"), F.col("s_basic").alias("score")),
-                F.struct(F.lit("extended").alias("scorer"), F.col("s_extended").alias("score")),
-            )
-        ),
-    ).withColumn("probability", EXTENDED.probability(F.col("score")))
-    return scorer_summary(materialize(long), "landslide", "scorer")
+    cur = current_sites(spark, data_dir, ("landslide",) + EXTENDED.factors)
+    cards = {"basic": BASIC, "extended": EXTENDED}
+    scored = cur.select("landslide", *[card.score().alias(name) for name, card in cards.items()])
+    scored = scored.withColumns({f"p_{name}": card.probability(name) for name, card in cards.items()})
+    return compare_models(scored, "landslide", {name: (name, f"p_{name}") for name in cards})
 
 
 def district_scorecard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.scorecard import EXTENDED
 from riskframe.operators.features import with_scenarios
-from riskframe.operators.grid import grid_nodes, synthetic_layers
+from riskframe.operators.grid import grid_nodes, susceptibility_map, synthetic_layers
 from riskframe.operators.zones import grid_zones
 from riskframe.sources import maps, tables
 from riskframe.storage import table_path, write_table
@@ -149,8 +149,8 @@ def high_risk_zones(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     ``zone_id`` is the smallest ``cell_id`` of the zone.  The zone of every
     high-risk cell is stored as ``cell_zones``, clustered by tile.
     """
-    high = scored_cells(spark, data_dir).where(F.col("probability") > threshold)
-    zones = grid_zones(high.select("cell_id", "tile_id", "row", "col", "probability"))
+    cells = susceptibility_map(cleaned_cells(spark, data_dir), EXTENDED, ["cell_id", "tile_id", "row", "col"])
+    zones = grid_zones(cells.where(F.col("probability") > threshold))
     stored = write_table(zones, table_path(spark, data_dir, "cell_zones"), cluster_by=["tile_id"], sort_by=["tile_id", "row", "col"])
     return stored.groupBy("zone_id").agg(
         F.min("tile_id").alias("tile_id"),
@@ -170,5 +170,6 @@ def tile_class_breaks(spark: SparkSession, data_dir: str, accuracy: int = 1000)
     ``scored / accuracy``, and a tile of any size needs little memory.
     """
     breaks = F.percentile_approx("probability", F.array(*map(F.lit, CLASS_BREAKS.values())), accuracy)
-    per_tile = scored_cells(spark, data_dir).groupBy("tile_id").agg(F.count("probability").alias("scored"), breaks.alias("b"))
+    cells = susceptibility_map(cleaned_cells(spark, data_dir), EXTENDED, ["tile_id"])
+    per_tile = cells.groupBy("tile_id").agg(F.count("probability").alias("scored"), breaks.alias("b"))
     return per_tile.select("tile_id", "scored", *[F.col("b")[i].alias(name) for i, name in enumerate(CLASS_BREAKS)])

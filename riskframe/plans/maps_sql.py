@@ -140,3 +140,26 @@ FROM cells, (SELECT min({c}) AS lo, max({c}) AS hi FROM eligible) GROUP BY tile_
         for c in _LAYERS
     )
 )
+
+FREQUENCY_RATIO_MAP_SQL = (
+    _with("").rstrip()
+    + f""",
+{SURVEYS_CTE},
+labelled AS (SELECT * FROM cur WHERE landslide IN (0, 1)),
+seen AS (UNPIVOT (SELECT site_id, landslide, {", ".join(_LAYERS)} FROM labelled) ON {", ".join(_LAYERS)} INTO NAME factor VALUE v),
+upto AS (SELECT factor, v, count(*) OVER (PARTITION BY factor ORDER BY v) AS below, count(*) OVER (PARTITION BY factor) AS n FROM seen),
+breaks AS (SELECT factor, k, min(v) AS b FROM upto, range(1, 5) r(k) WHERE 5 * below >= k * n GROUP BY factor, k),
+layers_of AS (UNPIVOT (SELECT cell_id, {", ".join(_LAYERS)} FROM cells) ON {", ".join(_LAYERS)} INTO NAME factor VALUE v),
+site_class AS (
+  SELECT s.factor, s.landslide, (SELECT count(*) FROM breaks b WHERE b.factor = s.factor AND b.b < s.v)::VARCHAR AS class FROM seen s
+  UNION ALL SELECT 'lithology', landslide, lithology FROM labelled WHERE lithology IS NOT NULL),
+cell_class AS (
+  SELECT c.cell_id, c.factor, (SELECT count(*) FROM breaks b WHERE b.factor = c.factor AND b.b < c.v)::VARCHAR AS class FROM layers_of c
+  UNION ALL SELECT cell_id, 'lithology', lithology FROM cells WHERE lithology IS NOT NULL),
+whole AS (SELECT factor, sum(landslide) AS slid, count(*) AS n FROM site_class GROUP BY factor),
+ratios AS (
+  SELECT s.factor, s.class, (sum(s.landslide) / nullif(any_value(w.slid), 0)) / (count(*) / any_value(w.n)) AS ratio
+  FROM site_class s JOIN whole w USING (factor) GROUP BY s.factor, s.class),
+summed AS (SELECT cell_id, sum(ratio) AS total, count(ratio) AS known FROM cell_class JOIN ratios USING (factor, class) GROUP BY cell_id)
+SELECT cell_id, tile_id, "row", col, CASE WHEN known = 8 THEN total END AS index FROM cells LEFT JOIN summed USING (cell_id)"""
+)

@@ -16,7 +16,7 @@ from riskframe.functions.text import normalize_name
 from riskframe.functions.time import seconds_between, utc_year
 from riskframe.operators import sampling
 from riskframe.operators.correlation import correlation_matrix
-from riskframe.operators.features import derive_affine, one_hot, with_scenarios
+from riskframe.operators.features import derive_affine, filter_class, one_hot, select_factors, with_scenarios
 from riskframe.operators.medians import group_medians, small_side
 from riskframe.sources import surveys, tables
 from riskframe.sources.schemas import NUMERIC_FACTORS
@@ -93,6 +93,14 @@ def current_site_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(current_sites(spark, data_dir), table_path(spark, data_dir, "current_sites"))
 
 
+def site_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each site at any past moment, stored, so that a study can be repeated on the data of its time."""
+    layers = surveys.valid_surveys(surveys.normalize_surveys(tables.site_surveys(spark, data_dir), names=False))
+    states = surveys.known_states(layers).withColumn("lithology", normalize_name("lithology"))
+    columns = ("site_id", "known_from", "known_to", "survey_id", "district_id", "surveyed_at") + FACTORS + ("landslide",)
+    return write_table(states.select(*columns), table_path(spark, data_dir, "site_history"))
+
+
 def survey_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surveys per (source, status) and their share of the source's surveys."""
     counts = checked_surveys(spark, data_dir).groupBy("source", "status").agg(F.count(F.lit(1)).alias("surveys"))
@@ -134,7 +142,7 @@ def preview_sites(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def landslide_sites(spark: SparkSession, data_dir: str, value: int = 1) -> DataFrame:
     """Current sites whose landslide equals ``value``; NULL never matches."""
-    return current_sites(spark, data_dir).where(F.col("landslide") == F.lit(value))
+    return filter_class(current_sites(spark, data_dir), "landslide", value)
 
 
 def _risk(spark, data_dir, card: Scorecard) -> DataFrame:
@@ -326,7 +334,7 @@ CORRELATION_COLUMNS = NUMERIC_FACTORS + ("relief",)
 
 
 def _with_relief(df: DataFrame) -> DataFrame:
-    return derive_affine(df.select(*NUMERIC_FACTORS), "relief", "slope", 2.0, 0.0)
+    return derive_affine(select_factors(df, NUMERIC_FACTORS), "relief", "slope", 2.0, 0.0)
 
 
 def factor_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -342,3 +342,11 @@ SELECT c.site_id, c.district_id, {_filled("slope")}, {_filled("rainfall")}, c.li
   ({" + ".join(f"(c.{f} IS NULL AND h.{f} IS NOT NULL)::INTEGER" for f in _NUMERIC)})::INTEGER AS from_history,
   ({" + ".join(f"(h.{f} IS NULL AND coalesce(d.{f}, a.{f}) IS NOT NULL)::INTEGER" for f in _NUMERIC)})::INTEGER AS from_median
 FROM cur c JOIN known h USING (site_id) LEFT JOIN by_district d ON c.district_id = d.district_id CROSS JOIN overall a"""
+
+SITE_HISTORY_SQL = with_surveys(
+    """SELECT site_id, loaded_at AS known_from, lead(loaded_at) OVER (PARTITION BY site_id ORDER BY loaded_at) AS known_to, survey_id,
+       district_id, surveyed_at, slope, rainfall, lithology, fault_distance, twi, river_distance, road_distance, curvature, landslide
+FROM valid v WHERE NOT EXISTS (
+  SELECT 1 FROM valid o WHERE o.site_id = v.site_id AND o.loaded_at <= v.loaded_at
+  AND (o.surveyed_at, o.loaded_at, o.survey_id) > (v.surveyed_at, v.loaded_at, v.survey_id))"""
+)

@@ -28,10 +28,10 @@ from riskframe.functions.scorecard import PRESETS
 from riskframe.operators import curves, metrics, models, sampling, tuning
 from riskframe.operators.correlation import correlation_matrix
 from riskframe.operators.features import derive_affine, distinct_levels, indicator_columns
+from riskframe.operators.grid import susceptibility_map
 from riskframe.plans import maps as map_jobs
-from riskframe.plans.evaluation import scorer_summary
 from riskframe.plans.sites import current_sites
-from riskframe.plans.training import encode_like_training
+from riskframe.plans.training import compare_with_models
 from riskframe.sources import surveys
 from riskframe.storage import materialize, table_path, write_table
 
@@ -101,16 +101,10 @@ def run_study(
     tuned = models.fit_pipeline(train, features, params.estimator())
     models.save_model(spark, tuned, f"{root}/models/tuned", layout)
 
-    card_rows = test.select(F.lit("scorecard").alias("scorer"), "label", card.score().alias("score"))
-    parts = [card_rows.withColumn("probability", card.probability(F.col("score")))]
-    for name, model in (("base", base), ("tuned", tuned)):
-        p = models.predict_probability(model, test, ["label"])
-        parts.append(p.select(F.lit(name).alias("scorer"), "label", F.col("probability").alias("score"), "probability"))
-    store("comparison", scorer_summary(parts[0].unionByName(parts[1]).unionByName(parts[2]), "label", "scorer"))
+    store("comparison", compare_with_models(test, card, {"base": base, "tuned": tuned}))
 
     grid_layers = map_jobs.tile_grid_layers(spark, data_dir)
-    enc = encode_like_training(grid_layers, layout, ["tile_id", "node", "row", "col", "x", "y"])
-    grid_map = models.predict_probability(tuned, enc, ["tile_id", "node", "row", "col", "x", "y"]).drop("predicted")
+    grid_map = susceptibility_map(grid_layers, tuned, ["tile_id", "node", "row", "col", "x", "y"], layout)
     store("grid_map", grid_map, cluster_by=["tile_id"], sort_by=["tile_id", "node"])
 
     with_relief = derive_affine(balanced.select(*numeric), "relief", "slope", 2.0, 0.0)

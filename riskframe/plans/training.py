@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from riskframe.functions.scorecard import EXTENDED
+from riskframe.functions.scorecard import EXTENDED, Scorecard
 from riskframe.operators import curves, metrics, models, sampling, tuning
+from riskframe.operators.compare import compare_models
 from riskframe.operators.features import align_features, distinct_levels, indicator_columns, indicator_name
+from riskframe.operators.grid import susceptibility_map
 from riskframe.plans import maps as map_jobs
-from riskframe.plans.evaluation import scorer_summary
 from riskframe.plans.sites import current_sites
 from riskframe.sources import surveys, tables
 from riskframe.sources.schemas import NUMERIC_FACTORS
@@ -49,7 +50,7 @@ def eligible_sites(spark: SparkSession, data_dir: str, columns: tuple[str, ...]
 
 def build_training_set(spark: SparkSession, data_dir: str, seed: int = SEED, test_size: float = 0.3) -> tuple[DataFrame, dict]:
     """Balanced, encoded and split model table (lazy) and its layout."""
-    eligible = eligible_sites(spark, data_dir)
+    eligible = tables.factor_table(eligible_sites(spark, data_dir), "site_id", NUMERIC_FACTORS, ["lithology"], "landslide")
     balanced = sampling.balance_classes(eligible, "site_id", "landslide", seed)
     balanced = materialize(balanced.select("site_id", F.col("landslide").alias("label"), *NUMERIC_FACTORS, "lithology"))
     levels = distinct_levels(balanced, "lithology")
@@ -250,25 +251,23 @@ def compare_base_and_tuned(spark: SparkSession, data_dir: str, search: str = "bo
     test = table.where(F.col("split") == "test").withColumn("lithology", F.coalesce(*named, F.lit(None).cast("string")))
     base, _ = base_model(spark, data_dir)
     tuned, _ = _tuned_model(spark, data_dir, search)
-    card = test.select("site_id", "label", F.lit("scorecard").alias("scorer"), EXTENDED.score().alias("score"))
-    card = card.withColumn("probability", EXTENDED.probability(F.col("score")))
-    parts = [card.select("scorer", "label", "score", "probability")]
-    for name, model in (("base", base), ("tuned", tuned)):
-        p = models.predict_probability(model, test, ["label"])
-        parts.append(p.select(F.lit(name).alias("scorer"), "label", F.col("probability").alias("score"), "probability"))
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return scorer_summary(rows, "label", "scorer")
+    return compare_with_models(test, EXTENDED, {"base": base, "tuned": tuned})
+
+
+def compare_with_models(test: DataFrame, card: Scorecard, fitted: dict) -> DataFrame:
+    """A scorecard and fitted models on the same labelled rows, which carry both factors and indicators."""
+    scored = test.withColumn("s_card", card.score()).withColumn("p_card", card.probability("s_card"))
+    scorers = {"scorecard": ("s_card", "p_card")}
+    for name, model in fitted.items():
+        scored = models.predict_probability(model, scored, scored.columns).drop("predicted").withColumnRenamed("probability", f"p_{name}")
+        scorers[name] = (f"p_{name}", f"p_{name}")
+    return compare_models(scored, "label", scorers)
 
 
 def map_cells_model_scores(spark: SparkSession, data_dir: str, search: str = "boosted") -> DataFrame:
     """Tuned-model probability of every cell with complete layers, stored by tile."""
     model, layout = _tuned_model(spark, data_dir, search)
-    cells = map_jobs.cleaned_cells(spark, data_dir)
-    enc = encode_like_training(cells, layout, ["cell_id", "tile_id", "row", "col"])
-    complete = enc.where(complete_factors())
-    scored = models.predict_probability(model, complete, ["cell_id", "tile_id", "row", "col"]).drop("predicted")
-    missing = enc.where(~complete_factors()).select("cell_id", "tile_id", "row", "col", F.lit(None).cast("double").alias("probability"))
-    out = scored.unionByName(missing)
+    out = susceptibility_map(map_jobs.cleaned_cells(spark, data_dir), model, ["cell_id", "tile_id", "row", "col"], layout)
     return write_table(out, table_path(spark, data_dir, f"{search}_cell_scores"), cluster_by=["tile_id"], sort_by=["tile_id", "row", "col"])
 
 

@@ -8,7 +8,7 @@ collapse valid surveys into one *current* row per site.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import normalize_name
@@ -147,6 +147,20 @@ def latest_known_factors(valid: DataFrame, columns: list[str] | tuple[str, ...])
     return agg.select("site_id", "w.*", *[f"known_{f}" for f in NUMERIC_FACTORS])
 
 
+def known_states(valid: DataFrame) -> DataFrame:
+    """The surveys that were ever the latest known one of their site, with the period in which they were.
+
+    At any moment the latest survey delivered so far counts.  ``known_from`` is
+    the survey's delivery, ``known_to`` that of the survey that replaced it, NULL
+    for the current one.
+    """
+    site = Window.partitionBy("site_id").orderBy("loaded_at")
+    # The default frame of an ordered window includes surveys delivered at the same moment.
+    latest = distinct_surveys(valid).withColumn("_latest", F.max(survey_order()).over(site))
+    states = latest.where(F.col("_latest.survey_id") == F.col("survey_id")).drop("_latest")
+    return states.withColumns({"known_from": F.col("loaded_at"), "known_to": F.lead("loaded_at").over(site)})
+
+
 def labelled(df: DataFrame, label: str = "landslide") -> DataFrame:
     """Rows whose label is 0 or 1."""
     return df.where(F.col(label).isin(0, 1))

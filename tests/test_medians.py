@@ -2,7 +2,7 @@ import random
 import statistics
 
 from riskframe.operators.curves import best_cut
-from riskframe.operators.medians import group_medians
+from riskframe.operators.medians import group_medians, group_quantiles
 
 
 def test_medians_of_uneven_groups(spark):
@@ -22,6 +22,16 @@ def test_medians_of_uneven_groups(spark):
     assert found == {g: statistics.median(v for v in values if v is not None) for g, values in groups.items()}
 
 
+def test_quantile_breaks(spark):
+    rng = random.Random(8)
+    groups = {"a": [rng.gauss(0, 1) for _ in range(1003)], "b": [1.0, 2.0, 3.0, 4.0, 5.0], "c": [1.0, 1.0, 1.0, 2.0], "d": [6.0]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    found = {(r.g, r.place): r.value for r in group_quantiles(df, "v", ["g"], 5).collect()}
+    assert found == {
+        (g, k): next(v for v in sorted(values) if 5 * sum(x <= v for x in values) >= k * len(values)) for g, values in groups.items() for k in range(1, 5)
+    }
+
+
 def brute_cut(rows):
     p, n = sum(label for _, label in rows), sum(1 - label for _, label in rows)
     if not p or not n:

@@ -17,7 +17,7 @@ JOBS = [
         "scenario_effect_by_district", "district_risk_summary", "site_risk_change", "sample_sites_exact",
         "balance_site_classes", "shuffle_balanced_rows", "one_hot_lithology", "derive_relief",
         "stratified_train_test_split", "stratified_site_folds", "factor_correlation_matrix", "balanced_factor_correlations",
-        "fill_missing_factors",
+        "fill_missing_factors", "site_history",
     ]),
     (evaluation, evaluation_sql, [
         "scorecard_confusion_matrix", "scorecard_accuracy", "scorecard_classification_report", "scorecard_kappa",
@@ -34,7 +34,7 @@ JOBS = [
 CASES = [(mod, sql, name) for mod, sql, names in JOBS for name in names]
 CASES += [(batches, sites_sql, "merge_survey_batches")]
 CASES += [(training, sites_sql, "prepare_training_set"), (training, maps_sql, "align_cells_to_training_layout")]
-CASES += [(reliability, maps_sql, "map_extrapolation_report")]
+CASES += [(reliability, maps_sql, "map_extrapolation_report"), (reliability, maps_sql, "frequency_ratio_map")]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

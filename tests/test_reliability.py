@@ -1,5 +1,6 @@
 """Jobs on the model's reliability, against plain counts."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.scorecard import at_base_rate
 from riskframe.operators import models
 from riskframe.operators.validation import hold_out_groups
-from riskframe.plans import maps, reliability, training
+from riskframe.plans import maps, reliability, sites, training
 
 
 @pytest.fixture()
@@ -56,14 +57,53 @@ def test_provinces_are_judged_whole(spark, data_root, small_model):
     found = {r.province: r for r in reliability.province_holdout_validation(spark, data_dir).collect()}
     provinces = spark.read.parquet(f"{data_dir}/districts.parquet")
     assert set(found) == {r.province for r in provinces.select("province").distinct().collect()}
-    sites = training.eligible_sites(spark, data_dir, ("district_id",)).join(provinces, "district_id").toPandas()
+    surveyed = training.eligible_sites(spark, data_dir, ("district_id",)).join(provinces, "district_id").toPandas()
     for name, r in found.items():
-        own, others = sites[sites.province == name], sites[sites.province != name]
+        own, others = surveyed[surveyed.province == name], surveyed[surveyed.province != name]
         assert (r.test_sites, r.landslides) == (len(own), own.landslide.sum())
         assert r.train_sites == 2 * others.landslide.value_counts().min()
         assert r.auc > 0.7
 
 
+def test_model_of_the_past_meets_only_new_sites(spark, data_root, small_model):
+    data_dir = os.path.join(data_root, "sf0.01")
+    cutoff = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    rows = sites.valid_surveys(spark, data_dir).select("site_id", F.greatest("surveyed_at", F.lit(cutoff)).alias("made"), F.greatest("loaded_at", F.lit(cutoff)).alias("came"))
+    # A site is new if none of its surveys was made or delivered by the cutoff.
+    new = rows.groupBy("site_id").agg(F.min("made").alias("made"), F.min("came").alias("came")).where((F.col("made") > F.lit(cutoff)) & (F.col("came") > F.lit(cutoff)))
+    new = training.eligible_sites(spark, data_dir, ("surveyed_at",)).join(new, "site_id").toPandas()
+    found = {r.year: r for r in reliability.model_aging_by_year(spark, data_dir, cutoff).collect()}
+    years = new.groupby(new.surveyed_at.dt.year).landslide.agg(["size", "sum"])
+    assert {y: (r.test_sites, r.landslides) for y, r in found.items()} == {y: tuple(v) for y, v in years.iterrows()}
+    past = sites.site_history(spark, data_dir).where((F.col("known_from") <= F.lit(cutoff)) & (F.col("known_to").isNull() | (F.col("known_to") > F.lit(cutoff))))
+    classes = past.where(training.complete_factors() & F.col("landslide").isin(0, 1)).groupBy("landslide").count().collect()
+    assert {r.train_sites for r in found.values()} == {2 * min(c["count"] for c in classes)}
+    assert all(r.auc > 0.65 and r.scorecard_auc > 0.65 for r in found.values() if r.test_sites > 500)
+
+
+def test_uncertain_cells(spark, data_root, small_model):
+    data_dir = os.path.join(data_root, "sf0.001")
+    found = reliability.map_model_uncertainty(spark, data_dir).toPandas()
+    assert len(found) == maps.cleaned_cells(spark, data_dir).count()
+    known = found.dropna()
+    assert len(known) == maps.cleaned_cells(spark, data_dir).where(training.complete_factors()).count()
+    low, mean, high = known.min_probability, known.mean_probability, known.max_probability
+    assert (0 <= low).all() and (low <= mean + 1e-9).all() and (mean <= high + 1e-9).all() and (high <= 1).all() and (low < high).any()
+    assert ((known.high_votes == 5) == (low > 0.5)).all() and ((known.high_votes == 0) == (high <= 0.5)).all()
+
+
+def test_response_follows_the_planted_factors(spark, data_root, small_model):
+    data_dir = os.path.join(data_root, "sf0.01")
+    found = reliability.factor_response_curves(spark, data_dir).toPandas()
+    eligible = training.eligible_sites(spark, data_dir).toPandas()
+    for factor, curve in found[found.factor != "lithology"].groupby("factor"):
+        values = eligible[factor].sort_values().tolist()
+        assert sorted(curve.value) == sorted({values[-(-k * len(values) // 10) - 1] for k in range(1, 10)})
+    rain = found[found.factor == "rainfall"].sort_values("value").mean_probability.tolist()
+    rock = found[found.factor == "lithology"].set_index("lithology").mean_probability
+    assert rain[-1] > rain[0] and rock["Mudstone"] > rock["Granite"]
+
+
 def test_base_rate_correction(spark, data_root, small_model):
     assert spark.range(1).select(at_base_rate(F.lit(0.5), F.lit(0.75))).first()[0] == 0.75
     data_dir = os.path.join(data_root, "sf0.001")
