@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.columns import let
+from riskframe.llm.columns import let, totals
 
 START, END = "<|{}|>\n", "<|end|>\n"
 
@@ -31,17 +31,14 @@ def rendered(turn: Column) -> Column:
 def completion(turns: Column) -> Column:
     """The rendered ``text`` of some turns and its ranges with loss (``train``)."""
 
-    def add(a: Column, t: Column) -> Column:
-        def put(piece: Column) -> Column:
-            begin = F.length(a["text"]) + F.length(t["role"]) + len(START.format(""))
-            own = F.struct(begin.alias("start"), (F.length(a["text"]) + F.length(piece)).alias("end"))
-            train = F.when(t["role"] == "assistant", F.concat(a["train"], F.array(own))).otherwise(a["train"])
-            return F.struct(F.concat(a["text"], piece).alias("text"), train.alias("train"))
+    def joined(pieces: Column) -> Column:
+        ends = totals(F.transform(pieces, lambda p: F.length(p["text"])))
+        placed = F.zip_with(pieces, ends, lambda p, end: F.struct(p["role"].alias("role"), (end - F.length(p["text"])).alias("start"), end.alias("end")))
+        own = lambda p: F.struct((p["start"] + F.length(p["role"]) + len(START.format(""))).alias("start"), p["end"].alias("end"))
+        train = F.transform(F.filter(placed, lambda p: p["role"] == "assistant"), own)
+        return F.struct(F.array_join(F.transform(pieces, lambda p: p["text"]), "").alias("text"), train.alias("train"))
 
-        return let(rendered(t), put)
-
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    return F.aggregate(turns, F.struct(F.lit("").alias("text"), none.alias("train")), add)
+    return let(F.transform(turns, lambda t: F.struct(t["role"].alias("role"), rendered(t).alias("text"))), joined)
 
 
 def preference_pairs(chosen: DataFrame, rejected: DataFrame) -> DataFrame:

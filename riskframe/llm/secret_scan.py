@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.columns import let
+from riskframe.llm.columns import let, running, totals
 from riskframe.llm.tables import read_table, store
 
 #: Kind, pattern, group whose length counts, least length.  Shorter matches are dropped after matching.
@@ -57,14 +57,9 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
     """Matches in order: ``start`` and ``end`` in code points, and the ``value`` of a group."""
 
     def places(found: Column) -> Column:
-        def add(state: Column, m: Column) -> Column:
-            start = state["at"] + F.length(m["gap"])
-            end = start + F.length(m["match"])
-            one = F.struct(start.alias("start"), end.alias("end"), m["value"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(state["out"], F.array(one)).alias("out"))
-
-        none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-        return F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("out")), add)["out"]
+        ends = totals(F.transform(found, lambda m: F.length(m["gap"]) + F.length(m["match"])))
+        place = lambda m, end: F.struct((end - F.length(m["match"])).alias("start"), end.alias("end"), m["value"].alias("value"))
+        return F.zip_with(found, ends, place)
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
@@ -73,7 +68,8 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
         lambda m: F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(m)).alias("gap"), m.alias("match"), values.alias("value")),
     )
     typed = zipped.cast("array<struct<gap:string,match:string,value:string>>")
-    return places(F.when(text.rlike(pattern), typed).otherwise(F.array().cast("array<struct<gap:string,match:string,value:string>>")))
+    found = F.when(text.rlike(pattern), typed).otherwise(F.array().cast("array<struct<gap:string,match:string,value:string>>"))
+    return let(found, places)
 
 
 def known_secrets(text: Column) -> Column:
@@ -158,7 +154,8 @@ def random_limits(strings: DataFrame, share: float = FALSE_SHARE) -> DataFrame:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Per document: spans of fixed patterns (``known``) and of random strings (``random``).
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are carried along.  Null
+    ``docs`` has ``doc_id`` and ``text``; other columns are carried along, except
+    that ones named ``known``, ``random`` or ``strings`` are replaced.  Null
     and empty texts have no spans, repeated rows get a row each.  Random strings
     mix letters and digits and don't touch a known span.  Texts are scanned
     once; the scan is stored, as its statistics set the limits.
@@ -179,23 +176,55 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         limit = F.lit(-1)
         for band, step in limits.items():
             limit = F.when(s["band"] == band, step).otherwise(limit)
-        apart = ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        return ~s["natural"] & (s["step"] <= int(FURTHEST / STEP)) & (s["unnatural"] | (s["step"] <= limit)) & apart
+        return ~s["natural"] & (s["step"] <= int(FURTHEST / STEP)) & (s["unnatural"] | (s["step"] <= limit))
 
     spans = F.transform(F.filter("strings", random), lambda s: span(s, len(PATTERNS), "random"))
-    return scanned.withColumn("random", spans).drop("strings")
+    return scanned.withColumn("random", spans).withColumn("random", apart(F.col("random"), F.col("known"))).drop("strings")
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """The ``spans`` that touch none of the ``others``, in order."""
+
+    def untouched(both: Column) -> Column:
+        other = lambda s: s["rank"] < len(PATTERNS)
+        before = running(F.transform(both, lambda s: F.when(other(s), s["end"]).otherwise(0)), F.greatest)
+        after = running(F.transform(F.reverse(both), lambda s: F.when(other(s), s["start"]).otherwise(2**31 - 1)), F.least)
+        near = F.arrays_zip(both.alias("span"), before.alias("before"), F.reverse(after).alias("after"))
+        free = F.filter(near, lambda n: ~other(n["span"]) & (n["before"] <= n["span"]["start"]) & (n["after"] >= n["span"]["end"]))
+        return F.transform(free, lambda n: n["span"])
+
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(let(F.sort_array(F.concat(spans, others)), untouched))
+
+
+#: Long texts are taken apart in pieces of this many characters, as finding a place in a text takes longer the further in it lies.
+PIECE = 4096
 
 
 def redact(text: Column, spans: Column, by: str = "[secret]") -> Column:
     """``text`` with all spans replaced; overlapping spans are replaced as one."""
 
-    def step(a: Column, s: Column) -> Column:
-        between = F.when(s["start"] >= a["at"], F.concat(text.substr(a["at"] + 1, s["start"] - a["at"]), F.lit(by))).otherwise(F.lit(""))
-        return F.struct(F.concat(a["out"], between).alias("out"), F.greatest(a["at"], s["end"]).alias("at"))
+    def cut(pieces: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / PIECE).cast("int"), F.floor((end - 1) / PIECE).cast("int")
+        piece = lambda i: F.get(pieces, i)
+        within = piece(first).substr(start - first * PIECE + 1, end - start)
+        across = F.concat(
+            piece(first).substr(start - first * PIECE + 1, F.lit(PIECE)),
+            F.array_join(F.slice(pieces, first + 2, last - first - 1), ""),
+            piece(last).substr(F.lit(1), end - last * PIECE),
+        )
+        return F.when(start >= end, "").when(first == last, within).otherwise(across)
+
+    def replaced(found: Column) -> Column:
+        # Where all spans up to each one end; the next one may start before that.
+        ends = running(F.transform(found, lambda s: s["end"]), F.greatest)
+        kept = lambda pieces, e: F.transform(
+            found, lambda s, i: let(F.coalesce(F.get(e, i - 1), F.lit(0)), lambda at: F.when(s["start"] >= at, F.concat(cut(pieces, at, s["start"]), F.lit(by))).otherwise(""))
+        )
+        rest = lambda pieces, e: cut(pieces, F.element_at(e, -1), F.length(text))
+        pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+        return let(pieces, lambda p: let(ends, lambda e: F.concat(F.array_join(kept(p, e), ""), rest(p, e))))
 
-    done = F.aggregate(F.sort_array(spans), F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step)
-    whole = let(done, lambda d: F.concat(d["out"], text.substr(d["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    return F.when(F.size(spans) > 0, let(F.sort_array(spans), replaced)).otherwise(text)
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:

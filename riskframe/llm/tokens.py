@@ -42,9 +42,7 @@ class WordIds(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _letters(self, word: str) -> bytes:
-        """Ids of a word of letters, which the vocabulary doesn't split any further before merging."""
-        if not word.islower():
-            word = self.lower.normalize_str(word)
+        """Ids of a word of small letters, which the vocabulary doesn't split any further before merging."""
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.spelling)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
@@ -57,8 +55,10 @@ class WordIds(dict):
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             text = word.decode()
-            plain = text.isalpha() and unicodedata.is_normalized("NFC", text)
-            ids = self._letters(text) if plain else self._whole(text)
+            # A letter's small form may have marks that aren't letters, such as that of "İ".
+            small = text if text.islower() else self.lower.normalize_str(text)
+            plain = small.isalpha() and unicodedata.is_normalized("NFC", text)
+            ids = self._letters(small) if plain else self._whole(text)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         self[word] = ids

@@ -24,6 +24,13 @@ def test_word_ids_equal_whole_text_ids(spark, vocabulary, small_dir):
     assert [word_ids(vocabulary).encode(t) + b"\2\0\0\0" for t in texts] == plain(vocabulary, texts)
 
 
+def test_every_character_inside_a_word(vocabulary):
+    texts = ["İstanbul"] + [f"x{chr(c)}y" for c in range(1, 0x30000) if not 0xD800 <= c < 0xE000]
+    own = word_ids(vocabulary)
+    different = [t for t, ids in zip(texts, plain(vocabulary, texts)) if own.encode(t) + b"\2\0\0\0" != ids]
+    assert different == []
+
+
 def test_piece_lengths():
     assert piece_lengths(1) == [1] and piece_lengths(4095)[0] == 2048
     for n in (1, 2, 3, 4096, 4097, 10000):
