@@ -7,42 +7,63 @@ folder; valid surveys not merged before are merged by site: a survey
 replaces the stored row only when it is later by (surveyed_at, loaded_at,
 survey_id), and ``n_surveys`` grows by the new distinct survey ids.
 
+The table is stored in buckets by a hash of ``site_id``.  A commit reads and
+rewrites only the buckets of the sites that it delivers, as folders of a new
+version; the other buckets keep their last one.
+
 Merging is associative, so a run may apply several pending dates in one
-commit.  Every commit writes a new table version and the ids it merged,
-then a ledger entry with the number of rows delivered for each of its dates.
-The ledger entry is the commit point: a run that stops before it leaves an
-unreferenced version folder, which the next run overwrites.  A date is pending
-while the input holds another number of rows for it than the ledger, so rows
-that arrive late for a merged date are merged too.  Stopping and re-running
-never loses or double-counts a survey.  Invalid rows are quarantined by
-delivery date; a date's folder of the highest version has all of them.
+commit.  Every commit writes its buckets and the ids it merged, then an entry
+with those buckets, and the number of rows delivered and a checksum of their
+ids for each of its dates.  That entry is the commit point: a run that stops
+before it leaves unreferenced folders, which the next run overwrites.  A date
+is pending while the input's rows for it differ from the entry, so rows that
+arrive late for a merged date are merged too.  Stopping and re-running never
+loses or double-counts a survey.  Invalid rows are quarantined by delivery
+date; a date's folder of the highest version has all of them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from riskframe.functions.time import utc_date
 from riskframe.sources import surveys, tables
 from riskframe.sources.surveys import CURRENT_COLUMNS
-from riskframe.storage import materialize, table_path
+from riskframe.storage import materialize, path_exists, table_path
 
 VALUES = [c for c in CURRENT_COLUMNS if c != "site_id"]
 
 
-def _ledger(spark: SparkSession, root: str) -> tuple[int, dict[dt.date, int]]:
-    """Last committed version, and the rows merged so far for each delivery date."""
-    try:
-        entries = spark.read.schema("version int, day date, n_rows long").json(f"{root}/ledger")
-    except AnalysisException:
-        return 0, {}
-    # One row per calendar date.
-    rows = entries.groupBy("day").agg(F.max("version").alias("version"), F.max_by("n_rows", "version").alias("n_rows")).collect()
-    return max((r["version"] for r in rows), default=0), {r["day"]: r["n_rows"] for r in rows}
+#: Parts of the stored table.  More of them make small deliveries cheaper to merge, and files smaller.
+BUCKETS = 32
+COMMITS = "version int, day date, n_rows long, ids long, buckets array<int>"
+
+
+def _bucket() -> Column:
+    """The hash that Spark spreads rows over tasks by, so a task's sites lie in few buckets."""
+    return F.pmod(F.hash("site_id"), F.lit(BUCKETS))
+
+
+def _commits(spark: SparkSession, root: str) -> tuple[int, dict[dt.date, tuple[int, int]], dict[int, int]]:
+    """The last version, what has been merged for each delivery date, and the last version of each bucket."""
+    if not path_exists(spark, f"{root}/commits"):
+        return 0, {}, {}
+    entries = spark.read.schema(COMMITS).json(f"{root}/commits")
+    # One row per calendar date, and one per bucket.
+    days = entries.groupBy("day").agg(F.max_by(F.struct("n_rows", "ids"), "version").alias("rows"), F.max("version").alias("version")).collect()
+    buckets = entries.select("version", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.max("version").alias("version")).collect()
+    return max((r["version"] for r in days), default=0), {r["day"]: tuple(r["rows"]) for r in days}, {r["bucket"]: r["version"] for r in buckets}
+
+
+def _stored(spark: SparkSession, root: str, versions: dict[int, int]) -> DataFrame | None:
+    """The current rows of some buckets."""
+    if not versions:
+        return None
+    paths = [f"{root}/current/version={version}/bucket={bucket}" for bucket, version in versions.items()]
+    return spark.read.parquet(*paths)
 
 
 def _fresh_surveys(batch: DataFrame, merged_ids: DataFrame | None) -> DataFrame:
@@ -78,14 +99,16 @@ def merge_batches(
     spark: SparkSession,
     raw: DataFrame,
     root: str,
-    dates_per_commit: int = 1024,
+    dates_per_commit: int = 8192,
     stop_after_commits: int | None = None,
 ) -> DataFrame:
     """Apply every pending delivery date of ``raw`` to the table stored under ``root``."""
-    version, merged = _ledger(spark, root)
+    version, merged, versions = _commits(spark, root)
     day = utc_date("loaded_at")
-    delivered = {r["day"]: r["count"] for r in raw.groupBy(day.alias("day")).count().where("day is not null").collect()}
-    pending = sorted(d for d, n in delivered.items() if merged.get(d) != n)
+    ids = F.sum(F.pmod(F.xxhash64("survey_id"), F.lit(1 << 31)))
+    days = raw.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"), F.coalesce(ids, F.lit(0)).alias("ids"))
+    delivered = {r["day"]: (r["n"], r["ids"]) for r in days.where("day is not null").collect()}
+    pending = sorted(d for d, rows in delivered.items() if merged.get(d) != rows)
     commits = 0
     for start in range(0, len(pending), dates_per_commit):
         if stop_after_commits is not None and commits >= stop_after_commits:
@@ -102,22 +125,30 @@ def merge_batches(
         checked = materialize(surveys.with_status(surveys.normalize_surveys(surveys.distinct_surveys(rows))))
         new_version = version + 1
         invalid = checked.where(F.col("status") != "valid").withColumn("delivered_on", day)
-        invalid.write.mode("overwrite").partitionBy("delivered_on").parquet(f"{root}/quarantine/version={new_version}")
+        # All of a day's rows in one file: few rows are invalid.
+        invalid.repartition("delivered_on").write.mode("overwrite").partitionBy("delivered_on").parquet(f"{root}/quarantine/version={new_version}")
         valid = checked.where(F.col("status") == "valid").drop("status", "remarks")
-        previous = spark.read.parquet(f"{root}/current/version={version}") if version else None
-        # Only ids of committed versions count; an unfinished run's folder is ignored.
-        merged_ids = spark.read.parquet(f"{root}/merged_ids").where(F.col("version") <= version) if version else None
+        touched = sorted(r[0] for r in valid.select(_bucket()).distinct().collect())
+        merged_ids = None
+        if version:
+            # Only ids of committed versions count; an unfinished run's folder is ignored.
+            merged_ids = spark.read.schema("survey_id long, version int, bucket int").parquet(f"{root}/merged_ids")
+            merged_ids = merged_ids.where((F.col("version") <= version) & F.col("bucket").isin(touched))
         fresh = materialize(_fresh_surveys(valid, merged_ids))
-        fresh.select("survey_id", "site_id").write.mode("overwrite").parquet(f"{root}/merged_ids/version={new_version}")
-        current = _merge(previous, fresh)
-        current.write.mode("overwrite").parquet(f"{root}/current/version={new_version}")
-        entry = spark.createDataFrame([(new_version, d, delivered[d]) for d in chunk], "version int, day date, n_rows long")
-        entry.coalesce(1).write.mode("overwrite").json(f"{root}/ledger/commit={new_version}")
+        ids_of = fresh.select("survey_id", _bucket().alias("bucket"))
+        ids_of.write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/merged_ids/version={new_version}")
+        rewritten = sorted(r[0] for r in ids_of.select("bucket").distinct().collect())
+        current = _merge(_stored(spark, root, {b: v for b, v in versions.items() if b in rewritten}), fresh)
+        current.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/current/version={new_version}")
+        # The first date's entry names the buckets.
+        entries = [(new_version, d, *delivered[d], rewritten if d == lo else []) for d in chunk]
+        spark.createDataFrame(entries, COMMITS).coalesce(1).write.mode("overwrite").json(f"{root}/commits/commit={new_version}")
+        versions |= dict.fromkeys(rewritten, new_version)
         version = new_version
         commits += 1
-    if version == 0:
+    if not versions:
         return spark.createDataFrame([], surveys_current_schema(raw))
-    return spark.read.parquet(f"{root}/current/version={version}").select("site_id", *VALUES, "n_surveys")
+    return _stored(spark, root, versions).select("site_id", *VALUES, "n_surveys")
 
 
 def surveys_current_schema(raw: DataFrame) -> str:

@@ -84,6 +84,35 @@ def test_late_rows_of_a_merged_day_are_merged(spark, data_root, scratch):
     assert "delivered_on" in spark.read.parquet(f"{root}/quarantine").columns
 
 
+def test_small_delivery_rewrites_only_its_buckets(spark, data_root, scratch):
+    from riskframe.plans import batches
+
+    raw = tables.site_surveys(spark, os.path.join(data_root, "sf0.001"))
+    late = raw.where("site_id is not null and landslide in (0, 1) and slope between 0 and 90").orderBy("site_id").limit(1).collect()
+    late = spark.createDataFrame([late[0].asDict() | {"survey_id": 10**9, "loaded_at": dt.datetime(2031, 1, 1), "surveyed_at": dt.datetime(2031, 1, 1)}], raw.schema)
+    before = batches.merge_batches(spark, raw, scratch)
+    files = set(before.inputFiles())
+    after = batches.merge_batches(spark, raw.unionByName(late), scratch)
+    kept = files & set(after.inputFiles())
+    assert len({os.path.dirname(f) for f in files - kept}) == 1 and len(kept) > 10
+    assert after.where("survey_id = 1000000000").count() == 1 and after.count() == before.count()
+
+
+def test_days_without_valid_surveys_are_merged_once(spark, data_root, scratch):
+    from riskframe.plans import batches
+
+    raw = tables.site_surveys(spark, os.path.join(data_root, "sf0.001"))
+    one = raw.where("site_id is not null and landslide in (0, 1) and slope between 0 and 90").orderBy("site_id").first().asDict()
+    day = lambda n, **changes: one | {"survey_id": n, "loaded_at": dt.datetime(2031, 1, n), "surveyed_at": dt.datetime(2031, 1, n)} | changes
+    rows = spark.createDataFrame([day(1, site_id=None), day(2, site_id=None), day(3), day(4, site_id=None), day(5)], raw.schema)
+    merged = batches.merge_batches(spark, rows, scratch, dates_per_commit=1)
+    assert [(r.survey_id, r.n_surveys) for r in merged.collect()] == [(5, 2)]
+    entries = spark.read.json(f"{scratch}/commits")
+    assert entries.count() == entries.select("version").distinct().count() == 5
+    batches.merge_batches(spark, rows, scratch)
+    assert spark.read.json(f"{scratch}/commits").count() == 5
+
+
 def test_streams_read_tables_stored_as_folders(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
     tables.site_surveys(spark, data_dir).repartition(3).write.parquet(f"{scratch}/site_surveys.parquet")
