@@ -2,8 +2,8 @@
 
 Deliveries are grouped into batches by the UTC calendar date of
 ``loaded_at`` and applied in date order.  Each batch is cleaned and
-validated like the batch jobs; invalid rows go to the batch's quarantine
-folder; valid surveys not merged before are merged by site: a survey
+validated like the batch jobs; invalid rows go to quarantine, marked with
+their batch's date; valid surveys not merged before are merged by site: a survey
 replaces the stored row only when it is later by (surveyed_at, loaded_at,
 survey_id), and ``n_surveys`` grows by the new distinct survey ids.
 
@@ -18,8 +18,8 @@ ids for each of its dates.  That entry is the commit point: a run that stops
 before it leaves unreferenced folders, which the next run overwrites.  A date
 is pending while the input's rows for it differ from the entry, so rows that
 arrive late for a merged date are merged too.  Stopping and re-running never
-loses or double-counts a survey.  Invalid rows are quarantined by delivery
-date; a date's folder of the highest version has all of them.
+loses or double-counts a survey.  The highest quarantined version of a date
+(``delivered_on``) has all of its invalid rows.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.text import normalize_name
 from riskframe.functions.time import utc_date
 from riskframe.sources import surveys, tables
 from riskframe.sources.surveys import CURRENT_COLUMNS
@@ -80,6 +81,9 @@ def _merge(previous: DataFrame | None, fresh: DataFrame) -> DataFrame:
         F.max_by(F.struct(*VALUES), surveys.survey_order()).alias("w"),
         F.count(F.lit(1)).alias("n_new"),
     )
+    # Cleaning rock names takes Python, so only those that stay are cleaned.
+    incoming = incoming.select("site_id", "w.*", "n_new").withColumn("lithology", normalize_name("lithology"))
+    incoming = incoming.select("site_id", F.struct(*VALUES).alias("w"), "n_new")
     if previous is None:
         return incoming.select("site_id", *[F.col(f"w.{c}").alias(c) for c in VALUES], F.col("n_new").alias("n_surveys"))
     old = previous.select("site_id", F.struct(*VALUES).alias("o"), "n_surveys")
@@ -122,11 +126,12 @@ def merge_batches(
         rows = raw.where(
             (F.col("loaded_at") >= F.lit(start_ts)) & (F.col("loaded_at") < F.lit(end_ts)) & day.isin(chunk)
         )
-        checked = materialize(surveys.with_status(surveys.normalize_surveys(surveys.distinct_surveys(rows))))
+        checked = materialize(surveys.with_status(surveys.normalize_surveys(surveys.distinct_surveys(rows), names=False)))
         new_version = version + 1
-        invalid = checked.where(F.col("status") != "valid").withColumn("delivered_on", day)
-        # All of a day's rows in one file: few rows are invalid.
-        invalid.repartition("delivered_on").write.mode("overwrite").partitionBy("delivered_on").parquet(f"{root}/quarantine/version={new_version}")
+        invalid = checked.where(F.col("status") != "valid").withColumns({"lithology": normalize_name("lithology"), "delivered_on": day})
+        # A day's few invalid rows lie together; a folder per day would hold little more than its name.
+        invalid = invalid.repartition("delivered_on").sortWithinPartitions("delivered_on")
+        invalid.write.mode("overwrite").parquet(f"{root}/quarantine/version={new_version}")
         valid = checked.where(F.col("status") == "valid").drop("status", "remarks")
         touched = sorted(r[0] for r in valid.select(_bucket()).distinct().collect())
         merged_ids = None
