@@ -56,7 +56,7 @@ class WordIds(dict):
         else:
             text = word.decode()
             # A letter's small form may have marks that aren't letters, such as that of "İ".
-            small = text if text.islower() else self.lower.normalize_str(text)
+            small = text if text.isascii() or text.islower() else self.lower.normalize_str(text)
             plain = small.isalpha() and unicodedata.is_normalized("NFC", text)
             ids = self._letters(small) if plain else self._whole(text)
         if len(self) >= REMEMBERED_WORDS:
