@@ -31,16 +31,18 @@ class Direction:
         self.wh = draw.normal(0, 0.2, (HIDDEN, 4 * HIDDEN)).astype(np.float32)
         self.b = np.repeat(np.float32([0, 1, 0, 0]), HIDDEN)
 
-    def forward(self, x: np.ndarray, there: np.ndarray) -> np.ndarray:
+    def forward(self, x: np.ndarray, there: np.ndarray, learn: bool) -> np.ndarray:
+        """States after every element; those within a step are kept only to ``learn`` from them."""
         pre = x @ self.wx + self.b
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
         self.seen, out = [], np.zeros((*x.shape[:2], HIDDEN), np.float32)
         for t in range(len(x)):
             z = pre[t] + h @ self.wh
-            i, f, o = (sigmoid(z[:, k * HIDDEN : (k + 1) * HIDDEN]) for k in range(3))
+            i, f, o = np.hsplit(sigmoid(z[:, : 3 * HIDDEN]), 3)
             g = np.tanh(z[:, 3 * HIDDEN :])
             new = (f * c + i * g) * there[t]
-            self.seen.append((h, c, i, f, o, g, new))
+            if learn:
+                self.seen.append((h, c, i, f, o, g, new))
             h, c = o * np.tanh(new) * there[t], new
             out[t] = h
         return out
@@ -68,17 +70,22 @@ class Labeller:
         self.w = draw.normal(0, 0.2, (2 * HIDDEN, 1)).astype(np.float32)
         self.b = np.zeros(1, np.float32)
 
-    def _hidden(self, x: np.ndarray, there: np.ndarray) -> np.ndarray:
-        onward = self.sides[0].forward(x, there)
-        back = self.sides[1].forward(x[::-1], there[::-1])[::-1]
+    def _hidden(self, x: np.ndarray, there: np.ndarray, learn: bool = False) -> np.ndarray:
+        onward = self.sides[0].forward(x, there, learn)
+        back = self.sides[1].forward(x[::-1], there[::-1], learn)[::-1]
         return np.concatenate([onward, back], 2)
 
-    def predict(self, sequences: list[np.ndarray], at_once: int = 256) -> list[np.ndarray]:
-        """Probabilities for each sequence; those of like length are computed together."""
+    def predict(self, sequences: list[np.ndarray], room: int = 1 << 15) -> list[np.ndarray]:
+        """Probabilities for each sequence.
+
+        Sequences of like length are computed together, as many as fit in
+        ``room`` elements once all are as long as the longest.
+        """
         out = [np.zeros(0, np.float32)] * len(sequences)
-        order = sorted((k for k, s in enumerate(sequences) if len(s)), key=lambda k: len(sequences[k]))
-        for at in range(0, len(order), at_once):
-            own = order[at : at + at_once]
+        order = sorted((k for k, s in enumerate(sequences) if len(s)), key=lambda k: -len(sequences[k]))
+        while order:
+            fit = max(1, room // len(sequences[order[0]]))
+            own, order = order[:fit], order[fit:]
             x, there = padded([sequences[k] for k in own])
             found = sigmoid(self._hidden(x, there) @ self.w + self.b)[:, :, 0]
             for column, k in enumerate(own):
@@ -91,10 +98,10 @@ class Labeller:
         weights = [w for s in self.sides for w in (s.wx, s.wh, s.b)] + [self.w, self.b]
         mean, square, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
         steps = rounds * -(-len(sequences) // 32)
-        for own in self._batches(len(sequences), rounds, draw):
+        for own in self._batches([len(s) for s in sequences], rounds, draw):
             x, there = padded([sequences[k] for k in own])
             y, _ = padded([labels[k][:, None].astype(np.float32) for k in own])
-            hidden = self._hidden(x, there)
+            hidden = self._hidden(x, there, learn=True)
             error = (sigmoid(hidden @ self.w + self.b) - y) * there / there.sum()
             slope = error @ self.w.T
             slopes = self.sides[0].backward(x, there, slope[:, :, :HIDDEN])
@@ -107,7 +114,10 @@ class Labeller:
                 w -= rate * (1 - (step - 1) / steps) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
 
     @staticmethod
-    def _batches(n: int, rounds: int, draw: np.random.Generator) -> Iterator[np.ndarray]:
+    def _batches(sizes: list[int], rounds: int, draw: np.random.Generator) -> Iterator[np.ndarray]:
+        """Random batches; of every 512 sequences, those of like length stay together, so little is padded."""
         for _ in range(rounds):
-            order = draw.permutation(n)
-            yield from (order[at : at + 32] for at in range(0, n, 32))
+            order = draw.permutation(len(sizes))
+            parts = [sorted(order[at : at + 512], key=sizes.__getitem__) for at in range(0, len(order), 512)]
+            batches = [part[at : at + 32] for part in parts for at in range(0, len(part), 32)]
+            yield from (np.array(batches[k]) for k in draw.permutation(len(batches)))

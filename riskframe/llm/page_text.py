@@ -8,7 +8,9 @@ of the page, whether it belongs to the article.
 There are no labelled pages, so the model learns from markup that speaks for
 itself (``<article>``, ``<nav>``, class names such as ``cookie-notice``).  In
 training, such hints are hidden at random, so that it also learns to judge by
-words, neighbours and position.
+words, neighbours and position.  They are also exchanged for others of their
+kind and mixed with names that mean nothing, so that it knows layouts which the
+training pages don't have.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +34,9 @@ from riskframe.llm.tables import read_table
 #: Pages that the model is trained on at most.
 TRAINING_PAGES = 400
 #: Width of the hashed path and word vectors.
-PATH, WORDS = 64, 16
+PATH, WORDS = 256, 16
+#: Text blocks that are labelled at once, unless a single page has more.
+BLOCKS = 1 << 16
 
 PIECES = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -45,19 +50,41 @@ ASIDE = frozenset(
     "promo banner cookie cookies consent notice popup modal newsletter subscribe signup login search share social related recommended widget toolbar "
     "pagination comment comments comentarios kommentare commentaires replies reply respond disqus contentinfo navigation complementary".split()
 )
+#: Words in class names that tell how a page is laid out, not what an element holds: ``no-sidebar``, ``comments-open``.
+LAYOUT = frozenset("no has with without hide open closed".split())
+#: Start tag: open tags that it ends, and those that keep it from looking further out.
+ENDS = {
+    "p": ({"p"}, None),
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr"}, {"table"}),
+    "thead": ({"thead", "tbody", "tfoot"}, {"table"}),
+    "tbody": ({"thead", "tbody", "tfoot"}, {"table"}),
+    "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
+}
 
 
 @functools.lru_cache(maxsize=100_000)
-def names_of(tag: str, attributes: str) -> tuple[str, ...]:
-    """A tag's name and the words of its class, id and role."""
-    words = re.findall(r"[a-z]+", " ".join(NAMED.findall(attributes)).lower()) if attributes else []
-    return (tag, *words)
+def names_of(tag: str, attributes: str) -> frozenset[str]:
+    """A tag's name and the words of its class, id and role; names about the layout stay whole."""
+    names = {tag}
+    # What stands on the whole page says nothing about its parts.
+    for name in " ".join(NAMED.findall(attributes)).lower().split() if attributes and tag not in ("html", "body", "main") else ():
+        words = re.findall(r"[a-z]+", name)
+        names |= {"-".join(words)} if LAYOUT & {*words} else {*words}
+    return frozenset(names)
 
 
 def page_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
     """Text blocks in page order, each with the names on its path."""
     blocks, held, path = [], [], frozenset()
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    # Open tags, each with all names from the outermost tag to it, and how often each is open.
+    open_tags: list[tuple[str, frozenset[str]]] = []
+    n_open: Counter[str] = Counter()
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -68,10 +95,23 @@ def page_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
     def add(text: str) -> None:
         nonlocal path
         if not held and text and not text.isspace():
-            path = frozenset(n for _, names in open_tags for n in names)
+            path = open_tags[-1][1] if open_tags else frozenset()
         if held or text and not text.isspace():
             held.append(text)
 
+    def end(tags: set[str], within: set[str] | None = frozenset()) -> None:
+        """End the innermost open tag of ``tags`` and all inside it, but look no further out than ``within`` (None: than a block)."""
+        if not any(n_open[t] for t in tags):
+            return
+        for k in reversed(range(len(open_tags))):
+            tag = open_tags[k][0]
+            if tag in tags:
+                n_open.subtract(t for t, _ in open_tags[k:])
+                del open_tags[k:]
+                return
+            if tag not in INLINE if within is None else tag in within:
+                return
+
     at = 0
     for piece in PIECES.finditer(page):
         add(page[at : piece.start()])
@@ -83,16 +123,19 @@ def page_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
             held.append(" ")
         if tag not in INLINE:
             close()
-        if piece[2] or tag == "p":
-            # An end tag closes what was left open inside; a paragraph ends the one before it.
-            for k in reversed(range(len(open_tags))):
-                if open_tags[k][0] == tag:
-                    del open_tags[k:]
-                    break
-                if tag == "p" and open_tags[k][0] not in INLINE:
-                    break
-        if not piece[2] and tag not in EMPTY:
-            open_tags.append((tag, names_of(tag, piece[4])))
+        if piece[2]:
+            end({tag}, None if tag == "p" else frozenset())
+            continue
+        # Authors may leave out end tags; the next item, cell or block then ends the one before it.
+        if tag in ENDS:
+            end(*ENDS[tag])
+        elif tag not in INLINE:
+            end({"p"}, None)
+        if tag not in EMPTY:
+            outer = open_tags[-1][1] if open_tags else frozenset()
+            names = names_of(tag, piece[4])
+            open_tags.append((tag, outer if names <= outer else outer | names))
+            n_open[tag] += 1
     add(page[at:])
     close()
     return blocks
@@ -124,20 +167,42 @@ def hinted(blocks: list[tuple[str, frozenset[str]]]) -> np.ndarray:
     return np.array([not path & ASIDE and (bool(path & MAIN) or not marked and "header" not in path) for _, path in blocks], bool)
 
 
+def varied(blocks: list[tuple[str, frozenset[str]]], label: np.ndarray, draw: np.random.Generator) -> tuple[list[tuple[str, frozenset[str]]], np.ndarray]:
+    """The same page as another site might mark it up, with its labels."""
+    kinds = sorted(ASIDE)
+    hidden = {n for n in sorted(MAIN) if draw.random() < 0.7} | {n for n in kinds if draw.random() < 0.2}
+    other = {n: kinds[draw.integers(len(kinds))] for n in kinds if draw.random() < 0.6}
+    around = {f"name{draw.integers(1 << 30)}" for _ in range(draw.integers(4))}
+    paths = [{other.get(n, n) for n in path - hidden} | around for _, path in blocks]
+    label, texts = label.copy(), [text for text, _ in blocks]
+    if draw.random() < 0.5:
+        # Short items, such as those of a list within the article.
+        begin = draw.integers(len(blocks))
+        for k in range(begin, min(len(blocks), begin + 6)):
+            texts[k] = " ".join(texts[k].split(" ", 3)[: draw.integers(1, 4)])
+    for _ in range(draw.integers(4)):
+        # Side matter within the page, such as comments below the article.
+        begin = draw.integers(len(blocks))
+        end = begin + draw.integers(1, 2 + len(blocks) // 8)
+        label[begin:end] = False
+        name = kinds[draw.integers(len(kinds))]
+        for path in paths[begin:end]:
+            path.add(name)
+    return [(text, frozenset(path)) for text, path in zip(texts, paths)], label
+
+
 def train_labeller(pages: list[str], seed: int = 0) -> Labeller:
-    """Fit the labeller to the hints of some pages, as they are and with part of the hints hidden."""
+    """Fit the labeller to the hints of some pages, as they are and with varied markup."""
     draw = np.random.default_rng(seed)
     sequences, labels = [], []
     for blocks in filter(None, map(page_blocks, pages)):
         label = hinted(blocks)
-        hide = lambda: frozenset(n for n in sorted(MAIN) if draw.random() < 0.7) | frozenset(n for n in sorted(ASIDE) if draw.random() < 0.2)
-        for hidden in (frozenset(), hide(), hide()):
-            own = [(text, path - hidden) for text, path in blocks]
+        for own, wanted in [(blocks, label), *(varied(blocks, label, draw) for _ in range(5))]:
             sequences.append(features(own))
-            labels.append(label)
+            labels.append(wanted)
     model = Labeller(PATH + WORDS + 2, seed)
     if sequences:
-        model.fit(sequences, labels, rounds=max(10, 12_000 // len(sequences)))
+        model.fit(sequences, labels, rounds=max(10, 36_000 // len(sequences)))
     return model
 
 
@@ -157,14 +222,24 @@ def extract_text(pages: DataFrame, model: Labeller | None = None) -> DataFrame:
         sample = ranked.where(F.col("rank") <= F.lit(last)).select("html").limit(TRAINING_PAGES)
         model = train_labeller([r["html"] for r in sample.collect()])
 
+    def labelled(rows: list[tuple]) -> pa.RecordBatch:
+        chosen = model.predict([features(blocks) for *_, blocks in rows])
+        texts = ["\n".join(text for (text, _), p in zip(blocks, found) if p > 0.5) for (*_, blocks), found in zip(rows, chosen)]
+        page_ids, urls, _ = zip(*rows)
+        return pa.RecordBatch.from_arrays([pa.array(page_ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_blocks = [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                blocks = [page_blocks(p.as_py() or "") for p in part["html"]]
-                chosen = model.predict([features(b) for b in blocks])
-                texts = ["\n".join(text for (text, _), p in zip(b, found) if p > 0.5) for b, found in zip(blocks, chosen)]
-                yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
+            for page_id, url, page in zip(*batch.columns):
+                blocks = page_blocks(page.as_py() or "")
+                if held and n_blocks + len(blocks) > BLOCKS:
+                    yield labelled(held)
+                    held, n_blocks = [], 0
+                held.append((page_id.as_py(), url.as_py(), blocks))
+                n_blocks += len(blocks)
+        if held:
+            yield labelled(held)
 
     return rows.mapInArrow(extract, "page_id long, url string, text string")
 
