@@ -1,6 +1,7 @@
+import random
 import re
 
-from riskframe.llm.licenses import license_report, scan_licenses, signature_rules
+from riskframe.llm.licenses import BASE_PHRASES, license_report, outermost, scan_licenses, signature_rules
 
 
 def test_rules_are_ordered_and_many():
@@ -42,5 +43,40 @@ def test_each_rule_finds_its_examples_alone(docs_of):
     assert len(texts) > 500 and [(t, label) for t, label in sorted(wanted) if label not in found[t].labels] == []
 
 
-def test_report_covers_the_whole_table(spark, small_dir):
-    assert license_report(spark, small_dir).count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()
+NOTICES = {
+    "License: MIT": "mit", "MPL 2.0": "mpl-2.0", "GPLv3": "gpl-3.0", "released under GPL v2": "gpl-2.0", "GNU GPL version 3": "gpl-3.0",
+    "under the LGPL": "lgpl", "LGPLv2.1": "lgpl", "BSD license": "bsd", "3-clause BSD license": "bsd-3-clause", "MIT licensed": "mit",
+    "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa", "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+    "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0", "Copyright 2020 A. All rights reserved.": "proprietary",
+    "Copyright 2020 A. All rights reserved.\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
+    "er kam mit dem Zug an der Apache Brücke an": "",
+}
+
+
+def test_common_notices(docs_of):
+    texts = list(NOTICES)
+    found = {texts[r.doc_id]: ",".join(set(r.labels) - {"cc-by"}) for r in scan_licenses(docs_of(*enumerate(texts))).collect()}
+    assert found == NOTICES
+
+
+def test_detections_within_others_are_dropped():
+    draw = random.Random(3)
+    rule = lambda: signature_rules()[0]._replace(priority=draw.randrange(3), label=draw.choice("ab"))
+    for _ in range(300):
+        found = [(b, b + draw.randrange(1, 9), rule()) for b in draw.choices(range(20), k=draw.randrange(12))]
+        kept = []
+        for d in sorted(found, key=lambda d: (-d[2].priority, d[0] - d[1], d[0], d[2].label)):
+            if not any(b <= d[0] and d[1] <= e for b, e, _ in kept):
+                kept.append(d)
+        assert outermost(found) == sorted(kept, key=lambda d: d[:2])
+
+
+def test_base_phrases_equal_brute_force(spark, small_dir):
+    found = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in license_report(spark, small_dir).collect()}
+    wanted = {}
+    for doc_id, text in spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect():
+        words = re.findall("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        places = [(i, label) for phrase, label in BASE_PHRASES.items() for i in range(len(words)) if words[i : i + phrase.count(" ") + 1] == phrase.split()]
+        starts = [i for i, _ in places]
+        wanted[doc_id] = (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+    assert found == wanted and any(n for _, n, *_ in wanted.values())
