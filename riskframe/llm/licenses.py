@@ -181,14 +181,15 @@ def keyword_of(pattern: str) -> str:
 def signature_rules() -> tuple[Rule, ...]:
     """All rules, in falling priority."""
 
-    def rule(priority: int, label: str, pattern: str, confidence: float) -> Rule:
-        return Rule(priority, label, keyword_of(pattern).encode(), re.compile(f" {pattern}(?= )".encode()), confidence)
+    def rule(priority: int, label: str, name: str, confidence: float, use: str = "{}") -> Rule:
+        # The words around a name are too common to be keywords.
+        return Rule(priority, label, keyword_of(name).encode(), re.compile(f" {use.format(name)}(?= )".encode()), confidence)
 
-    rules = [rule(priority, label, use.format(name), confidence) for label, names in NAMES.items() for name in names for use, priority, confidence in USES]
-    rules += [rule(priority, label, use.format(name), confidence) for label, name in SHORT_NAMES.items() for use, priority, confidence in SHORT_USES]
+    rules = [rule(priority, label, name, confidence, use) for label, names in NAMES.items() for name in names for use, priority, confidence in USES]
+    rules += [rule(priority, label, name, confidence, use) for label, name in SHORT_NAMES.items() for use, priority, confidence in SHORT_USES]
     rules += [rule(4, label, sentence, 1.0) for label, sentences in SENTENCES.items() for sentence in sentences]
     rules += [rule(4, label, address, 0.9) for label, address in ADDRESSES.items()]
-    rules += [rule(5, re.sub(r" (?=\d+$)", ".", name).replace(" ", "-"), f"spdx licen[cs]e identifier {name}", 1.0) for name in IDENTIFIERS]
+    rules += [rule(5, re.sub(r" (?=\d+$)", ".", name).replace(" ", "-"), "spdx licen[cs]e identifier", 1.0, f"{{}} {name}") for name in IDENTIFIERS]
     return tuple(sorted(rules, key=lambda r: -r.priority))
 
 
