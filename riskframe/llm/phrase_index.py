@@ -93,29 +93,37 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 
 def window_matches(
-    terms: list[bytes], width: int, places: dict[bytes, np.ndarray], slack: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of all windows of ``terms`` in one segment, and whether each match is word for word."""
-    starts, exact = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+    terms: list[bytes], width: int, places: dict[bytes, np.ndarray], begins: np.ndarray, ends: np.ndarray, slack: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of ``terms`` in one segment: where each starts, its document, and whether it matches word for word."""
+    starts, rows, exact = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
     sizes = [len(places.get(t, ())) for t in terms]
     for begin in range(len(terms) - width + 1):
         if not all(sizes[begin : begin + width]):
             continue
         order = sorted(range(begin, begin + width), key=sizes.__getitem__)
-        at = places[terms[order[0]]] - (order[0] - begin)
-        same = np.ones(len(at), bool)
-        for k in order[1:]:
-            own, wanted = places[terms[k]], at + (k - begin)
-            near = np.searchsorted(own, wanted - slack)
-            kept = own[np.minimum(near, len(own) - 1)]
-            kept = (near < len(own)) & (kept <= wanted + slack)
-            exactly = own[np.minimum(np.searchsorted(own, wanted), len(own) - 1)] == wanted if slack else kept
-            at, same = at[kept], (same & exactly)[kept]
+        rarest = places[terms[order[0]]]
+        row = np.searchsorted(begins, rarest, "right") - 1
+        # A window can start wherever the rarest term is near its place.
+        shifts = np.arange(-slack, slack + 1)
+        at, row = (rarest[:, None] - (order[0] - begin) + shifts).ravel(), np.repeat(row, len(shifts))
+        same = (at >= begins[row]) & (at + width <= ends[row])
+        if not slack:
+            at, row, same = at[same], row[same], same[same]
+        for k in order if slack else order[1:]:
             if not len(at):
                 break
+            own, wanted = places[terms[k]], at + (k - begin)
+            # The word must stand near its place, and in the same document.
+            near = own[np.minimum(np.searchsorted(own, np.maximum(wanted - slack, begins[row])), len(own) - 1)]
+            kept = (near >= np.maximum(wanted - slack, begins[row])) & (near <= wanted + slack) & (near < ends[row])
+            if slack:
+                same &= own[np.minimum(np.searchsorted(own, wanted), len(own) - 1)] == wanted
+            at, row, same = at[kept], row[kept], same[kept]
         starts.append(at)
+        rows.append(row)
         exact.append(same)
-    return np.concatenate(starts), np.concatenate(exact)
+    return np.concatenate(starts), np.concatenate(rows), np.concatenate(exact)
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, window: int = WINDOW, slack: int = 0) -> DataFrame:
@@ -123,9 +131,10 @@ def find_phrases(index: DataFrame, phrases: DataFrame, window: int = WINDOW, sla
 
     ``phrases`` has ``item_id`` and ``text``; a phrase of fewer words is one
     window, one of none matches nothing.  With ``slack`` above 0, each word may
-    stand that many places from where the phrase has it (proximity matches).
-    Returns merged spans (word numbers ``first`` to ``last`` of document ``row``
-    in ``segment``) and whether all matches in a span are ``exact``.
+    stand that many places from where the phrase has it, within one document
+    (proximity matches).  Returns merged spans (word numbers ``first`` to
+    ``last`` of document ``row`` in ``segment``), those of word-for-word matches
+    (``exact``) apart from the others.
 
     Phrases are searched in blocks of bounded size; each block is searched in
     all segments, and its spans are stored before the next one is read.  So the
@@ -147,24 +156,21 @@ def _search(index: DataFrame, items: list[tuple[str, list[bytes]]], window: int,
         listed = part["term"].isna()
         sizes = np.array(part.loc[listed, "doc_words"].iloc[0], np.int64)
         begins = np.cumsum(sizes + 1) - sizes - 1
+        ends = begins + sizes
         places = {bytes(t): np.cumsum(np.frombuffer(s, "<i4"), dtype=np.int64) for t, s in zip(part["term"][~listed], part["steps"][~listed])}
         spans = []
         for item_id, terms in items:
             width = min(window, len(terms))
-            starts, exact = window_matches(terms, width, places, slack)
-            if not len(starts):
-                continue
-            order = np.argsort(starts, kind="stable")
-            starts, exact = starts[order], exact[order]
-            row = np.searchsorted(begins, starts, "right") - 1
-            inside = (starts >= 0) & (starts + width <= begins[row] + sizes[row])
-            starts, exact, row = starts[inside], exact[inside], row[inside]
+            starts, row, exact = window_matches(terms, width, places, begins, ends, slack)
             if not len(starts):
                 continue
-            new = np.flatnonzero(np.r_[True, (np.diff(row) > 0) | (np.diff(starts) > width)])
-            ends = np.r_[new[1:], len(starts)] - 1
-            base = begins[row[new]]
-            spans.append(pd.DataFrame({"row": row[new], "item_id": item_id, "first": starts[new] - base, "last": starts[ends] + width - 1 - base, "exact": np.logical_and.reduceat(exact, new)}))
+            order = np.lexsort((starts, row, exact))
+            starts, row, exact = starts[order], row[order], exact[order]
+            new = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (exact[1:] != exact[:-1]) | (np.diff(starts) > width)])
+            final = np.r_[new[1:], len(starts)] - 1
+            first = np.maximum(starts[new], begins[row[new]]) - begins[row[new]]
+            last = np.minimum(starts[final] + width, ends[row[new]]) - 1 - begins[row[new]]
+            spans.append(pd.DataFrame({"row": row[new], "item_id": item_id, "first": first, "last": last, "exact": exact[new]}))
         out = pd.concat(spans) if spans else pd.DataFrame({c: [] for c in ("row", "item_id", "first", "last", "exact")})
         out.insert(0, "segment", part["segment"].iloc[0])
         return out.astype({"item_id": object})

@@ -2,7 +2,7 @@ import hashlib
 import random
 
 from riskframe.llm import phrase_index
-from riskframe.llm.phrase_index import benchmark_leaks, build_index, contamination, find_phrases
+from riskframe.llm.phrase_index import benchmark_leaks, build_index, contamination, find_phrases, indexed_documents
 from riskframe.llm.words import plain_words
 
 
@@ -35,12 +35,40 @@ def test_contamination_equals_brute_force(spark, docs_of, monkeypatch):
     assert {r.n_hit for r in contamination(docs_of(*docs), bench.limit(0)).collect()} == {0}
 
 
+def near_brute_force(docs, terms, width, slack):
+    """Documents in which each word of a window stands within ``slack`` of its place."""
+    found = set()
+    for doc_id, text in docs:
+        words = text.split()
+        for i in range(len(terms) - width + 1):
+            for at in range(-width - slack, len(words) + slack):
+                if all(t in words[max(0, at + k - slack) : max(0, at + k + slack + 1)] for k, t in enumerate(terms[i : i + width])):
+                    found.add(doc_id)
+    return found
+
+
 def test_proximity_matches(spark, docs_of):
-    index = build_index(docs_of((1, "one two very three four"), (2, "one two three four"), (3, "four two"), (4, "one three")))
+    docs = [(1, "one two very three four"), (2, "one two three four"), (3, "four two"), (4, "one two three"), (5, "four"), (6, "two one four three")]
     phrases = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
-    docs = {r.row: r.exact for r in find_phrases(index.where("true"), phrases, 4, 1).collect()}
-    assert set(docs.values()) <= {True, False} and len(docs) >= 1
+    index = build_index(docs_of(*docs).coalesce(1))
     assert find_phrases(index, phrases, 4).count() == 1
+    ids = indexed_documents(index)
+    for slack in (1, 2):
+        found = find_phrases(index, phrases, 4, slack).join(ids, ["segment", "row"]).collect()
+        # The last word of the phrase stands in document 5, not in 4.
+        assert {r.doc_id for r in found} == near_brute_force(docs, "one two three four".split(), 4, slack) and {r.doc_id for r in found if r.exact} == {2}
+        assert all(0 <= r["first"] <= r["last"] < r.n_words for r in found)
+
+
+def test_proximity_equals_brute_force(spark, docs_of):
+    draw = random.Random(5)
+    docs = [(i, " ".join(draw.choices("abcdef", k=draw.randrange(1, 12)))) for i in range(80)]
+    index = build_index(docs_of(*docs))
+    for slack in (0, 1, 2):
+        terms = draw.choices("abcdef", k=6)
+        phrases = spark.createDataFrame([(1, " ".join(terms))], "item_id long, text string")
+        found = find_phrases(index, phrases, 4, slack).join(indexed_documents(index), ["segment", "row"])
+        assert {r.doc_id for r in found.collect()} == near_brute_force(docs, terms, 4, slack)
 
 
 def test_each_block_is_searched_before_the_next_is_read(spark, docs_of, monkeypatch, capsys):
