@@ -18,7 +18,6 @@ from __future__ import annotations
 import functools
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +32,7 @@ from riskframe.llm.tables import read_table
 
 #: Pages that the model is trained on at most.
 TRAINING_PAGES = 400
-#: Width of the hashed path and word vectors.
+#: Width of the hashed path and word vectors; powers of two.
 PATH, WORDS = 256, 16
 #: Text blocks that are labelled at once, unless a single page has more.
 BLOCKS = 1 << 16
@@ -84,7 +83,7 @@ def page_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
     blocks, held, path = [], [], frozenset()
     # Open tags, each with all names from the outermost tag to it, and how often each is open.
     open_tags: list[tuple[str, frozenset[str]]] = []
-    n_open: Counter[str] = Counter()
+    n_open: dict[str, int] = {}
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -101,13 +100,16 @@ def page_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
 
     def end(tags: set[str], within: set[str] | None = frozenset()) -> None:
         """End the innermost open tag of ``tags`` and all inside it, but look no further out than ``within`` (None: than a block)."""
-        if not any(n_open[t] for t in tags):
+        if n_open.keys().isdisjoint(tags):
             return
         for k in reversed(range(len(open_tags))):
             tag = open_tags[k][0]
             if tag in tags:
-                n_open.subtract(t for t, _ in open_tags[k:])
-                del open_tags[k:]
+                while len(open_tags) > k:
+                    ended = open_tags.pop()[0]
+                    n_open[ended] -= 1
+                    if not n_open[ended]:
+                        del n_open[ended]
                 return
             if tag not in INLINE if within is None else tag in within:
                 return
@@ -135,7 +137,7 @@ def page_blocks(page: str) -> list[tuple[str, frozenset[str]]]:
             outer = open_tags[-1][1] if open_tags else frozenset()
             names = names_of(tag, piece[4])
             open_tags.append((tag, outer if names <= outer else outer | names))
-            n_open[tag] += 1
+            n_open[tag] = n_open.get(tag, 0) + 1
     add(page[at:])
     close()
     return blocks
@@ -156,7 +158,7 @@ def features(blocks: list[tuple[str, frozenset[str]]]) -> np.ndarray:
     for row, (text, path) in zip(out, blocks):
         codes = word_codes(text)
         row[:PATH] = path_vector(path)
-        row[PATH:-2] = np.bincount((codes % np.uint64(WORDS)).astype(np.int64), minlength=WORDS) / max(1, len(codes))
+        row[PATH:-2] = np.bincount((codes & np.uint64(WORDS - 1)).view(np.int64), minlength=WORDS) / max(1, len(codes))
         row[-2:] = np.log1p(len(codes)) / 5, text[-1] in ".!?"
     return out
 
