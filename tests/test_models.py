@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators import curves, models, sampling, tuning
+from riskframe.operators import boosting, curves, models, sampling, tuning
 from riskframe.plans import training
 
 FEATURES = ["x1", "x2", "x3"]
@@ -113,3 +113,18 @@ def test_unseen_level_encodes_as_zeros(spark):
     assert (got[3].lithology_granite, got[3].lithology_shale) == (0, 0)
     with pytest.raises(ValueError, match="twi"):
         training.encode_like_training(df, {"features": ["slope", "twi"], "levels": []}, ["site_id"])
+
+
+def test_models_grown_together_equal_those_grown_alone(spark, planted):
+    data = models.assembler(FEATURES).transform(planted).select("features", "label").coalesce(2).cache()
+    both = [models.BoostParams(10, 2, 0.1, 0.8, 0.8), models.BoostParams(3, 3, 0.3, 1.0, 1.0)]
+    passes = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("together", "two models")
+    together = boosting.fit_together(data, [p.estimator() for p in both])
+    # Preparing the rows included, these are fewer jobs than the levels of all trees.
+    assert len(passes.getJobIdsForGroup("together")) < 10 * 2 + 3 * 3
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    for params, model in zip(both, together):
+        alone = params.estimator().fit(data)
+        assert model.getOrDefault("nodes") == alone.getOrDefault("nodes")
+        assert len(model.trees) == params.n_trees
