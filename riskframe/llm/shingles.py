@@ -10,7 +10,8 @@ import xxhash
 
 from riskframe.llm.words import raw_words
 
-REMEMBERED_WORDS = 1_000_000
+#: Words remembered per worker process.  Workers live on between jobs, so this memory adds up on an executor.
+REMEMBERED_WORDS = 200_000
 BASE = 0x9E3779B97F4A7C15
 
 

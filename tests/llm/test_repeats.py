@@ -1,11 +1,12 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 
 from riskframe.llm import repeats
 from riskframe.llm.repeats import remove_repeats, repeat_report
-from riskframe.llm.shingles import leftmost_minima, rolling_hashes, word_codes
+from riskframe.llm.shingles import WordCodes, leftmost_minima, rolling_hashes, word_codes
 
 
 def brute_force(docs, window):
@@ -46,3 +47,13 @@ def test_report_equals_brute_force(spark, small_dir):
     docs = [tuple(r) for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()]
     found = {r.doc_id: (r.n_words, r.n_removed) for r in repeat_report(spark, small_dir).collect()}
     assert found == {i: (n, gone) for i, n, gone, _ in brute_force(docs, 20)}
+
+
+def test_remembered_words_take_little_memory():
+    tracemalloc.start()
+    codes = WordCodes()
+    for i in range(400_000):
+        codes[b"word%d" % i]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40e6
