@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +129,47 @@ def test_models_grown_together_equal_those_grown_alone(spark, planted):
         alone = params.estimator().fit(data)
         assert model.getOrDefault("nodes") == alone.getOrDefault("nodes")
         assert len(model.trees) == params.n_trees
+
+
+def test_rows_reach_the_leaves_that_a_walk_finds():
+    rng = np.random.default_rng(5)
+    codes = rng.integers(0, 8, (3, 500)).astype(np.uint8)
+    # Made-up trees with leaves at every depth.
+    for depth in (1, 3, 9):
+        tree = np.zeros((2 << depth) - 1, boosting.NODE)
+        tree["feature"] = -1
+        tree["rows"][0] = 1
+        for i in range((1 << depth) - 1):
+            if tree["rows"][i] and rng.random() < 0.8:
+                tree["feature"][i], tree["cut"][i] = rng.integers(3), rng.integers(7)
+                tree["rows"][2 * i + 1 : 2 * i + 3] = 1
+        tree["value"] = rng.random(len(tree))
+
+        def walk(row):
+            i = 0
+            while tree["feature"][i] >= 0:
+                i = 2 * i + 1 + int(row[tree["feature"][i]] > tree["cut"][i])
+            return tree["value"][i]
+
+        assert boosting.margins(codes, [tree], 500).tolist() == [walk(row) for row in codes.T]
+        fixed = [codes[0], 3, codes[2]]
+        assert boosting.margins(fixed, [tree], 500).tolist() == [walk((a, 3, c)) for a, c in zip(codes[0], codes[2])]
+
+
+def test_features_counted_together_have_the_sums_of_each():
+    rng = np.random.default_rng(6)
+    bins = [32, 32, 5, 2, 2, 1]
+    codes = np.stack([rng.integers(0, b, 4000) for b in bins]).astype(np.uint8)
+    labels = rng.choice(np.array([-1, 1], np.int8), 4000)
+    # Two numeric features and three others fit one count each, so a pass makes fewer counts than there are features.
+    packs = boosting._packs(bins)
+    assert len(packs) < len(bins) and sorted(f for p in packs for f in p) == list(range(len(bins)))
+    tree = np.zeros(7, boosting.NODE)
+    tree["feature"] = [0, -1, -1, -1, -1, -1, -1]
+    tree["cut"][0] = 15
+    ((rows, residuals),) = next(boosting._level_sums(0, iter([(codes, labels, np.zeros((1, 4000)))]), [(0, [], tree, 1.0, [1])], 1, True, bins))
+    for f, width in enumerate(bins):
+        for node in (0, 1):
+            for b in range(width):
+                here = (codes[f] == b) & ((codes[0] > 15) == node)
+                assert (rows[f, node, b], residuals[f, node, b] * boosting.UNIT) == (here.sum(), labels[here].sum(dtype=int))
