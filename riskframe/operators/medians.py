@@ -38,8 +38,8 @@ def group_values_at(rows: DataFrame, value: str, group_cols: list[str], ranks: l
     rows = rows.where(F.col(value).isNotNull()).select(F.struct(*group_cols).alias("_group"), F.col(value).alias("_value"))
     around = [F.lit(min(1.0, max(0.0, share + slack))) for share, _ in ranks for slack in (-0.001, 0.001)]
     near = materialize(rows.groupBy("_group").agg(F.percentile_approx("_value", F.array(*around), 10_000).alias("_near")))
-    cuts = [F.col("_near")[i] for i in range(len(around))]
-    part = sum(((F.col("_value") >= c).cast("int") + (F.col("_value") > c).cast("int") for c in cuts), F.lit(0))
+    # One short expression, however many ranks: written out, the joined query grows too large for Spark to compile.
+    part = F.aggregate("_near", F.lit(0), lambda n, c: n + (F.col("_value") >= c).cast("int") + (F.col("_value") > c).cast("int"))
     placed = rows.join(small_side(near), "_group").withColumn("_part", part)
 
     counts = placed.groupBy("_group", "_part").agg(F.count(F.lit(1)).alias("_n"))

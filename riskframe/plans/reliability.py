@@ -16,6 +16,7 @@ from riskframe.functions.scorecard import EXTENDED, at_base_rate
 from riskframe.functions.text import normalize_name
 from riskframe.functions.time import utc_year
 from riskframe.operators import curves, models
+from riskframe.operators.features import indicator_name
 from riskframe.operators.grid import susceptibility_map
 from riskframe.operators.medians import group_quantiles
 from riskframe.operators.validation import fit_balanced, hold_out_groups
@@ -160,15 +161,13 @@ def factor_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     model, layout = training.base_model(spark, data_dir)
     sites = training.eligible_sites(spark, data_dir)
     tried = [(f, v, None) for f, values in factor_breaks(sites, 10).items() for v in dict.fromkeys(values)]
-    tried += [("lithology", None, level) for level in layout["levels"]]
-    schema = "factor string, value double, lithology string"
-    settings = spark.createDataFrame(tried, schema).select(F.struct("*").alias("set"))
-    # One row per site and setting, by meaning; the settings are a few dozen.
-    rows = sites.join(F.broadcast(settings))
-    factor = lambda f: F.when(F.col("set.factor") == f, F.col("set.lithology" if f == "lithology" else "set.value")).otherwise(F.col(f))
-    rows = rows.select("set", *[factor(f).alias(f) for f in NUMERIC_FACTORS + ("lithology",)])
-    scored = models.predict_probability(model, training.encode_like_training(rows, layout, ["set"]), ["set"])
-    return scored.groupBy("set").agg(F.avg("probability").alias("mean_probability")).select("set.*", "mean_probability")
+    settings = [{f: v} for f, v, _ in tried]
+    for level in layout["levels"]:
+        tried.append(("lithology", None, level))
+        settings.append({indicator_name("lithology", other): other == level for other in layout["levels"]})
+    found = models.mean_responses(model, training.encode_like_training(sites, layout, ["site_id"]), settings)
+    names = spark.createDataFrame([(i, *t) for i, t in enumerate(tried)], "setting int, factor string, value double, lithology string")
+    return names.join(found, "setting").drop("setting")
 
 
 def factor_breaks(sites: DataFrame, parts: int) -> dict[str, list[float]]:

@@ -173,3 +173,12 @@ def test_features_counted_together_have_the_sums_of_each():
             for b in range(width):
                 here = (codes[f] == b) & ((codes[0] > 15) == node)
                 assert (rows[f, node, b], residuals[f, node, b] * boosting.UNIT) == (here.sum(), labels[here].sum(dtype=int))
+
+
+def test_responses_are_the_means_of_changed_rows(spark, planted):
+    model = models.fit_pipeline(planted, FEATURES, models.BoostParams(n_trees=6, max_depth=3).estimator())
+    settings = [{"x1": 0.2}, {"x1": 0.9}, {"x2": 0.5, "x3": 1.0}, {}]
+    found = {r.setting: r.mean_probability for r in models.mean_responses(model, planted, settings).collect()}
+    for i, given in enumerate(settings):
+        changed = planted.withColumns({f: F.lit(v) for f, v in given.items()}) if given else planted
+        assert found[i] == pytest.approx(models.predict_probability(model, changed, []).agg(F.avg("probability")).first()[0])
