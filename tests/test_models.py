@@ -131,6 +131,16 @@ def test_models_grown_together_equal_those_grown_alone(spark, planted):
         assert len(model.trees) == params.n_trees
 
 
+def test_few_rows_take_one_task_per_pass(spark, planted):
+    data = models.assembler(FEATURES).transform(planted).select("features", "label").repartition(4).cache()
+    spark.sparkContext.setJobGroup("few rows", "one model")
+    models.BoostParams(1, 1).estimator().fit(data)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup("few rows")))
+    assert tracker.getStageInfo(max(last.stageIds)).numTasks == 1
+
+
 def test_rows_reach_the_leaves_that_a_walk_finds():
     rng = np.random.default_rng(5)
     codes = rng.integers(0, 8, (3, 500)).astype(np.uint8)
