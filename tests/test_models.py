@@ -131,6 +131,21 @@ def test_models_grown_together_equal_those_grown_alone(spark, planted):
         assert len(model.trees) == params.n_trees
 
 
+def test_rows_are_weighed_once_per_tree(spark, planted, monkeypatch):
+    data = models.assembler(FEATURES).transform(planted).select("features", "label").coalesce(1).cache()
+    blocks, weigh = spark.sparkContext.accumulator(0), boosting._row_weights
+
+    def counted(*args):
+        blocks.add(1)
+        return weigh(*args)
+
+    monkeypatch.setattr(boosting, "_row_weights", counted)
+    model = models.BoostParams(n_trees=3, max_depth=3).estimator().fit(data)
+    assert all(tree.numNodes > 7 for tree in model.trees)
+    # All rows are in one block, and every tree takes three passes over it.
+    assert blocks.value == 3
+
+
 def test_few_rows_take_one_task_per_pass(spark, planted):
     data = models.assembler(FEATURES).transform(planted).select("features", "label").repartition(4).cache()
     spark.sparkContext.setJobGroup("few rows", "one model")
