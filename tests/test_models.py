@@ -146,6 +146,20 @@ def test_rows_are_weighed_once_per_tree(spark, planted, monkeypatch):
     assert blocks.value == 3
 
 
+def test_search_scores_held_out_rows_once(spark, planted, monkeypatch):
+    folded = sampling.stratified_folds(planted.drop("split"), "site_id", "label", 2, 42).coalesce(2).cache()
+    rows, codes = spark.sparkContext.accumulator(0), boosting.bin_codes
+
+    def counted(matrix, cuts):
+        rows.add(matrix.shape[1])
+        return codes(matrix, cuts)
+
+    monkeypatch.setattr(boosting, "bin_codes", counted)
+    assert tuning.boosted_search(folded, FEATURES, [models.BoostParams(1, 1)]).count() == 2
+    # With two folds, each row is binned once for training and once to be scored.
+    assert rows.value == 2 * 3000
+
+
 def test_few_rows_take_one_task_per_pass(spark, planted):
     data = models.assembler(FEATURES).transform(planted).select("features", "label").repartition(4).cache()
     spark.sparkContext.setJobGroup("few rows", "one model")
