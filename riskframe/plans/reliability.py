@@ -101,7 +101,8 @@ def base_rate_corrected_map(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = susceptibility_map(map_jobs.cleaned_cells(spark, data_dir), model, ["cell_id", "tile_id", "row", "col"], layout)
     out = raw.select("cell_id", "tile_id", "row", "col", F.lit(share).cast("double").alias("base_rate"), F.col("probability").alias("raw_probability"))
     out = out.withColumn("probability", at_base_rate("raw_probability", "base_rate"))
-    return write_table(out, table_path(spark, data_dir, "base_rate_map"), cluster_by=["tile_id"], sort_by=["tile_id", "row", "col"])
+    # Ordering the rows by tile reads them twice; the model is applied once.
+    return write_table(materialize(out), table_path(spark, data_dir, "base_rate_map"), cluster_by=["tile_id"], sort_by=["tile_id", "row", "col"])
 
 
 def model_aging_by_year(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
