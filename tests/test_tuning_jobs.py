@@ -1,11 +1,13 @@
 """The coarse search ends with a useful model that later jobs apply."""
 
 import os
+import threading
 
 from pyspark.sql import functions as F
 
 from riskframe.operators import models
 from riskframe.plans import maps, training
+from riskframe.storage import input_version
 
 
 def test_coarse_search_to_scored_map(spark, data_root):
@@ -37,3 +39,35 @@ def test_winner_compared_on_the_same_rows(spark, data_root, scratch, monkeypatch
     assert set(rows) == {"scorecard", "base", "tuned"}
     assert len({r.n for r in rows.values()}) == 1
     assert all(0 <= r.auc <= 1 for r in rows.values())
+
+
+def test_missing_models_are_fitted_side_by_side(spark, data_root, scratch, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+
+    def fitted(*_):
+        both.wait()
+        return "model", {}
+
+    monkeypatch.setattr(training, "base_model", fitted)
+    monkeypatch.setattr(training, "_tuned_model", fitted)
+    monkeypatch.setattr(training, "compare_with_models", lambda test, card, found: found)
+    spark.conf.set("spark.riskframe.storage", scratch)
+    try:
+        found = training.compare_base_and_coarse_winner(spark, os.path.join(data_root, "sf0.001"))
+    finally:
+        spark.conf.unset("spark.riskframe.storage")
+    assert found == {"base": "model", "tuned": "model"}
+
+
+def test_input_version_only_lists_files(spark, scratch):
+    # Made-up files that no Parquet reader could open, in a folder whose name looks like a pattern.
+    folder = os.path.join(scratch, "t 1{a}")
+    os.mkdir(folder)
+    table = lambda: spark.read.schema("a int").parquet(folder.replace("{", "\\{").replace("}", "\\}"))
+    names = []
+    for i in range(3):
+        with open(os.path.join(folder, f"part-{i % 2}.parquet"), "w") as f:
+            f.write("x" * (i + 1))
+        names.append(input_version(table()))
+        assert names[-1] == input_version(table())
+    assert len(set(names)) == 3
