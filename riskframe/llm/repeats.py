@@ -14,17 +14,21 @@ smallest hash is counted first, for about every seventh word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.shingles import joined, leftmost_minima, rolling_hashes, word_codes
+from riskframe.llm.shingles import codes_in_a_row, joined, leftmost_minima, rolling_hashes
 from riskframe.llm.tables import read_table
 from riskframe.llm.words import raw_words
 
 WINDOW = 20
 BLOCK_CHARS = 1 << 22
+#: Texts of about so many characters are hashed together; their numbers stay in the processor's cache.
+HASHED_CHARS = 1 << 17
 NO_ID = -(1 << 63)
 COLUMNS = "doc_id long, n_words long, n_removed long, kept string, removed array<struct<first:long,last:long>>"
 
@@ -42,18 +46,36 @@ def in_order(docs: pa.Table) -> tuple[list, list[str | None]]:
     return [ids[i] for i in order], [texts[i].as_py() for i in order]
 
 
+def hashed_together(texts: list[str | None]) -> Iterator[tuple[int, list[str | None]]]:
+    """Texts in groups of about ``HASHED_CHARS``, each with the place of its first one."""
+    start = chars = 0
+    for i, text in enumerate(texts):
+        chars += len(text or "")
+        if chars >= HASHED_CHARS or i == len(texts) - 1:
+            yield start, texts[start : i + 1]
+            start, chars = i + 1, 0
+
+
+def whole_windows(counts: np.ndarray, window: int) -> np.ndarray:
+    """Which windows over the words of several texts in a row lie in one text."""
+    ends = np.repeat(np.cumsum(counts), counts)
+    return np.arange(window, len(ends) + 1) <= ends[: max(0, len(ends) - window + 1)]
+
+
 def block_windows(ids: list, texts: list, window: int) -> tuple[np.ndarray, ...]:
     """Hash, smallest short hash, document id and start of all windows of a block."""
     hashes, smallest, owners, starts = [], [], [], []
-    for doc_id, text in zip(ids, texts):
-        codes = word_codes(text)
-        own = rolling_hashes(codes, window)
-        if len(own):
+    of_id = np.array([NO_ID if i is None else i for i in ids], np.int64)
+    for place, group in hashed_together(texts):
+        codes, counts = codes_in_a_row(group)
+        whole = np.flatnonzero(whole_windows(counts, window))
+        if len(whole):
             parts = rolling_hashes(codes, short(window))
-            hashes.append(own)
-            smallest.append(parts[leftmost_minima(parts, window - short(window) + 1)])
-            owners.append(np.full(len(own), NO_ID if doc_id is None else doc_id, np.int64))
-            starts.append(np.arange(len(own)))
+            hashes.append(rolling_hashes(codes, window)[whole])
+            smallest.append(parts[leftmost_minima(parts, window - short(window) + 1)[whole]])
+            text = np.repeat(np.arange(len(group)), counts)[whole]
+            owners.append(of_id[place + text])
+            starts.append(whole - (np.cumsum(counts) - counts)[text])
     return joined(hashes, np.uint64), joined(smallest, np.uint64), joined(owners, np.int64), joined(starts, np.int64)
 
 
@@ -82,11 +104,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def shorter(key: tuple, part: pa.Table) -> pa.Table:
         found = []
-        for text in part["text"]:
-            codes = word_codes(text.as_py())
-            if len(codes) >= window:
+        for _, group in hashed_together(part["text"].to_pylist()):
+            codes, counts = codes_in_a_row(group)
+            whole = whole_windows(counts, window)
+            if whole.any():
                 parts = rolling_hashes(codes, short(window))
-                found.append(parts[np.unique(leftmost_minima(parts, window - short(window) + 1))])
+                chosen = np.zeros(len(parts), bool)
+                chosen[leftmost_minima(parts, window - short(window) + 1)[whole]] = True
+                found.append(parts[chosen])
         hashes, counts = np.unique(joined(found, np.uint64), return_counts=True)
         return pa.table({"hash": hashes.view(np.int64), "block": pa.array([key[0].as_py()] * len(hashes), pa.int64()), "n": np.minimum(counts, 2)})
 

@@ -13,6 +13,9 @@ from riskframe.llm.words import raw_words
 #: Words remembered per worker process.  Workers live on between jobs, so this memory adds up on an executor.
 REMEMBERED_WORDS = 200_000
 BASE = 0x9E3779B97F4A7C15
+CHAR_BASE = 0xD1342543DE82EF95
+#: Which bytes separate words.
+SPACES = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
 class WordCodes(dict):
@@ -34,7 +37,7 @@ def word_codes(text: str | None) -> np.ndarray:
     return np.fromiter(map(CODES.__getitem__, words), np.uint64, len(words))
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=8)
 def powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to ``n`` - 1, modulo 2**64."""
     steps = np.full(n, base, np.uint64)
@@ -42,6 +45,31 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes whose every bit depends on all higher ones; equal only if they were before."""
+    hashes = hashes ^ hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def codes_in_a_row(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """One number for each word of all texts, and how many words each text has.
+
+    Many short texts take far less time together than with :func:`word_codes`,
+    whose numbers differ from these.
+    """
+    parts = [(t or "").encode() for t in texts]
+    chars = np.frombuffer(b"\n".join(parts), np.uint8)
+    edges = np.flatnonzero(np.diff(SPACES[chars], prepend=True, append=True))
+    first, end = edges[::2], edges[1::2]
+    room = 1 << len(chars).bit_length()
+    sums = np.zeros(len(chars) + 1, np.uint64)
+    np.cumsum((chars + np.uint64(1)) * powers(CHAR_BASE, room)[: len(chars)], out=sums[1:])
+    codes = (sums[end] - sums[first]) * powers(pow(CHAR_BASE, -1, 1 << 64), room)[first]
+    ends = np.cumsum([len(p) + 1 for p in parts])
+    return mixed(codes), np.diff(np.searchsorted(first, ends), prepend=0)
+
+
 def rolling_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     """Rabin-Karp hash of every window of ``width`` words, modulo 2**64, then mixed."""
     n = len(codes) - width + 1
@@ -49,10 +77,7 @@ def rolling_hashes(codes: np.ndarray, width: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     room = 1 << len(codes).bit_length()
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers(BASE, room)[: len(codes)], dtype=np.uint64)])
-    hashes = (sums[width:] - sums[:-width]) * powers(pow(BASE, -1, 1 << 64), room)[:n]
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
-    return hashes ^ hashes >> np.uint64(32)
+    return mixed((sums[width:] - sums[:-width]) * powers(pow(BASE, -1, 1 << 64), room)[:n])
 
 
 def leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 
 from riskframe.llm import repeats
 from riskframe.llm.repeats import remove_repeats, repeat_report
-from riskframe.llm.shingles import WordCodes, leftmost_minima, rolling_hashes, word_codes
+from riskframe.llm.shingles import WordCodes, codes_in_a_row, leftmost_minima, rolling_hashes, word_codes
 
 
 def brute_force(docs, window):
@@ -57,3 +57,15 @@ def test_remembered_words_take_little_memory():
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert most < 40e6
+
+
+def test_words_of_many_texts_are_hashed_together(docs_of, monkeypatch):
+    texts = ["b a\u00a0c", None, "", " \t\f", "a\vb  a", "a", "ab \x1cb\n"]
+    codes, counts = codes_in_a_row(texts)
+    words = [w for t in texts for w in re.findall(r"[^ \t-\r]+", t or "")]
+    assert counts.tolist() == [2, 0, 0, 0, 3, 1, 2]
+    assert len(codes) == len(words) and len(set(codes.tolist())) == len(set(zip(words, codes.tolist()))) == len(set(words))
+    groups = []
+    monkeypatch.setattr(repeats, "codes_in_a_row", lambda group: groups.append(len(group)) or codes_in_a_row(group))
+    repeats.block_windows(list(range(300)), ["some few words"] * 300, 2)
+    assert groups == [300]
